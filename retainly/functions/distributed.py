@@ -81,3 +81,25 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     return numbered.withColumn(
         name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos") + 1).cast("long")
     ).drop("_mid", "_pid", "_pos", "_offset")
+
+
+def running_totals(df: DataFrame, order: Sequence[Column], value: str, name: str,
+                   partitions: int | None = None) -> DataFrame:
+    """Attach the sum of ``value`` over all rows strictly before each row in ``order``.
+
+    Same scheme as ``global_row_number``: range partitions, a window per
+    partition (rows of one range partition only), and a broadcast prefix sum
+    of partition totals. Rows must be distinct in the order keys.
+    """
+    ranged = (df.repartitionByRange(*([partitions] if partitions else []), *order)
+              .withColumn("_pid", F.spark_partition_id()))
+    local = ranged.withColumn(
+        "_local", F.coalesce(F.sum(value).over(
+            Window.partitionBy("_pid").orderBy(*order)
+            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    sizes = ranged.groupBy("_pid").agg(F.sum(value).alias("_part"))
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_part").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"))
+    return local.join(F.broadcast(offsets), "_pid").withColumn(
+        name, F.col("_offset") + F.col("_local")).drop("_pid", "_local", "_offset")
