@@ -73,7 +73,8 @@ def forest(num_trees: int = 200, max_depth: int = 30, seed: int = 42):
     """Bootstrap random forest; depth is capped at Spark's limit of 30."""
     return RandomForestClassifier(featuresCol="features", labelCol="churn", numTrees=num_trees,
                                   maxDepth=max_depth, featureSubsetStrategy="sqrt",
-                                  bootstrap=True, seed=seed)
+                                  bootstrap=True, seed=seed, cacheNodeIds=True,
+                                  maxMemoryInMB=1024)
 
 
 def boosted(rounds: int = 300, step: float = 0.05, depth: int = 6, sample: float = 0.8,
@@ -81,7 +82,7 @@ def boosted(rounds: int = 300, step: float = 0.05, depth: int = 6, sample: float
     """Gradient boosted trees for log loss with row and feature subsampling."""
     return GBTClassifier(featuresCol="features", labelCol="churn", maxIter=rounds,
                          stepSize=step, maxDepth=depth, subsamplingRate=sample,
-                         featureSubsetStrategy=str(sample), seed=seed)
+                         featureSubsetStrategy=str(sample), seed=seed, cacheNodeIds=True)
 
 
 def fit(estimator, train: DataFrame):
@@ -96,17 +97,29 @@ def score(model, rows: DataFrame) -> DataFrame:
                       p.alias("score"), (p >= 0.5).cast("int").alias("prediction"))
 
 
+def estimator(which: str, train_rows: int, **params):
+    if which == LOGISTIC:
+        return logistic(train_rows, **params)
+    if which == FOREST:
+        return forest(**params)
+    if which == BOOSTED:
+        return boosted(**params)
+    raise ValueError(f"unknown model {which!r}")
+
+
+MODEL_CLASSES = {LOGISTIC: "LogisticRegressionModel", FOREST: "RandomForestClassificationModel",
+                 BOOSTED: "GBTClassificationModel"}
+
+
+def load_model(which: str, path: str):
+    from pyspark.ml import classification
+    return getattr(classification, MODEL_CLASSES[which]).load(path)
+
+
 def train_and_score(prepared: Prepared, which: str, **params) -> tuple[object, DataFrame]:
     train = prepared.train
-    if which == LOGISTIC:
-        est = logistic(train.count(), **params)
-    elif which == FOREST:
-        est = forest(**params)
-    elif which == BOOSTED:
-        est = boosted(**params)
-    else:
-        raise ValueError(which)
-    model = fit(est, train)
+    rows = train.count() if which == LOGISTIC else 0
+    model = fit(estimator(which, rows, **params), train)
     return model, score(model, prepared.test)
 
 

@@ -89,12 +89,7 @@ def dq_by_extract_week(spark, source_dir):
 
 def kpi_header(spark, source_dir):
     """Raw record count, total issues and the clean churn percentage (coerced, deduplicated)."""
-    raw = _raw(spark, source_dir)
-    issues = quality.audit(raw).select(F.col("rows").alias("raw_records"), "total_issues")
-    kept = clean.dedup(clean.coerce_numeric(raw))
-    share = kept.agg(F.try_divide(F.lit(100.0) * F.count_if(F.col("Churn") == "Yes"),
-                                  F.count(F.lit(1)).cast("double")).alias("clean_churn_pct"))
-    return issues.crossJoin(F.broadcast(share))
+    return quality.kpi_header(_raw(spark, source_dir))
 
 
 # Segments
@@ -274,3 +269,15 @@ def approx_distinct_customers(spark, source_dir):
 
 def weekly_headline(spark, source_dir):
     return revenue.weekly_headline(_raw(spark, source_dir))
+
+
+def dq_event_feed(spark, source_dir):
+    return quality.dq_event_feed(read_events(spark, source_dir), _raw(spark, source_dir))
+
+
+def sample_rows(spark, source_dir, n: int = 20):
+    """The first ``n`` raw rows by customerID then extracted_at (a first look)."""
+    return _raw(spark, source_dir).orderBy("customerID", "extracted_at").limit(n)
+
+
+SAMPLE_ROWS_SQL = "SELECT * FROM subscribers ORDER BY customerID, extracted_at LIMIT 20"

@@ -36,6 +36,7 @@ def prepared(spark: SparkSession, source_dir: str, seed: int = SEED) -> models.P
     """Prepared rows for ``source_dir``, computed once per session work folder."""
     base = job_dir(spark, "prepared", stable_run_id(source_dir, str(seed)))
     try:
+        spark.read.parquet(f"{base}/_complete").count()
         train = spark.read.parquet(f"{base}/train")
         test = spark.read.parquet(f"{base}/test")
         codes = spark.read.parquet(f"{base}/codes")
@@ -48,9 +49,32 @@ def prepared(spark: SparkSession, source_dir: str, seed: int = SEED) -> models.P
     stats = materialize(p.stats, f"{base}/scaler")
     test = materialize(p.test, f"{base}/test")
     train = materialize(p.train, f"{base}/train")
+    # Written last: the prepared tables are reused only once all are complete.
+    spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{base}/_complete")
     return models.Prepared(train, test, codes, stats)
 
 
+def trained(spark: SparkSession, source_dir: str, which: str, seed: int = SEED):
+    """The fitted model ``which`` for ``source_dir``: loaded when this work
+    folder already holds it, else trained on the prepared rows and saved."""
+    p = prepared(spark, source_dir, seed)
+    path = job_dir(spark, "models", stable_run_id(source_dir, str(seed))) + "/" + \
+        which.lower().replace(" ", "_")
+    try:
+        return p, models.load_model(which, path)
+    except Exception:  # not trained yet in this work folder
+        pass
+    rows = p.train.count() if which == models.LOGISTIC else 0
+    model = models.fit(models.estimator(which, rows), p.train)
+    model.write().overwrite().save(path)
+    return p, model
+
+
+def scored_test(spark, source_dir, which):
+    p, model = trained(spark, source_dir, which)
+    return models.score(model, p.test)
+
+
 def encode_labels(spark, source_dir):
     return features.encode_labels(_clean(spark, source_dir))
 
@@ -78,15 +102,15 @@ def prepare_training_data(spark, source_dir):
 
 
 def train_lr(spark, source_dir):
-    return models.train_and_score(prepared(spark, source_dir), models.LOGISTIC)[1]
+    return scored_test(spark, source_dir, models.LOGISTIC)
 
 
 def train_rf(spark, source_dir):
-    return models.train_and_score(prepared(spark, source_dir), models.FOREST)[1]
+    return scored_test(spark, source_dir, models.FOREST)
 
 
 def train_gbt(spark, source_dir):
-    return models.train_and_score(prepared(spark, source_dir), models.BOOSTED)[1]
+    return scored_test(spark, source_dir, models.BOOSTED)
 
 
 def evaluate_model(spark, source_dir):
@@ -95,9 +119,8 @@ def evaluate_model(spark, source_dir):
 
 
 def _boosted(spark, source_dir):
-    p = prepared(spark, source_dir)
-    model, scored = models.train_and_score(p, models.BOOSTED)
-    return p, model, scored
+    p, model = trained(spark, source_dir, models.BOOSTED)
+    return p, model, models.score(model, p.test)
 
 
 def attribution_values(spark, source_dir):
@@ -125,26 +148,33 @@ def attribution_local(spark, source_dir, customer_id: str | None = None, extract
 def train_churn_models(spark, source_dir, output_dir: str | None = None):
     """Train the three models, write the comparison, the boosted model with its
     encoding, scaling and feature list, and the boosted model's attributions."""
-    p = prepared(spark, source_dir)
     out = output_dir or job_dir(spark, "train_churn_models", stable_run_id(source_dir))
-    results = {}
-    boosted_model = None
-    for name in (models.LOGISTIC, models.FOREST, models.BOOSTED):
-        model, scored = models.train_and_score(p, name)
-        results[name] = models.evaluate(scored)
-        if name == models.BOOSTED:
-            boosted_model = model
-    comparison = materialize(models.compare_models(results), f"{out}/model_comparison")
+    comparison = materialize(model_comparison(spark, source_dir), f"{out}/model_comparison")
+    p, boosted_model = trained(spark, source_dir, models.BOOSTED)
     boosted_model.write().overwrite().save(f"{out}/model/boosted")
     p.codes.write.mode("overwrite").parquet(f"{out}/model/label_codes")
     p.stats.write.mode("overwrite").parquet(f"{out}/model/scaler")
     spark.createDataFrame([(i, f) for i, f in enumerate(FEATURES)], "position int, feature string") \
         .write.mode("overwrite").parquet(f"{out}/model/features")
-    values, base = attribution.explain(spark, boosted_model, p.test, FEATURES)
+    values, _base = attribution.explain(spark, boosted_model, p.test, FEATURES)
     values.write.mode("overwrite").parquet(f"{out}/attributions")
     return comparison
 
 
+def model_comparison(spark, source_dir):
+    """Test quality of the three models, one row per model."""
+    results = {}
+    for name in (models.LOGISTIC, models.FOREST, models.BOOSTED):
+        p, model = trained(spark, source_dir, name)
+        results[name] = models.evaluate(models.score(model, p.test))
+    return models.compare_models(results)
+
+
+def feature_importance(spark, source_dir):
+    """Mean absolute attribution per feature of the boosted model on test rows."""
+    return attribution.global_importance(attribution_values(spark, source_dir))
+
+
 def class_distribution_balanced(spark, source_dir):
     """Rows per class of the clean table before and after balancing the whole table."""
     clean = _clean(spark, source_dir)
