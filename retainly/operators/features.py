@@ -155,3 +155,15 @@ def _encode_labels_sql() -> str:
 
 
 ENCODE_LABELS_SQL = _encode_labels_sql()
+
+
+def _standard_scale_sql() -> str:
+    feats = list(TEXT_ATTRIBUTES) + ["SeniorCitizen", "tenure", "MonthlyCharges", "TotalCharges"]
+    stats = ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in feats)
+    cols = ", ".join(f"(CASE WHEN s_{c} > 0 THEN ({c} - m_{c}) / s_{c} ELSE 0 END)::DOUBLE AS {c}"
+                     for c in feats)
+    return (f"WITH e AS ({ENCODE_LABELS_SQL}), st AS (SELECT {stats} FROM e)\n"
+            f"SELECT customerID, extracted_at, {cols}, churn FROM e, st")
+
+
+STANDARD_SCALE_SQL = _standard_scale_sql()

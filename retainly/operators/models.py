@@ -178,3 +178,31 @@ def heuristic_scored(raw: DataFrame) -> DataFrame:
                       (s >= 50).cast("int").alias("prediction"))
 
 
+
+
+# Reference SQL (DuckDB dialect): the heuristic risk score judged as a classifier.
+EVALUATE_MODEL_SQL = """
+WITH s AS (SELECT coalesce(Churn = 'Yes', false)::INT AS label,
+       (CASE WHEN Contract = 'Month-to-month' THEN 50 WHEN Contract = 'One year' THEN 20
+             WHEN Contract = 'Two year' THEN 5 ELSE 0 END
+        + CASE WHEN tenure < 6 THEN 30 ELSE 0 END + CASE WHEN MonthlyCharges > 85 THEN 10 ELSE 0 END
+        + CASE WHEN InternetService = 'Fiber optic' THEN 10 ELSE 0 END) AS risk FROM subscribers),
+p AS (SELECT label, risk / 100.0 AS score, (risk >= 50)::INT AS pred FROM s),
+c AS (SELECT count(*) FILTER (WHERE label = 1 AND pred = 1) AS tp,
+             count(*) FILTER (WHERE label = 0 AND pred = 1) AS fp,
+             count(*) FILTER (WHERE label = 1 AND pred = 0) AS fn,
+             count(*) FILTER (WHERE label = 0 AND pred = 0) AS tn FROM p),
+r AS (SELECT label, rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2.0
+               AS avg_rank FROM p),
+a AS (SELECT sum(avg_rank) FILTER (WHERE label = 1) AS rs, count(*) FILTER (WHERE label = 1) AS n1,
+             count(*) FILTER (WHERE label = 0) AS n0 FROM r),
+m AS (SELECT (tp + tn) / (tp + tn + fp + fn)::DOUBLE AS acc,
+             CASE WHEN tp + fp > 0 THEN tp / (tp + fp)::DOUBLE ELSE 0 END AS prec,
+             CASE WHEN tp + fn > 0 THEN tp / (tp + fn)::DOUBLE ELSE 0 END AS rec,
+             CASE WHEN n1 > 0 AND n0 > 0 THEN (rs - n1 * (n1 + 1) / 2.0) / (n1 * n0) END AS auc
+      FROM c, a)
+SELECT round_even(acc * 100, 1)::DOUBLE AS accuracy, round_even(prec * 100, 1)::DOUBLE AS precision,
+       round_even(rec * 100, 1)::DOUBLE AS recall,
+       round_even(CASE WHEN prec + rec > 0 THEN 2 * prec * rec / (prec + rec) ELSE 0 END * 100, 1)
+         ::DOUBLE AS f1,
+       round_even(auc * 100, 1)::DOUBLE AS roc_auc FROM m"""

@@ -420,3 +420,17 @@ SELECT date_trunc('week', extracted_at) AS week, count(*)::BIGINT AS total,
        sum(({_CHURNED_SQL})::INT)::BIGINT AS churned,
        round(100.0 * sum(({_CHURNED_SQL})::INT) / count(*), 2)::DOUBLE AS churn_rate_pct
 FROM subscribers GROUP BY 1"""
+
+def _class_distribution_sql() -> str:
+    from retainly.operators.clean import CLEAN_DEDUP_SQL
+    return CLASS_DISTRIBUTION_SQL_TEMPLATE.replace("{dedup}", CLEAN_DEDUP_SQL)
+
+
+CLASS_DISTRIBUTION_SQL_TEMPLATE = """
+WITH c AS ({dedup}),
+b AS (SELECT coalesce(Churn = 'Yes', false)::INT AS churn, count(*)::BIGINT AS n FROM c GROUP BY 1)
+SELECT 'before' AS stage, churn, n FROM b
+UNION ALL SELECT 'after', churn, (SELECT max(n) FROM b) FROM b"""
+
+
+CLASS_DISTRIBUTION_SQL = _class_distribution_sql()
