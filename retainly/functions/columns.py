@@ -54,6 +54,12 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def present(c: str | Column) -> Column:
+    """Non-null and not NaN, written so the null test reaches the Parquet scan."""
+    c = col(c)
+    return c.isNotNull() & ~F.isnan(c)
+
+
 def is_missing(c: str | Column, data_type: T.DataType) -> Column:
     """A missing cell: SQL null, or NaN in a floating point column."""
     c = col(c)

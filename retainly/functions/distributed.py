@@ -10,6 +10,12 @@ of a group through one task. The helpers here keep the heavy work spread:
 * ``global_row_number`` numbers rows in a total order with a range shuffle,
   per-partition positions and a prefix sum over partition sizes, so no task
   ever holds more than one range partition.
+
+The range-partitioned frame is checkpointed (written once to the shared
+checkpoint folder) before positions and partition sizes are derived from it:
+both must come from the same materialisation, because adaptive execution
+may coalesce the partitions of two separate evaluations differently. The
+checkpoint also cuts the lineage, so a lost executor re-reads it.
 """
 
 from __future__ import annotations
@@ -20,6 +26,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _ensure_checkpoint_dir(df: DataFrame) -> None:
+    from retainly.session import work_dir
+    work_dir(df.sparkSession)
+
+
 def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
                       keys: Sequence[str] = (), names: Sequence[str] | None = None,
                       ) -> DataFrame:
@@ -67,9 +78,10 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     back by broadcast. Rows equal in every sort key may be numbered in either
     order.
     """
+    _ensure_checkpoint_dir(df)
     ranged = (df.repartitionByRange(*([partitions] if partitions else []), *order)
               .sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id()))
+              .withColumn("_mid", F.monotonically_increasing_id())).checkpoint(eager=True)
     ranged = ranged.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
@@ -91,8 +103,9 @@ def running_totals(df: DataFrame, order: Sequence[Column], value: str, name: str
     partition (rows of one range partition only), and a broadcast prefix sum
     of partition totals. Rows must be distinct in the order keys.
     """
+    _ensure_checkpoint_dir(df)
     ranged = (df.repartitionByRange(*([partitions] if partitions else []), *order)
-              .withColumn("_pid", F.spark_partition_id()))
+              .withColumn("_pid", F.spark_partition_id())).checkpoint(eager=True)
     local = ranged.withColumn(
         "_local", F.coalesce(F.sum(value).over(
             Window.partitionBy("_pid").orderBy(*order)

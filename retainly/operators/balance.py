@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retainly.functions.distributed import global_row_number
+from retainly.session import work_dir
 
 ROWS_PER_PARTITION = 200_000
 
@@ -166,11 +167,16 @@ def nearest_neighbours(points: DataFrame, k: int = 5,
     u = principal_direction(points)
     proj = F.aggregate(F.zip_with(F.col("x"), F.array(*[F.lit(v) for v in u]),
                                   lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-    parts = max(1, math.ceil(n / rows_per_partition))
+    # At least one partition per core so small inputs still run in parallel.
+    parts = max(1, math.ceil(n / rows_per_partition),
+                points.sparkSession.sparkContext.defaultParallelism)
     ranged = (points.select("id", "x").withColumn("p", proj)
               .repartitionByRange(parts, "p", "id")
               .withColumn("pid", F.spark_partition_id()))
-    flat = ranged.mapInPandas(_local_search(k), _FLAT).persist()
+    # Checkpointed: partition bounds and remote queries must see the same
+    # partition ids as the local results, and the lineage is cut here.
+    work_dir(points.sparkSession)
+    flat = ranged.mapInPandas(_local_search(k), _FLAT).checkpoint(eager=True)
     local = flat.where(F.col("rank") <= 1).select("id", "p", "x", "pid", "radius")
     bounds = local.groupBy("pid").agg(F.min("p").alias("_lo"), F.max("p").alias("_hi"))
     # Queries whose slab leaves their own partition, sent to every partition

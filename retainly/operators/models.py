@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retainly.functions.columns import FEATURES
-from retainly.functions.distributed import running_totals
+from retainly.functions.distributed import global_row_number, running_totals
 from retainly.operators.balance import smote
 from retainly.operators.features import (
     ID_COLUMNS, apply_codes, apply_scaler, label_codes, scaler_stats, stratified_split,
@@ -40,13 +40,32 @@ class Prepared:
     features: tuple[str, ...] = FEATURES
 
 
-def prepare(clean: DataFrame, seed: int = 42, k: int = 5, balance: bool = True) -> Prepared:
+def prepare(clean: DataFrame, seed: int = 42, k: int = 5, balance: bool = True,
+            balance_before_split: bool = False) -> Prepared:
+    """Code, scale, split and balance the clean table.
+
+    ``balance_before_split=True`` reproduces the original order (balance the
+    whole table, then split), in which synthetic rows can land in the test
+    set; the default balances the training rows only.
+    """
     codes = label_codes(clean)
     coded = apply_codes(clean, codes).select(
         *ID_COLUMNS, *[F.col(c).cast("double").alias(c) for c in FEATURES],
         F.col("Churn").cast("int").alias("churn"))
     stats = scaler_stats(coded)
     scaled = apply_scaler(coded, stats)
+    if balance and balance_before_split:
+        balanced = smote(scaled, FEATURES, "churn", k=k, seed=seed)
+        # Synthetic rows have no id; give them one from their position so the
+        # seeded split can order them.
+        synthetic = global_row_number(balanced.where(F.col("synthetic")),
+                                      [F.col(c) for c in FEATURES], "_n")
+        synthetic = synthetic.withColumn("customerID", F.concat(F.lit("SYNTH-"), F.col("_n")))
+        rows = balanced.where(~F.col("synthetic")).unionByName(synthetic.drop("_n"))
+        split = stratified_split(rows, seed=seed)
+        return Prepared(split.where(F.col("split") == "train").drop("split"),
+                        split.where(F.col("split") == "test").drop("split", "synthetic"),
+                        codes, stats)
     split = stratified_split(scaled, seed=seed)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retainly.functions.columns import churn_flag, churned, nan_to_null, rate_pct
+from retainly.functions.columns import churn_flag, churned, nan_to_null, present, rate_pct
 from retainly.functions.distributed import exact_medians, exact_percentiles
 
 
@@ -135,7 +135,7 @@ def _binned_rates(df: DataFrame, value: Column, edges, labels, include_lowest: b
     # Every bin appears even when empty: the five or four labels are a fixed
     # list, joined by broadcast.
     frame = _fixed_buckets(df.sparkSession, labels, name)
-    out = F.broadcast(frame).join(counts, name, "left")
+    out = frame.join(counts, name, "left")
     total = F.coalesce(F.col("total"), F.lit(0)).cast("long")
     churned_n = F.coalesce(F.col("churned"), F.lit(0)).cast("long")
     rate = rate_pct(churned_n, total, digits, half_even)
@@ -175,15 +175,16 @@ def viz_contract_rate(raw: DataFrame) -> DataFrame:
 def contingency(raw: DataFrame, key: str, label: str = "Churn") -> DataFrame:
     """Counts of ``key`` x ``label`` over rows where both are non-null, zeros included.
 
-    The pair counts come from one hash aggregate; the full grid is the
-    product of the distinct values on each side, which are few (category
-    labels), so the small grid side is broadcast.
+    The pair counts come from one hash aggregate; the grid of all pairs is
+    the output itself (|R| x |K| rows), built from the two distinct-value
+    frames. No broadcast is forced: adaptive execution picks one only after
+    measuring the label frame at run time.
     """
     src = raw.where(F.col(key).isNotNull() & F.col(label).isNotNull())
     counts = src.groupBy(key, label).agg(F.count(F.lit(1)).alias("n"))
     rows = counts.select(key).distinct()
     labels = counts.select(label).distinct()
-    grid = rows.crossJoin(F.broadcast(labels))
+    grid = rows.crossJoin(labels)
     return grid.join(counts, [key, label], "left").select(
         key, label, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
 
@@ -211,14 +212,15 @@ def charges_boxplot_by_contract(raw: DataFrame) -> DataFrame:
     are joined back to the histogram (not to the rows) to find the whiskers
     and count outliers.
     """
-    src = raw.where(F.col("Contract").isNotNull()).select(
-        "Contract", nan_to_null("MonthlyCharges").alias("c")).where(F.col("c").isNotNull())
+    src = raw.where(F.col("Contract").isNotNull() & present("MonthlyCharges")).select(
+        "Contract", F.col("MonthlyCharges").alias("c"))
     q = exact_percentiles(src, "c", [0.25, 0.5, 0.75], ["Contract"], ["q1", "median", "q3"])
     q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
          .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     hist = src.groupBy("Contract", "c").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per contract type; category labels are few, so broadcast.
-    joined = hist.join(F.broadcast(q.select("Contract", "_lo", "_hi")), "Contract")
+    # One row per contract text; adaptive execution broadcasts it once it has
+    # measured it small.
+    joined = hist.join(q.select("Contract", "_lo", "_hi"), "Contract")
     inside = (F.col("c") >= F.col("_lo")) & (F.col("c") <= F.col("_hi"))
     w = joined.groupBy("Contract").agg(
         F.min(F.when(inside, F.col("c"))).alias("whisker_low"),

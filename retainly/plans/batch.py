@@ -6,12 +6,18 @@ schemas and returns a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import logging
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainly.operators import clean, quality, revenue, risk, segments, stats
+from retainly.session import job_dir, stable_run_id
 from retainly.sources import read_events, read_requests, read_subscribers
 
+LOG = logging.getLogger(__name__)
+
 
 def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_subscribers(spark, source_dir)
@@ -38,8 +44,16 @@ def clean_binary_target(spark, source_dir):
     return clean.clean_binary_target(_raw(spark, source_dir))
 
 
-def clean_customers(spark, source_dir):
-    return clean_table(spark, source_dir)
+def clean_customers(spark, source_dir, output_dir: str | None = None):
+    """Write the clean customer table, log its row count and churn share, and
+    return the written table (reading it back cuts the cleaning lineage)."""
+    out = output_dir or job_dir(spark, "clean_customers", stable_run_id(source_dir))
+    clean_table(spark, source_dir).write.mode("overwrite").parquet(f"{out}/customers_clean")
+    written = spark.read.parquet(f"{out}/customers_clean")
+    summary = written.agg(F.count(F.lit(1)).alias("rows"), F.avg("Churn").alias("churn_share"))
+    row = summary.first()
+    LOG.info("clean customer table: %s rows, churn share %s", row["rows"], row["churn_share"])
+    return written
 
 
 def export_customers_frame(spark, source_dir):
@@ -75,8 +89,23 @@ def dq_type_issues(spark, source_dir):
     return quality.dq_type_issues(_raw(spark, source_dir))
 
 
-def dq_report(spark, source_dir):
-    return quality.dq_report(_raw(spark, source_dir))
+def dq_report(spark, source_dir, output_dir: str | None = None):
+    """Audit the raw table and store it with the run time: the summary, the
+    per-column missing counts (columns with none left out) and the per-column
+    type issue counts. Returns the summary row."""
+    out = output_dir or job_dir(spark, "dq_report", stable_run_id(source_dir))
+    raw = _raw(spark, source_dir)
+    run_ts = F.lit(datetime.now(timezone.utc)).alias("audited_at")
+    counts = quality.audit(raw).select("*", run_ts)
+    counts.write.mode("append").parquet(f"{out}/audit")
+    stored = spark.read.parquet(f"{out}/audit")
+    latest = stored.where(F.col("audited_at") == stored.agg(F.max("audited_at")).first()[0])
+    quality.long_counts(latest, "missing__", "missing_count").write.mode("overwrite").parquet(
+        f"{out}/missing_by_column")
+    quality.long_counts(latest, "type__", "issue_count").write.mode("overwrite").parquet(
+        f"{out}/type_issues")
+    return latest.select("missing_total", "duplicate_rows", "type_issues_total",
+                         "total_issues").limit(1)
 
 
 def dq_issue_breakdown(spark, source_dir):
@@ -281,3 +310,8 @@ def sample_rows(spark, source_dir, n: int = 20):
 
 
 SAMPLE_ROWS_SQL = "SELECT * FROM subscribers ORDER BY customerID, extracted_at LIMIT 20"
+
+
+def customer_activity_summary(spark, source_dir):
+    from retainly.operators.activity import customer_activity_summary as summary
+    return summary(read_events(spark, source_dir), _raw(spark, source_dir))

@@ -15,9 +15,8 @@ from retainly.functions.columns import FEATURES
 from retainly.operators import attribution, features, models
 from retainly.operators.balance import smote
 from retainly.operators.clean import clean_customers
-from retainly.session import job_dir
+from retainly.session import job_dir, stable_run_id
 from retainly.sources import read_subscribers
-from retainly.streaming.common import stable_run_id
 
 SEED = 42
 

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from retainly.operators import clean, quality, revenue, risk, segments, stats
 from retainly.plans import ml
-from retainly.session import job_dir
+from retainly.session import job_dir, stable_run_id
 from retainly.sources import read_requests, read_subscribers
-from retainly.streaming.common import stable_run_id
 
 
 def _out(spark: SparkSession, job: str, source_dir: str, output_dir: str | None) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -41,24 +41,41 @@ def build_session(master: str | None = None, app_name: str = "retainly",
     return builder.getOrCreate()
 
 
+_WORK_DIRS: dict[str, str] = {}
+
+
+def use_work_dir(spark: SparkSession, folder: str) -> str:
+    """Use ``folder`` as this application's work folder from now on."""
+    folder = folder.rstrip("/")
+    _WORK_DIRS[spark.sparkContext.applicationId] = folder
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{folder}/rdd-checkpoints")
+    return folder
+
+
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and job tables.
 
-    The cluster names it in ``spark.checkpoint.dir``. Only a local-mode
-    session without that setting gets a fresh private folder, which is then
-    recorded in the session so every later job of the run shares it.
+    The cluster names it in ``spark.checkpoint.dir``; a folder chosen with
+    ``use_work_dir`` takes precedence. Without either, a checkpoint folder
+    set on the SparkContext is used, and only a local-mode session gets a
+    fresh private folder (a cluster run without a shared folder fails).
     """
-    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    app = spark.sparkContext.applicationId
+    if app in _WORK_DIRS:
+        return _WORK_DIRS[app]
+    configured = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if configured:
-        return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+        return use_work_dir(spark, configured)
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if context_dir:
+        folder = context_dir.rstrip("/") + "/retainly"
+        _WORK_DIRS[app] = folder
+        return folder
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; a cluster run needs a shared folder")
-    folder = tempfile.mkdtemp(prefix="retainly-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd-checkpoints"))
-    return folder
+    return use_work_dir(spark, tempfile.mkdtemp(prefix="retainly-"))
 
 
 def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
@@ -68,3 +85,8 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     id starts a fresh run.
     """
     return f"{work_dir(spark)}/{job}/{run_id or uuid.uuid4().hex}"
+
+
+def stable_run_id(*parts: str) -> str:
+    """Run id derived from the job inputs, so running a job again resumes it."""
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]

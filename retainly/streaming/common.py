@@ -8,14 +8,12 @@ after a failure rewrites the same output instead of adding to it.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from retainly.session import job_dir
+from retainly.session import job_dir, stable_run_id
 
 
 def stream_files(spark: SparkSession, folder: str, schema: T.StructType,
@@ -42,11 +40,6 @@ def run_until_caught_up(query: StreamingQuery, timeout_s: float | None = None) -
         raise query.exception()
 
 
-def stable_run_id(*parts: str) -> str:
-    """Run id derived from the job inputs, so running a job again resumes it."""
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
-
-
 def default_paths(spark: SparkSession, job: str, *inputs: str) -> tuple[str, str]:
     base = job_dir(spark, job, stable_run_id(job, *inputs))
     return f"{base}/table", f"{base}/checkpoint"
