@@ -75,13 +75,19 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     partition; ``monotonically_increasing_id`` then encodes (partition, position).
     The sizes of the partitions (one row per partition, so their count is
     bounded by the shuffle partition setting) are prefix-summed and joined
-    back by broadcast. Rows equal in every sort key may be numbered in either
+    back by broadcast. Rows equal in every sort key are numbered in input
     order.
     """
     _ensure_checkpoint_dir(df)
-    ranged = (df.repartitionByRange(*([partitions] if partitions else []), *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id())).checkpoint(eager=True)
+    # The input position breaks ties, so rows equal in every sort key (say,
+    # a third of the table being copies of one row) still spread over many
+    # range partitions instead of landing in one.
+    keyed = df.withColumn("_tie", F.monotonically_increasing_id())
+    full_order = [*order, F.col("_tie")]
+    ranged = (keyed.repartitionByRange(*([partitions] if partitions else []), *full_order)
+              .sortWithinPartitions(*full_order)
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .drop("_tie")).checkpoint(eager=True)
     ranged = ranged.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainly.operators import clean, quality, revenue, risk, segments, stats
-from retainly.session import job_dir, stable_run_id
+from retainly.session import job_dir, new_attempt, stable_run_id
 from retainly.sources import read_events, read_requests, read_subscribers
 
 LOG = logging.getLogger(__name__)
@@ -47,8 +47,8 @@ def clean_binary_target(spark, source_dir):
 def clean_customers(spark, source_dir, output_dir: str | None = None):
     """Write the clean customer table, log its row count and churn share, and
     return the written table (reading it back cuts the cleaning lineage)."""
-    out = output_dir or job_dir(spark, "clean_customers", stable_run_id(source_dir))
-    clean_table(spark, source_dir).write.mode("overwrite").parquet(f"{out}/customers_clean")
+    out = output_dir or job_dir(spark, "clean_customers")
+    clean_table(spark, source_dir).write.parquet(f"{out}/customers_clean")
     written = spark.read.parquet(f"{out}/customers_clean")
     summary = written.agg(F.count(F.lit(1)).alias("rows"), F.avg("Churn").alias("churn_share"))
     row = summary.first()
@@ -94,18 +94,20 @@ def dq_report(spark, source_dir, output_dir: str | None = None):
     per-column missing counts (columns with none left out) and the per-column
     type issue counts. Returns the summary row."""
     out = output_dir or job_dir(spark, "dq_report", stable_run_id(source_dir))
-    raw = _raw(spark, source_dir)
-    run_ts = F.lit(datetime.now(timezone.utc)).alias("audited_at")
-    counts = quality.audit(raw).select("*", run_ts)
-    counts.write.mode("append").parquet(f"{out}/audit")
-    stored = spark.read.parquet(f"{out}/audit")
-    latest = stored.where(F.col("audited_at") == stored.agg(F.max("audited_at")).first()[0])
-    quality.long_counts(latest, "missing__", "missing_count").write.mode("overwrite").parquet(
-        f"{out}/missing_by_column")
-    quality.long_counts(latest, "type__", "issue_count").write.mode("overwrite").parquet(
-        f"{out}/type_issues")
+    run = new_attempt(f"{out}/runs")
+    audited_at = datetime.now(timezone.utc)
+    counts = quality.audit(_raw(spark, source_dir)).select(
+        "*", F.lit(audited_at).alias("audited_at"))
+    counts.write.parquet(f"{run}/summary")
+    latest = spark.read.parquet(f"{run}/summary")
+    quality.long_counts(latest, "missing__", "missing_count").withColumn(
+        "audited_at", F.lit(audited_at)).write.parquet(f"{run}/missing_by_column")
+    quality.long_counts(latest, "type__", "issue_count").withColumn(
+        "audited_at", F.lit(audited_at)).write.parquet(f"{run}/type_issues")
+    # The history of audits: one row per run, appended.
+    latest.write.mode("append").parquet(f"{out}/history")
     return latest.select("missing_total", "duplicate_rows", "type_issues_total",
-                         "total_issues").limit(1)
+                         "total_issues")
 
 
 def dq_issue_breakdown(spark, source_dir):
@@ -287,11 +289,18 @@ def approx_charges_quantiles(spark, source_dir):
                       F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
 
 
-def approx_distinct_customers(spark, source_dir):
+def approx_distinct_customers(spark, source_dir, lg_k: int = 16):
+    """Distinct customers in both tables from HLL sketches.
+
+    Each task builds a 2^lg_k-register sketch and the sketches merge, so the
+    estimate needs no shuffle of IDs. At lg_k 16 the relative standard error
+    is about 0.4 %. The sketches are binary values that can also be stored and
+    merged with later extracts.
+    """
     subs = _raw(spark, source_dir).agg(
-        F.approx_count_distinct("customerID", 0.005).alias("subscriber_customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customerID", lg_k)).alias("subscriber_customers"))
     events = read_events(spark, source_dir).agg(
-        F.approx_count_distinct("customerID", 0.005).alias("event_customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customerID", lg_k)).alias("event_customers"))
     return subs.crossJoin(events).select(
         F.col("subscriber_customers").cast("long"), F.col("event_customers").cast("long"))
 

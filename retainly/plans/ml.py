@@ -15,41 +15,45 @@ from retainly.functions.columns import FEATURES
 from retainly.operators import attribution, features, models
 from retainly.operators.balance import smote
 from retainly.operators.clean import clean_customers
-from retainly.session import job_dir, stable_run_id
+from retainly.session import (
+    find_attempt, job_dir, log_attempt, new_attempt, stable_run_id, work_dir,
+)
 from retainly.sources import read_subscribers
 
 SEED = 42
 
 
 def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean_customers(read_subscribers(spark, source_dir))
+    """The clean table, checkpointed: label codes, scaling statistics and the
+    split each read it, so the de-duplication and median fill run once."""
+    work_dir(spark)
+    return clean_customers(read_subscribers(spark, source_dir)).checkpoint(eager=True)
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the table read back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet at a new ``path`` and return the table read back."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def prepared(spark: SparkSession, source_dir: str, seed: int = SEED) -> models.Prepared:
-    """Prepared rows for ``source_dir``, computed once per session work folder."""
+    """Prepared rows for ``source_dir``, computed once per work folder.
+
+    Each preparation writes a fresh attempt folder and is recorded in a small
+    log only when all four tables are complete; later jobs reuse it.
+    """
     base = job_dir(spark, "prepared", stable_run_id(source_dir, str(seed)))
-    try:
-        spark.read.parquet(f"{base}/_complete").count()
-        train = spark.read.parquet(f"{base}/train")
-        test = spark.read.parquet(f"{base}/test")
-        codes = spark.read.parquet(f"{base}/codes")
-        stats = spark.read.parquet(f"{base}/scaler")
-        return models.Prepared(train, test, codes, stats)
-    except Exception:  # not prepared yet in this work folder
-        pass
+    found = find_attempt(spark, f"{base}/_log", "prepared")
+    if found is not None:
+        return models.Prepared(*(spark.read.parquet(f"{found}/{t}")
+                                 for t in ("train", "test", "codes", "scaler")))
+    attempt = new_attempt(base)
     p = models.prepare(_clean(spark, source_dir), seed=seed)
-    codes = materialize(p.codes, f"{base}/codes")
-    stats = materialize(p.stats, f"{base}/scaler")
-    test = materialize(p.test, f"{base}/test")
-    train = materialize(p.train, f"{base}/train")
-    # Written last: the prepared tables are reused only once all are complete.
-    spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{base}/_complete")
+    codes = materialize(p.codes, f"{attempt}/codes")
+    stats = materialize(p.stats, f"{attempt}/scaler")
+    test = materialize(p.test, f"{attempt}/test")
+    train = materialize(p.train, f"{attempt}/train")
+    log_attempt(spark, f"{base}/_log", "prepared", attempt)
     return models.Prepared(train, test, codes, stats)
 
 
@@ -57,15 +61,15 @@ def trained(spark: SparkSession, source_dir: str, which: str, seed: int = SEED):
     """The fitted model ``which`` for ``source_dir``: loaded when this work
     folder already holds it, else trained on the prepared rows and saved."""
     p = prepared(spark, source_dir, seed)
-    path = job_dir(spark, "models", stable_run_id(source_dir, str(seed))) + "/" + \
-        which.lower().replace(" ", "_")
-    try:
-        return p, models.load_model(which, path)
-    except Exception:  # not trained yet in this work folder
-        pass
+    base = job_dir(spark, "models", stable_run_id(source_dir, str(seed)))
+    found = find_attempt(spark, f"{base}/_log", which)
+    if found is not None:
+        return p, models.load_model(which, found)
     rows = p.train.count() if which == models.LOGISTIC else 0
     model = models.fit(models.estimator(which, rows), p.train)
-    model.write().overwrite().save(path)
+    path = new_attempt(f"{base}/{which.lower().replace(' ', '_')}")
+    model.write().save(path)
+    log_attempt(spark, f"{base}/_log", which, path)
     return p, model
 
 
@@ -147,16 +151,16 @@ def attribution_local(spark, source_dir, customer_id: str | None = None, extract
 def train_churn_models(spark, source_dir, output_dir: str | None = None):
     """Train the three models, write the comparison, the boosted model with its
     encoding, scaling and feature list, and the boosted model's attributions."""
-    out = output_dir or job_dir(spark, "train_churn_models", stable_run_id(source_dir))
+    out = output_dir or job_dir(spark, "train_churn_models")
     comparison = materialize(model_comparison(spark, source_dir), f"{out}/model_comparison")
     p, boosted_model = trained(spark, source_dir, models.BOOSTED)
-    boosted_model.write().overwrite().save(f"{out}/model/boosted")
-    p.codes.write.mode("overwrite").parquet(f"{out}/model/label_codes")
-    p.stats.write.mode("overwrite").parquet(f"{out}/model/scaler")
+    boosted_model.write().save(f"{out}/model/boosted")
+    p.codes.write.parquet(f"{out}/model/label_codes")
+    p.stats.write.parquet(f"{out}/model/scaler")
     spark.createDataFrame([(i, f) for i, f in enumerate(FEATURES)], "position int, feature string") \
-        .write.mode("overwrite").parquet(f"{out}/model/features")
+        .write.parquet(f"{out}/model/features")
     values, _base = attribution.explain(spark, boosted_model, p.test, FEATURES)
-    values.write.mode("overwrite").parquet(f"{out}/attributions")
+    values.write.parquet(f"{out}/attributions")
     return comparison
 
 

@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 
 from retainly.operators import clean, quality, revenue, risk, segments, stats
 from retainly.plans import ml
-from retainly.session import job_dir, stable_run_id
+from retainly.session import job_dir
 from retainly.sources import read_requests, read_subscribers
 
 
-def _out(spark: SparkSession, job: str, source_dir: str, output_dir: str | None) -> str:
-    return output_dir or job_dir(spark, job, stable_run_id(source_dir))
+def _out(spark: SparkSession, job: str, output_dir: str | None) -> str:
+    """The caller's output folder, else a fresh run folder under the work folder.
+
+    Outputs are written with Spark's default save mode, so an existing
+    output is never replaced: every run writes new folders."""
+    return output_dir or job_dir(spark, job)
 
 
 def _summary(spark: SparkSession, counts: list[tuple[str, int]], key: str) -> DataFrame:
@@ -45,24 +49,24 @@ def run_sql_analysis(spark: SparkSession, raw: DataFrame) -> dict[str, DataFrame
 def sql_analysis_run(spark: SparkSession, source_dir: str, output_dir: str | None = None
                      ) -> DataFrame:
     """Run the thirteen statements as one batch, writing each result table."""
-    out = _out(spark, "sql_analysis_run", source_dir, output_dir)
+    out = _out(spark, "sql_analysis_run", output_dir)
     counts = []
     for name, df in run_sql_analysis(spark, read_subscribers(spark, source_dir)).items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        df.write.parquet(f"{out}/{name}")
         counts.append((name, spark.read.parquet(f"{out}/{name}").count()))
     return _summary(spark, counts, "statement")
 
 
 # Exports for a BI tool
 def _write_csv(df: DataFrame, path: str) -> int:
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.option("header", True).csv(path)
     return df.sparkSession.read.option("header", True).option("multiLine", True).csv(path).count()
 
 
 def export_customers(spark: SparkSession, source_dir: str, output_dir: str | None = None
                      ) -> DataFrame:
     """Write the clean table with a readable churn label as a header CSV."""
-    out = _out(spark, "export_customers", source_dir, output_dir)
+    out = _out(spark, "export_customers", output_dir)
     frame = clean.export_customers(clean.clean_customers(read_subscribers(spark, source_dir)))
     _write_csv(frame, f"{out}/customer_data")
     return frame
@@ -71,7 +75,7 @@ def export_customers(spark: SparkSession, source_dir: str, output_dir: str | Non
 def export_at_risk(spark: SparkSession, source_dir: str, output_dir: str | None = None
                    ) -> DataFrame:
     """Write raw rows with risk score >= 50, highest first, as a header CSV."""
-    out = _out(spark, "export_at_risk", source_dir, output_dir)
+    out = _out(spark, "export_at_risk", output_dir)
     frame = risk.at_risk_rows(read_subscribers(spark, source_dir))
     _write_csv(frame, f"{out}/at_risk_customers")
     return frame
@@ -81,7 +85,7 @@ def export_for_bi(spark: SparkSession, source_dir: str, output_dir: str | None =
                   ) -> DataFrame:
     """Clean customers, model comparison, feature attributions and at-risk
     customers as four header CSV folders; returns rows written per export."""
-    out = _out(spark, "export_for_bi", source_dir, output_dir)
+    out = _out(spark, "export_for_bi", output_dir)
     raw = read_subscribers(spark, source_dir)
     frames = {
         "customer_data": clean.export_customers(clean.clean_customers(raw)),
@@ -123,10 +127,10 @@ def weekly_churn_report(spark: SparkSession, source_dir: str, output_dir: str |
     return the headline figures."""
     day = report_date or dt.datetime.now(dt.timezone.utc).date()
     week = iso_week_label(day)
-    out = _out(spark, "weekly_churn_report", source_dir, output_dir)
+    out = _out(spark, "weekly_churn_report", output_dir)
     for name, df in weekly_report_tables(spark, source_dir).items():
         stamped = df.withColumn("report_date", F.lit(day)).withColumn("report_week", F.lit(week))
-        stamped.write.mode("overwrite").parquet(f"{out}/{name}/report_week={week}")
+        stamped.write.parquet(f"{out}/{name}/report_week={week}")
     return (spark.read.parquet(f"{out}/headline/report_week={week}")
             .drop("report_date", "report_week"))
 
@@ -163,10 +167,10 @@ def dashboard_figures(spark: SparkSession, source_dir: str) -> dict[str, DataFra
 def dashboard_refresh(spark: SparkSession, source_dir: str, output_dir: str | None = None
                       ) -> DataFrame:
     """Precompute and store every dashboard figure; returns rows per figure."""
-    out = _out(spark, "dashboard_refresh", source_dir, output_dir)
+    out = _out(spark, "dashboard_refresh", output_dir)
     counts = []
     for name, df in dashboard_figures(spark, source_dir).items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        df.write.parquet(f"{out}/{name}")
         counts.append((name, spark.read.parquet(f"{out}/{name}").count()))
     return _summary(spark, counts, "figure")
 

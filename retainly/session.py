@@ -90,3 +90,24 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 def stable_run_id(*parts: str) -> str:
     """Run id derived from the job inputs, so running a job again resumes it."""
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def new_attempt(parent: str) -> str:
+    """A fresh folder name under ``parent`` for one write attempt."""
+    return f"{parent.rstrip('/')}/attempt={uuid.uuid4().hex}"
+
+
+def log_attempt(spark: SparkSession, log_path: str, key: str, path: str) -> None:
+    """Record that ``path`` holds a complete result for ``key`` (append-only)."""
+    spark.createDataFrame([(key, path)], "key string, path string") \
+        .write.mode("append").parquet(log_path)
+
+
+def find_attempt(spark: SparkSession, log_path: str, key: str) -> str | None:
+    """The recorded complete result for ``key``, if any (the log is tiny)."""
+    try:
+        log = spark.read.schema("key string, path string").parquet(log_path)
+    except Exception:  # nothing recorded yet
+        return None
+    row = log.where(log.key == key).agg({"path": "min"}).first()
+    return None if row is None else row[0]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from retainly.session import job_dir, stable_run_id
+from retainly.session import job_dir, new_attempt, stable_run_id
 
 
 def stream_files(spark: SparkSession, folder: str, schema: T.StructType,
@@ -46,13 +46,13 @@ def default_paths(spark: SparkSession, job: str, *inputs: str) -> tuple[str, str
 
 
 class VersionedTable:
-    """A table rewritten once per micro-batch, with one folder per batch id.
+    """A table rewritten once per micro-batch, one version per batch id.
 
-    ``write(df, batch_id)`` first writes ``v=<batch_id>`` (overwriting any
-    partial earlier attempt of the same batch) and only then appends the
-    batch id to a small commit log. A version is visible to readers only
-    once logged, so readers never see a half-written version, and a batch
-    replayed after a failure reads the version logged before it.
+    ``write(df, batch_id)`` writes the version into a fresh attempt folder
+    and only then appends (batch id, folder) to a small log. A version is
+    visible to readers only once logged, so readers never see a half-written
+    version; a batch replayed after a failure writes a new attempt instead of
+    deleting the old one, and reads the version logged before its batch id.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -60,28 +60,29 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.log = f"{self.path}/_versions"
 
-    def _versions(self) -> DataFrame | None:
+    def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("batch_id long").parquet(self.log)
+            return self.spark.read.schema("batch_id long, path string").parquet(self.log)
         except Exception:  # no version logged yet
             return None
 
-    def latest_before(self, batch_id: int | None = None) -> int | None:
-        log = self._versions()
+    def latest_before(self, batch_id: int | None = None) -> str | None:
+        log = self._log()
         if log is None:
             return None
         if batch_id is not None:
             log = log.where(F.col("batch_id") < batch_id)
-        row = log.agg(F.max("batch_id")).first()
+        row = log.agg(F.max_by("path", F.struct("batch_id", "path"))).first()
         return None if row is None else row[0]
 
     def read(self, schema: T.StructType, before: int | None = None) -> DataFrame | None:
-        version = self.latest_before(before)
-        if version is None:
+        path = self.latest_before(before)
+        if path is None:
             return None
-        return self.spark.read.schema(schema).parquet(f"{self.path}/v={version}")
+        return self.spark.read.schema(schema).parquet(path)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
-        (self.spark.createDataFrame([(int(batch_id),)], "batch_id long")
+        path = new_attempt(f"{self.path}/v={batch_id}")
+        df.write.parquet(path)
+        (self.spark.createDataFrame([(int(batch_id), path)], "batch_id long, path string")
          .write.mode("append").parquet(self.log))

@@ -10,7 +10,7 @@ from retainly.functions.columns import (
     churn_probability, probability_label, round_to, utc_floor,
 )
 from retainly.sources.tables import EVENT_SCHEMA, REQUEST_SCHEMA
-from retainly.streaming.common import run_until_caught_up, stream_files
+from retainly.streaming.common import VersionedTable, run_until_caught_up, stream_files
 
 
 def ingest_events(spark: SparkSession, folder: str, table_path: str, checkpoint: str,
@@ -32,11 +32,6 @@ def ingest_events(spark: SparkSession, folder: str, table_path: str, checkpoint:
     return spark.read.schema(EVENT_SCHEMA).parquet(table_path)
 
 
-CANCEL_STATE = T.StructType([T.StructField("month", T.TimestampType()),
-                             T.StructField("customerID", T.StringType()),
-                             T.StructField("events", T.LongType())])
-
-
 def cancellations_monthly(spark: SparkSession, folder: str, table_path: str,
                           checkpoint: str, pattern: str = "*.parquet",
                           files_per_batch: int | None = None,
@@ -56,11 +51,12 @@ def cancellations_monthly(spark: SparkSession, folder: str, table_path: str,
     per_account = cancels.groupBy("month", "customerID").agg(
         F.count(F.lit(1)).alias("events"))
 
+    table = VersionedTable(spark, table_path)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         months = batch.groupBy("month").agg(F.sum("events").cast("long").alias("cancellations"),
                                             F.count(F.lit(1)).cast("long").alias("accounts"))
-        (months.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}"))
+        table.write(months, batch_id)
 
     query = (per_account.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True)
@@ -69,16 +65,14 @@ def cancellations_monthly(spark: SparkSession, folder: str, table_path: str,
     return current_cancellations(spark, table_path)
 
 
+MONTHLY_SCHEMA = T.StructType([T.StructField("month", T.TimestampType()),
+                               T.StructField("cancellations", T.LongType()),
+                               T.StructField("accounts", T.LongType())])
+
+
 def current_cancellations(spark: SparkSession, table_path: str) -> DataFrame:
-    try:
-        hist = spark.read.schema(
-            "month timestamp, cancellations long, accounts long, batch_id long").parquet(
-            table_path)
-    except Exception:  # nothing published yet
-        return spark.createDataFrame([], "month timestamp, cancellations long, accounts long")
-    last = hist.agg(F.max("batch_id").alias("_last"))
-    return (hist.join(F.broadcast(last), F.col("batch_id") == F.col("_last"))
-            .select("month", "cancellations", "accounts"))
+    latest = VersionedTable(spark, table_path).read(MONTHLY_SCHEMA)
+    return latest if latest is not None else spark.createDataFrame([], MONTHLY_SCHEMA)
 
 
 SCORED_SCHEMA = T.StructType([

@@ -93,8 +93,7 @@ def upsert_latest(spark: SparkSession, folder: str, table_path: str, checkpoint:
     return current if current is not None else spark.createDataFrame([], SUBSCRIBER_SCHEMA)
 
 
-KPI_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
-                           T.StructField("total_customers", T.LongType()),
+KPI_SCHEMA = T.StructType([T.StructField("total_customers", T.LongType()),
                            T.StructField("churned", T.LongType())])
 
 
@@ -104,17 +103,16 @@ def live_churn_kpis(spark: SparkSession, folder: str, table_path: str, checkpoin
     """Headline churn figures kept current as extracts stream in.
 
     A streaming global aggregate (its running totals live in the state store
-    and survive restarts); every batch appends the updated totals tagged with
-    the batch id, and the current figures are those of the latest batch.
+    and survive restarts); every batch publishes the updated totals as a new
+    version of a small table, and the current figures are the latest version.
     """
     stream = stream_files(spark, folder, SUBSCRIBER_SCHEMA, pattern, files_per_batch)
     totals = stream.agg(F.count(F.lit(1)).alias("total_customers"),
                         F.sum(churn_flag()).cast("long").alias("churned"))
+    table = VersionedTable(spark, table_path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.lit(batch_id).cast("long").alias("batch_id"), "total_customers",
-                      "churned")
-         .write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}"))
+        table.write(batch.select("total_customers", "churned"), batch_id)
 
     query = (totals.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True)
@@ -124,13 +122,13 @@ def live_churn_kpis(spark: SparkSession, folder: str, table_path: str, checkpoin
 
 
 def current_kpis(spark: SparkSession, table_path: str) -> DataFrame:
-    hist = spark.read.schema("total_customers long, churned long, batch_id long").parquet(
-        table_path)
-    last = hist.agg(F.max_by(F.struct("total_customers", "churned"), "batch_id").alias("k"))
+    latest = VersionedTable(spark, table_path).read(KPI_SCHEMA)
+    if latest is None:
+        latest = spark.createDataFrame([], KPI_SCHEMA)
     empty = spark.createDataFrame([(0,)], "_one int")
-    row = empty.join(last, F.lit(True), "left").select(
-        F.coalesce("k.total_customers", F.lit(0)).cast("long").alias("total_customers"),
-        F.coalesce("k.churned", F.lit(0)).cast("long").alias("churned"))
+    row = empty.join(latest, F.lit(True), "left").select(
+        F.coalesce("total_customers", F.lit(0)).cast("long").alias("total_customers"),
+        F.coalesce("churned", F.lit(0)).cast("long").alias("churned"))
     return row.withColumn("churn_rate_pct",
                           rate_pct(F.col("churned"), F.col("total_customers"), 2))
 
