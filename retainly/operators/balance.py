@@ -30,7 +30,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,32 +56,91 @@ def _frame(rec: dict, columns: list[str]) -> pd.DataFrame:
                          else pd.Series(rec[c]) for c in columns})
 
 
+# Cells of one block's approximate distance matrix (queries x window points).
+_BLOCK_CELLS = 4_000_000
+
+
 def _slab_neighbours(px: np.ndarray, x: np.ndarray, ids: np.ndarray, qp: np.ndarray,
                      qx: np.ndarray, qid: np.ndarray, radius: np.ndarray, k: int):
     """For each query, the k nearest points (other than itself) among those
-    whose projection lies within ``radius`` of the query's (``px`` sorted).
+    within ``radius`` whose projection lies within ``radius`` of the query's
+    (``px`` sorted ascending).
 
-    Returns a list of (distances, row positions) per query, nearest first,
-    ties by id.
+    Queries are taken in blocks of neighbouring projections. For a block, the
+    squared distances to every point of the block's window come from one
+    matrix product; candidates are then widened by a tolerance far above
+    floating point error and re-ranked with directly computed distances, so
+    the result (ties by id) is exact. Returns (distances, row positions) per
+    query, nearest first.
     """
-    out = []
-    lo = np.searchsorted(px, qp - radius, side="left")
-    hi = np.searchsorted(px, qp + radius, side="right")
-    for j in range(len(qp)):
-        a, b = lo[j], hi[j]
-        rows = np.arange(a, b)
-        rows = rows[ids[a:b] != qid[j]]
-        if len(rows) == 0:
-            out.append((np.zeros(0), rows))
+    n_q = len(qp)
+    out: list = [None] * n_q
+    if n_q == 0:
+        return out
+    sq_x = np.einsum("ij,ij->i", x, x)
+    sq_q = np.einsum("ij,ij->i", qx, qx)
+    order = np.argsort(qp, kind="stable")
+    start = 0
+    while start < n_q:
+        size = min(256, n_q - start)
+        while True:
+            sel = order[start:start + size]
+            lo_p = np.min(qp[sel] - radius[sel])
+            hi_p = np.max(qp[sel] + radius[sel])
+            a = int(np.searchsorted(px, lo_p, side="left"))
+            b = int(np.searchsorted(px, hi_p, side="right"))
+            if size == 1 or size * max(b - a, 1) <= _BLOCK_CELLS:
+                break
+            size = max(1, size // 2)
+        start += size
+        if b <= a:
+            for q in sel:
+                out[q] = (np.zeros(0), np.zeros(0, dtype=np.int64))
             continue
-        d = np.sqrt(((x[rows] - qx[j]) ** 2).sum(axis=1))
-        within = d <= radius[j]
-        d, rows = d[within], rows[within]
-        order = np.lexsort((ids[rows], d))[:k]
-        out.append((d[order], rows[order]))
+        y, yid, ypx = x[a:b], ids[a:b], px[a:b]
+        d2 = sq_q[sel][:, None] + sq_x[a:b][None, :] - 2.0 * (qx[sel] @ y.T)
+        tol = 1e-9 * (1.0 + sq_q[sel][:, None] + sq_x[a:b][None, :])
+        r = radius[sel][:, None]
+        ok = ((np.abs(ypx[None, :] - qp[sel][:, None]) <= r)
+              & (yid[None, :] != qid[sel][:, None]) & (d2 <= r * r + tol))
+        d2 = np.where(ok, d2, np.inf)
+        for row_i, q in enumerate(sel):
+            row = d2[row_i]
+            finite = np.isfinite(row)
+            count = int(finite.sum())
+            if count == 0:
+                out[q] = (np.zeros(0), np.zeros(0, dtype=np.int64))
+                continue
+            if count > k:
+                kth = np.partition(row, k - 1)[k - 1]
+                cand = np.nonzero(row <= kth + tol[row_i].max() * 4)[0]
+            else:
+                cand = np.nonzero(finite)[0]
+            exact = np.sqrt(((y[cand] - qx[q]) ** 2).sum(axis=1))
+            keep = exact <= radius[q]
+            cand, exact = cand[keep], exact[keep]
+            pick = np.lexsort((yid[cand], exact))[:k]
+            out[q] = (exact[pick], a + cand[pick])
     return out
 
 
+def _initial_radius(x: np.ndarray, k: int) -> np.ndarray:
+    """Upper bound of each point's k-th neighbour distance: the k-th nearest of
+    the 2k points next to it in projection order (inf when fewer exist)."""
+    n = len(x)
+    if n <= k:
+        return np.full(n, np.inf)
+    cols = []
+    for off in list(range(-k, 0)) + list(range(1, k + 1)):
+        d = np.full(n, np.inf)
+        if off > 0:
+            d[:-off] = np.sqrt(((x[:-off] - x[off:]) ** 2).sum(axis=1))
+        else:
+            d[-off:] = np.sqrt(((x[-off:] - x[:off]) ** 2).sum(axis=1))
+        cols.append(d)
+    return np.partition(np.stack(cols, axis=1), k - 1, axis=1)[:, k - 1]
+
+
 def _local_search(k: int):
     def run(batches):
         frames = list(batches)
@@ -93,14 +151,7 @@ def _local_search(k: int):
         x = np.stack(pdf["x"].to_numpy())
         ids = pdf["id"].to_numpy(dtype=np.int64)
         pid = int(pdf["pid"].iloc[0])
-        n = len(pdf)
-        # First guess of each radius: the k-th nearest of the 2k points nearest along u.
-        radius = np.full(n, np.inf)
-        if n > k:
-            for i in range(n):
-                a, b = max(0, i - k), min(n, i + k + 1)
-                d = np.delete(np.sqrt(((x[a:b] - x[i]) ** 2).sum(axis=1)), i - a)
-                radius[i] = np.partition(d, k - 1)[k - 1]
+        radius = _initial_radius(x, k)
         found = _slab_neighbours(px, x, ids, px, x, ids, radius, k)
         rec = {c: [] for c in ("id", "p", "x", "pid", "radius", "rank", "dist", "nid", "nx")}
         for i, (d, rows) in enumerate(found):
@@ -143,14 +194,26 @@ def _remote_search(k: int):
 
 
 def principal_direction(df: DataFrame, features: str = "x") -> list[float]:
-    """Unit vector of the first principal component of the feature arrays."""
+    """Unit vector of the first principal component of the feature arrays.
+
+    One aggregate pass collects the sums and cross-products (d (d + 3) / 2
+    numbers for d features); the d x d covariance is decomposed on the driver.
+    """
     dim = len(df.select(features).first()[0])
-    vec = VectorAssembler(inputCols=[f"_f{i}" for i in range(dim)], outputCol="_v")
-    flat = df.select(*[F.col(features)[i].alias(f"_f{i}") for i in range(dim)])
-    pca = PCA(k=1, inputCol="_v", outputCol="_pc").fit(vec.transform(flat))
-    u = pca.pc.toArray()[:, 0]
+    v = F.col(features)
+    sums = [F.sum(v[i]).alias(f"s{i}") for i in range(dim)]
+    cross = [F.sum(v[i] * v[j]).alias(f"c{i}_{j}") for i in range(dim) for j in range(i, dim)]
+    row = df.agg(F.count(F.lit(1)).alias("n"), *sums, *cross).first()
+    n = float(row["n"])
+    mean = np.array([row[f"s{i}"] / n for i in range(dim)])
+    cov = np.zeros((dim, dim))
+    for i in range(dim):
+        for j in range(i, dim):
+            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] / n - mean[i] * mean[j]
+    _, vectors = np.linalg.eigh(cov)
+    u = vectors[:, -1]
     norm = float(np.linalg.norm(u)) or 1.0
-    return [float(v) / norm for v in u]
+    return [float(c) / norm for c in u]
 
 
 def nearest_neighbours(points: DataFrame, k: int = 5,
@@ -181,7 +244,9 @@ def nearest_neighbours(points: DataFrame, k: int = 5,
     bounds = local.groupBy("pid").agg(F.min("p").alias("_lo"), F.max("p").alias("_hi"))
     # Queries whose slab leaves their own partition, sent to every partition
     # whose range the slab overlaps. The range table has one row per partition.
-    leaving = local.where(F.col("radius") > 0).select(
+    # Slabs are closed: a query whose k-th distance is 0 can still have
+    # equally near points (with smaller ids) in a partition starting at p.
+    leaving = local.select(
         F.col("id").alias("qid"), F.col("p").alias("qp"), F.col("x").alias("qx"),
         F.col("radius").alias("qr"), F.col("pid").alias("_own"))
     queries = leaving.join(

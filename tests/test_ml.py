@@ -179,3 +179,17 @@ def test_tree_attribution_exact_and_additive(spark, sf_small):
     assert np.abs(base + j["s"] - logit).max() < 1e-6
     imp = attribution.global_importance(values).toPandas()
     assert sorted(imp["rank"]) == list(range(1, len(FEATURES) + 1))
+
+
+@pytest.mark.parametrize("n", [4, 200])
+def test_nearest_neighbours_with_heavy_duplicates(spark, n):
+    rng = np.random.default_rng(11)
+    # Made-up points: half of them are one and the same point.
+    x = np.round(rng.normal(size=(n, 4)), 1)
+    x[: n // 2] = x[0]
+    df = spark.createDataFrame([(i, x[i].tolist()) for i in range(n)], "id long, x array<double>")
+    got = {r["id"]: [(round(c["dist"], 9), c["nid"]) for c in r["neighbours"]]
+           for r in nearest_neighbours(df, 5, rows_per_partition=30).collect()}
+    d, want = _brute_knn(x, 5)
+    for i in range(n):
+        assert got[i] == [(round(d[i][j], 9), int(j)) for j in want[i] if np.isfinite(d[i][j])]
