@@ -324,3 +324,8 @@ SAMPLE_ROWS_SQL = "SELECT * FROM subscribers ORDER BY customerID, extracted_at L
 def customer_activity_summary(spark, source_dir):
     from retainly.operators.activity import customer_activity_summary as summary
     return summary(read_events(spark, source_dir), _raw(spark, source_dir))
+
+
+def churn_lead_indicators(spark, source_dir):
+    from retainly.operators.activity import churn_lead_indicators as indicators
+    return indicators(read_events(spark, source_dir))

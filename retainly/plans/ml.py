@@ -188,3 +188,26 @@ def class_distribution_balanced(spark, source_dir):
     after = balanced.groupBy("churn").agg(F.count(F.lit(1)).alias("n"))
     return (before.select(F.lit("before").alias("stage"), "churn", "n")
             .unionByName(after.select(F.lit("after").alias("stage"), "churn", "n")))
+
+
+def score_customers_batch(spark, source_dir):
+    """Score each customer's latest clean record with the saved boosted model.
+
+    The record goes through the same cleaning, label codes and scaling as the
+    training rows (the fitted codes and scaler are reused), so the model sees
+    features exactly as in training. Output: customerID, extracted_at,
+    churn_probability, prediction (probability >= 0.5), risk_label (HIGH over
+    0.4, MEDIUM over 0.2, else LOW) and the recorded churn label.
+    """
+    from retainly.operators.activity import latest_subscriber
+    p, model = trained(spark, source_dir, models.BOOSTED)
+    latest = latest_subscriber(_clean(spark, source_dir))
+    coded = features.apply_codes(latest, p.codes).select(
+        *features.ID_COLUMNS, *[F.col(c).cast("double").alias(c) for c in FEATURES],
+        F.col("Churn").cast("int").alias("churn"))
+    scaled = features.apply_scaler(coded, p.stats)
+    scored = models.score(model, scaled)
+    return scored.select(
+        "customerID", "extracted_at", F.col("score").alias("churn_probability"), "prediction",
+        F.when(F.col("score") > 0.4, "HIGH").when(F.col("score") > 0.2, "MEDIUM")
+        .otherwise("LOW").alias("risk_label"), F.col("label").alias("churned"))

@@ -193,3 +193,13 @@ def test_nearest_neighbours_with_heavy_duplicates(spark, n):
     d, want = _brute_knn(x, 5)
     for i in range(n):
         assert got[i] == [(round(d[i][j], 9), int(j)) for j in want[i] if np.isfinite(d[i][j])]
+
+
+def test_score_customers_batch_one_row_per_customer(spark, sf_small):
+    scored = ml.score_customers_batch(spark, sf_small)
+    pdf = scored.toPandas()
+    assert pdf["customerID"].is_unique
+    raw_ids = batch._raw(spark, sf_small).select("customerID").distinct().count()
+    assert len(pdf) == raw_ids
+    assert pdf["churn_probability"].between(0, 1).all()
+    assert set(pdf["risk_label"]) <= {"HIGH", "MEDIUM", "LOW"}
