@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retainly.functions.distributed import global_row_number
-from retainly.session import work_dir
+from retainly.session import make_importable_on_workers, work_dir
 
 ROWS_PER_PARTITION = 200_000
 
@@ -224,6 +224,7 @@ def nearest_neighbours(points: DataFrame, k: int = 5,
     (id, x, neighbours) with ``neighbours`` an array of up to k structs
     (dist, nid, nx) sorted by (dist, nid).
     """
+    make_importable_on_workers(points.sparkSession)
     n = points.count()
     if n == 0:
         return points.select("id", "x", F.array().cast(T.ArrayType(_NEIGHBOUR)).alias("neighbours"))

@@ -111,3 +111,21 @@ def find_attempt(spark: SparkSession, log_path: str, key: str) -> str | None:
         return None
     row = log.where(log.key == key).agg({"path": "min"}).first()
     return None if row is None else row[0]
+
+
+def make_importable_on_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package in a local-mode session.
+
+    Workers take PYTHONPATH from the context's environment; the folder holding
+    the package is added there. On a cluster the package is expected to be
+    installed on the executors (or shipped with --py-files).
+    """
+    import os
+    import retainly
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(retainly.__file__)))
+    current = sc.environment.get("PYTHONPATH", "")
+    if root not in current.split(os.pathsep):
+        sc.environment["PYTHONPATH"] = os.pathsep.join(p for p in (root, current) if p)
