@@ -203,3 +203,12 @@ def test_score_customers_batch_one_row_per_customer(spark, sf_small):
     assert len(pdf) == raw_ids
     assert pdf["churn_probability"].between(0, 1).all()
     assert set(pdf["risk_label"]) <= {"HIGH", "MEDIUM", "LOW"}
+
+
+def test_linear_attribution_is_additive(spark, sf_small):
+    p, model = ml.trained(spark, sf_small, models.LOGISTIC)
+    values, base = attribution.linear_attribution(model, p.test, p.train, FEATURES)
+    sums = values.groupBy("customerID", "extracted_at").agg(F.sum("value").alias("s"))
+    j = sums.join(models.score(model, p.test), ["customerID", "extracted_at"]).toPandas()
+    logit = np.log(j["score"] / (1 - j["score"]))
+    assert np.abs(base + j["s"] - logit).max() < 1e-9
