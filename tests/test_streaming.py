@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from retainly.plans import streams
 from retainly.streaming import events, subscribers
 from tests.compare import assert_same
-from tests.conftest import duck
+from tests.conftest import data_root, duck
 
 CASES = {
     "ingest_subscriber_extract": (streams.ingest_subscriber_extract,
@@ -31,13 +31,17 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_stream_final_state(spark, sf_small, name):
+def test_stream_final_state(spark, name, folder):
+    source = os.path.join(data_root(), folder)
+    if not os.path.isdir(source):
+        pytest.skip(f"no {folder} sample")
     job, sql = CASES[name]
-    got = job(spark, sf_small).toPandas()
-    assert_same(got, duck(sf_small).sql(sql).df())
+    got = job(spark, source).toPandas()
+    assert_same(got, duck(source).sql(sql).df())
     # Running again over the same files resumes and changes nothing.
-    assert_same(job(spark, sf_small).toPandas(), got)
+    assert_same(job(spark, source).toPandas(), got)
 
 
 def _split(spark, source, table, parts, folder, order_col):
