@@ -31,9 +31,14 @@ def _ensure_checkpoint_dir(df: DataFrame) -> None:
     work_dir(df.sparkSession)
 
 
+# Above this many distinct values in one group, percentiles are found by
+# distributed running totals instead of inside a single task.
+MAX_VALUES_PER_TASK = 2_000_000
+
+
 def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
                       keys: Sequence[str] = (), names: Sequence[str] | None = None,
-                      ) -> DataFrame:
+                      distributed: bool | None = None) -> DataFrame:
     """Exact percentiles of ``value`` per ``keys`` with linear interpolation.
 
     The position of percentile p is p * (n - 1) over the sorted non-null
@@ -41,11 +46,22 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
     even count that is the mean of the two middle values. Nulls are ignored;
     a group without values yields nulls. Returns ``keys`` plus one column per
     probability (named by ``names``) and ``n`` (the count of values).
+
+    The rows are first reduced to a histogram (value, frequency) per group.
+    When every group has at most ``MAX_VALUES_PER_TASK`` distinct values the
+    exact weighted ``percentile`` runs over the histogram; otherwise (or with
+    ``distributed=True``) the order statistics are located with distributed
+    running totals, so no task holds a whole group.
     """
     names = list(names or [f"p{int(round(p * 100))}" for p in probs])
     keys = list(keys)
     hist = (df.where(F.col(value).isNotNull())
             .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_freq")))
+    if distributed is None:
+        widest = hist.groupBy(*keys).count().agg(F.max("count")).first()[0]
+        distributed = (widest or 0) > MAX_VALUES_PER_TASK
+    if distributed:
+        return _percentiles_by_running_totals(hist, value, probs, keys, names)
     pct = F.percentile(F.col(value), F.array(*[F.lit(float(p)) for p in probs]),
                        F.col("_freq"))
     out = hist.groupBy(*keys).agg(pct.alias("_q"), F.sum("_freq").alias("n"))
@@ -53,7 +69,48 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
                       "n")
 
 
-def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _percentiles_by_running_totals(hist: DataFrame, value: str, probs: Sequence[float],
+                                   keys: list[str], names: list[str]) -> DataFrame:
+    """Exact interpolated percentiles from a (keys, value, _freq) histogram.
+
+    A running total of frequencies over (keys, value) gives every histogram
+    row the rank range it covers; each percentile needs the values at ranks
+    floor(p (n - 1)) and ceil(p (n - 1)) of its group, found by joining the
+    histogram with a few target rows per group.
+    """
+    sizes = hist.groupBy(*keys).agg(F.sum("_freq").alias("n"))
+    ordered = [*[F.col(k) for k in keys], F.col(value)]
+    ranked = running_totals(hist, ordered, "_freq", "_before_all")
+    if keys:
+        starts = running_totals(sizes, [F.col(k) for k in keys], "n", "_start")
+        ranked = ranked.join(starts.select(*keys, "_start", "n"), keys)
+    else:
+        ranked = ranked.crossJoin(sizes.select(F.lit(0).alias("_start"), "n"))
+    ranked = ranked.withColumn("_before", F.col("_before_all") - F.col("_start"))
+    targets = sizes.select(*keys, "n", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)
+    ])).alias("_t")).select(
+        *keys, F.col("_t.i").alias("_i"),
+        (F.col("_t.p") * (F.col("n") - 1)).alias("_pos"))
+    targets = targets.withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
+
+    def covers(rank: Column) -> Column:
+        return (F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_freq"))
+
+    joined = ranked.drop("n").join(targets, keys) if keys else ranked.drop("n").crossJoin(targets)
+    picked = joined.where(covers(F.col("_lo")) | covers(F.col("_hi"))).groupBy(
+        *keys, "_i", "_pos", "_lo").agg(
+        F.max(F.when(covers(F.col("_lo")), F.col(value))).alias("_vlo"),
+        F.max(F.when(covers(F.col("_hi")), F.col(value))).alias("_vhi"))
+    interp = picked.select(*keys, "_i", (F.col("_vlo") + (F.col("_pos") - F.col("_lo"))
+                                         * (F.col("_vhi") - F.col("_vlo"))).alias("_q"))
+    wide = interp.groupBy(*keys).pivot("_i", list(range(len(probs)))).agg(F.first("_q"))
+    out = sizes.join(wide, keys, "left") if keys else sizes.crossJoin(wide)
+    return out.select(*keys, *[F.col(str(i)).alias(name) for i, name in enumerate(names)], "n")
+
+
+def exact_medians(df: DataFrame, columns: Sequence[str],
+                  distributed: bool | None = None) -> DataFrame:
     """One row with the exact median of each column (null when it has no values).
 
     All columns go through a single histogram aggregate after an unpivot, so
@@ -62,7 +119,8 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
         for c in columns])).alias("_kv")).select("_kv.*")
-    med = exact_percentiles(stacked, "value", [0.5], keys=["column_name"], names=["median"])
+    med = exact_percentiles(stacked, "value", [0.5], keys=["column_name"], names=["median"],
+                            distributed=distributed)
     row = med.groupBy().pivot("column_name", list(columns)).agg(F.first("median"))
     return row
 
