@@ -69,7 +69,7 @@ def export_customers(clean: DataFrame) -> DataFrame:
     return clean.withColumn("Churn_label", F.when(F.col("Churn") == 1, "Yes").otherwise("No"))
 
 
-# Reference SQL (DuckDB dialect) stating what each cleaning step returns.
+# Check SQL (DuckDB dialect) stating what each cleaning step returns.
 _NUMERIC_TEXT_SQL = r"regexp_full_match(trim({c}), '[+-]?[0-9]+(\.[0-9]+)?')"
 _TEXT_COLUMNS = ("customerID", "gender", "Partner", "Dependents", "PhoneService",
                  "MultipleLines", "InternetService", "OnlineSecurity", "OnlineBackup",

@@ -139,7 +139,7 @@ def split_stratified(clean: DataFrame, seed: int = 42) -> DataFrame:
     return stratified_split(src, seed=seed).select(*ID_COLUMNS, "churn", "split")
 
 
-# Reference SQL (DuckDB dialect): label codes over the clean table.
+# Check SQL (DuckDB dialect): label codes over the clean table.
 def _encode_labels_sql() -> str:
     from retainly.operators.clean import CLEAN_CUSTOMERS_SQL
     ctes = [f"clean AS ({CLEAN_CUSTOMERS_SQL})"]

@@ -199,7 +199,7 @@ def heuristic_scored(raw: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect): the heuristic risk score judged as a classifier.
+# Check SQL (DuckDB dialect): the heuristic risk score judged as a classifier.
 EVALUATE_MODEL_SQL = """
 WITH s AS (SELECT coalesce(Churn = 'Yes', false)::INT AS label,
        (CASE WHEN Contract = 'Month-to-month' THEN 50 WHEN Contract = 'One year' THEN 20

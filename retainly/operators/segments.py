@@ -273,7 +273,7 @@ def class_distribution(clean: DataFrame) -> DataFrame:
             .unionByName(after.select(F.lit("after").alias("stage"), "churn", "n")))
 
 
-# Reference SQL (DuckDB dialect) stating what each segment query returns; the
+# Check SQL (DuckDB dialect) stating what each segment query returns; the
 # test suite runs it over the same Parquet tables and compares.
 _CHURNED_SQL = "coalesce(Churn = 'Yes', false)"
 

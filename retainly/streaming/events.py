@@ -103,7 +103,7 @@ def score_requests(spark: SparkSession, folder: str, table_path: str, checkpoint
     return spark.read.schema(SCORED_SCHEMA).parquet(table_path)
 
 
-# Reference SQL (DuckDB dialect) for the final state of each stream.
+# Check SQL (DuckDB dialect) for the final state of each stream.
 INGEST_EVENTS_STREAM_SQL = "SELECT DISTINCT * FROM account_events"
 STREAM_CANCELLATIONS_MONTHLY_SQL = """
 WITH e AS (SELECT DISTINCT event_id, customerID, event_ts FROM account_events

@@ -131,7 +131,7 @@ def current_kpis(spark: SparkSession, table_path: str) -> DataFrame:
                           rate_pct(F.col("churned"), F.col("total_customers"), 2))
 
 
-# Reference SQL (DuckDB dialect) for the final state of each stream.
+# Check SQL (DuckDB dialect) for the final state of each stream.
 INGEST_SUBSCRIBER_EXTRACT_SQL = "SELECT * FROM subscribers"
 UPSERT_SUBSCRIBERS_STREAM_SQL = """
 SELECT DISTINCT * FROM subscribers

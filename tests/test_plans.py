@@ -10,7 +10,7 @@ import re
 import pytest
 
 from retainly.plans import batch
-from tests.test_reference_sql import CASES
+from tests.test_check_sql import CASES
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "FlatMapCoGroupsInPandas")

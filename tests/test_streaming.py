@@ -1,7 +1,7 @@
-"""Streaming jobs: final state against reference SQL, and stop/restart equivalence.
+"""Streaming jobs: final state against check SQL, and stop/restart equivalence.
 
 For the restart check the source table is split into several files that are
-delivered in two rounds (out of order for the subscriber extracts), with the
+delivered in two batches of files (out of order for the subscriber extracts), with the
 job stopped in between; the result must equal a single run over all files.
 """
 
