@@ -44,9 +44,9 @@ def prepare(clean: DataFrame, seed: int = 42, k: int = 5, balance: bool = True,
             balance_before_split: bool = False) -> Prepared:
     """Code, scale, split and balance the clean table.
 
-    ``balance_before_split=True`` reproduces the original order (balance the
-    whole table, then split), in which synthetic rows can land in the test
-    set; the default balances the training rows only.
+    ``balance_before_split=True`` balances the whole table and then splits,
+    so synthetic rows can land in the test set; the default balances the
+    training rows only.
     """
     codes = label_codes(clean)
     coded = apply_codes(clean, codes).select(
