@@ -212,3 +212,12 @@ def test_linear_attribution_is_additive(spark, sf_small):
     j = sums.join(models.score(model, p.test), ["customerID", "extracted_at"]).toPandas()
     logit = np.log(j["score"] / (1 - j["score"]))
     assert np.abs(base + j["s"] - logit).max() < 1e-9
+
+
+def test_balance_before_split_option(spark, clean):
+    p = models.prepare(clean, balance_before_split=True)
+    train, test = p.train.toPandas(), p.test.toPandas()
+    total = len(train) + len(test)
+    counts = (clean.groupBy("Churn").count().toPandas().set_index("Churn")["count"])
+    assert total == 2 * counts.max()
+    assert len(test) == math.ceil(total / 5)
