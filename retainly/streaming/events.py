@@ -38,30 +38,44 @@ def cancellations_monthly(spark: SparkSession, folder: str, table_path: str,
                           timeout_s: float | None = None) -> DataFrame:
     """Cancellations and distinct cancelling accounts per month of event time.
 
-    Distinct events (by ``event_id``) whose type, trimmed and lower-cased, is
-    'cancel' are counted per (month, account) in the state store, with no
-    watermark, so an event counts however late it arrives. Each batch
-    publishes the month totals rolled up from that state, tagged with the
-    batch id; the latest batch holds the current figures.
+    Two incremental streaming aggregations in update mode, each with its own
+    checkpoint: distinct cancel events (by ``event_id``) counted per month,
+    and distinct (month, account) pairs counted per month. No watermark is
+    set, so an event counts however late it arrives. Each micro-batch emits
+    only the months it changed; they are merged into a small month table
+    (one version per batch, see ``VersionedTable``), so the work per batch
+    follows the batch, not the accumulated state.
     """
-    stream = stream_files(spark, folder, EVENT_SCHEMA, pattern, files_per_batch)
-    cancels = (stream.where(F.lower(F.trim("event_type")) == "cancel")
-               .dropDuplicates(["event_id"])
-               .select(utc_floor("event_ts", "month").alias("month"), "customerID"))
-    per_account = cancels.groupBy("month", "customerID").agg(
-        F.count(F.lit(1)).alias("events"))
-
-    table = VersionedTable(spark, table_path)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        months = batch.groupBy("month").agg(F.sum("events").cast("long").alias("cancellations"),
-                                            F.count(F.lit(1)).cast("long").alias("accounts"))
-        table.write(months, batch_id)
-
-    query = (per_account.writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-             .queryName("stream_cancellations_monthly").start())
-    run_until_caught_up(query, timeout_s)
+    def cancels():
+        stream = stream_files(spark, folder, EVENT_SCHEMA, pattern, files_per_batch)
+        return (stream.where(F.lower(F.trim("event_type")) == "cancel")
+                .select("event_id", "customerID",
+                        utc_floor("event_ts", "month").alias("month")))
+
+    parts = {
+        "cancellations": cancels().dropDuplicates(["event_id"]),
+        "accounts": cancels().dropDuplicates(["month", "customerID"]),
+    }
+    for measure, rows in parts.items():
+        table = VersionedTable(spark, f"{table_path}/{measure}")
+        schema = T.StructType([T.StructField("month", T.TimestampType()),
+                               T.StructField(measure, T.LongType())])
+
+        def merge(batch: DataFrame, batch_id: int, table=table, schema=schema,
+                  measure=measure) -> None:
+            previous = table.read(schema, before=batch_id)
+            changed = batch.select("month", F.col("n").cast("long").alias(measure))
+            if previous is not None:
+                changed = previous.join(changed.select("month"), "month", "left_anti") \
+                    .unionByName(changed)
+            table.write(changed, batch_id)
+
+        counts = rows.groupBy("month").agg(F.count(F.lit(1)).alias("n"))
+        query = (counts.writeStream.outputMode("update").foreachBatch(merge)
+                 .option("checkpointLocation", f"{checkpoint}/{measure}")
+                 .trigger(availableNow=True)
+                 .queryName(f"stream_cancellations_monthly_{measure}").start())
+        run_until_caught_up(query, timeout_s)
     return current_cancellations(spark, table_path)
 
 
@@ -71,8 +85,15 @@ MONTHLY_SCHEMA = T.StructType([T.StructField("month", T.TimestampType()),
 
 
 def current_cancellations(spark: SparkSession, table_path: str) -> DataFrame:
-    latest = VersionedTable(spark, table_path).read(MONTHLY_SCHEMA)
-    return latest if latest is not None else spark.createDataFrame([], MONTHLY_SCHEMA)
+    """Months with at least one cancellation, from the two month tables."""
+    events = VersionedTable(spark, f"{table_path}/cancellations").read(
+        T.StructType([MONTHLY_SCHEMA["month"], MONTHLY_SCHEMA["cancellations"]]))
+    accounts = VersionedTable(spark, f"{table_path}/accounts").read(
+        T.StructType([MONTHLY_SCHEMA["month"], MONTHLY_SCHEMA["accounts"]]))
+    if events is None or accounts is None:
+        return spark.createDataFrame([], MONTHLY_SCHEMA)
+    # One row per month on each side: months of one feed are few.
+    return events.join(accounts, "month").select("month", "cancellations", "accounts")
 
 
 SCORED_SCHEMA = T.StructType([
