@@ -86,3 +86,65 @@ class VersionedTable:
         df.write.parquet(path)
         (self.spark.createDataFrame([(int(batch_id), path)], "batch_id long, path string")
          .write.mode("append").parquet(self.log))
+
+
+class MergeOnReadTable:
+    """A keep-the-latest-row-per-key table maintained as a base plus deltas.
+
+    Each micro-batch writes only its own reduced rows as a delta (a fresh
+    attempt folder) and logs the new version: (batch id, base folder, delta
+    folders, row counts). Readers reduce base and deltas to the latest row
+    per key. When the deltas hold more than ``compact_ratio`` times the base
+    rows, the batch instead writes a new compacted base. Work per batch thus
+    follows the batch size, with an occasional compaction; a replayed batch
+    writes new attempts and reads the version logged before its batch id.
+    """
+
+    LOG_SCHEMA = ("batch_id long, base string, deltas array<string>, base_rows long, "
+                  "delta_rows long")
+
+    def __init__(self, spark: SparkSession, path: str, reduce, compact_ratio: float = 0.5):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.log = f"{self.path}/_versions"
+        self.reduce = reduce
+        self.compact_ratio = compact_ratio
+
+    def _entry(self, before: int | None = None):
+        try:
+            log = self.spark.read.schema(self.LOG_SCHEMA).parquet(self.log)
+        except Exception:  # no version logged yet
+            return None
+        if before is not None:
+            log = log.where(F.col("batch_id") < before)
+        return log.orderBy(F.desc("batch_id"), "base").limit(1).first()
+
+    def read(self, schema: T.StructType, before: int | None = None) -> DataFrame | None:
+        entry = self._entry(before)
+        if entry is None:
+            return None
+        paths = [entry["base"], *entry["deltas"]]
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return self.reduce(rows) if entry["deltas"] else rows
+
+    def write(self, incoming: DataFrame, schema: T.StructType, batch_id: int) -> None:
+        previous = self._entry(batch_id)
+        delta_path = new_attempt(f"{self.path}/delta/b={batch_id}")
+        reduced = self.reduce(incoming)
+        reduced.write.parquet(delta_path)
+        n_delta = self.spark.read.parquet(delta_path).count()
+        if previous is None:
+            entry = (int(batch_id), delta_path, [], n_delta, 0)
+        else:
+            deltas = [*previous["deltas"], delta_path]
+            delta_rows = previous["delta_rows"] + n_delta
+            if delta_rows > self.compact_ratio * max(previous["base_rows"], 1):
+                base_path = new_attempt(f"{self.path}/base/b={batch_id}")
+                rows = self.spark.read.schema(schema).parquet(previous["base"], *deltas)
+                self.reduce(rows).write.parquet(base_path)
+                entry = (int(batch_id), base_path, [],
+                         self.spark.read.parquet(base_path).count(), 0)
+            else:
+                entry = (int(batch_id), previous["base"], deltas, previous["base_rows"],
+                         delta_rows)
+        self.spark.createDataFrame([entry], self.LOG_SCHEMA).write.mode("append").parquet(self.log)

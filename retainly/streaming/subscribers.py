@@ -8,7 +8,9 @@ from pyspark.sql import types as T
 
 from retainly.functions.columns import churn_flag, rate_pct
 from retainly.sources.tables import SUBSCRIBER_SCHEMA
-from retainly.streaming.common import VersionedTable, run_until_caught_up, stream_files
+from retainly.streaming.common import (
+    MergeOnReadTable, VersionedTable, run_until_caught_up, stream_files,
+)
 
 
 class ExtractSchemaError(ValueError):
@@ -66,22 +68,19 @@ def latest_per_customer(df: DataFrame) -> DataFrame:
 
 def upsert_latest(spark: SparkSession, folder: str, table_path: str, checkpoint: str,
                   pattern: str = "*.parquet", files_per_batch: int | None = None,
-                  timeout_s: float | None = None) -> DataFrame:
+                  timeout_s: float | None = None, compact_ratio: float = 0.5) -> DataFrame:
     """Merge streamed extracts into a current-state table, one row per customer.
 
-    Each micro-batch is reduced to its newest row per customer, unioned with
-    the previous version of the table and reduced again, so an older extract
-    never replaces a newer one and repeated deliveries change nothing. The
-    new version is written under the batch id (see ``VersionedTable``).
+    Each micro-batch is reduced to its newest row per customer and stored as
+    a delta of a merge-on-read table (see ``MergeOnReadTable``); reading
+    reduces base and deltas again, so an older extract never replaces a
+    newer one and repeated deliveries change nothing. The base is compacted
+    once the deltas exceed ``compact_ratio`` of its rows.
     """
-    table = VersionedTable(spark, table_path)
+    table = MergeOnReadTable(spark, table_path, latest_per_customer, compact_ratio)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = table.read(SUBSCRIBER_SCHEMA, before=batch_id)
-        incoming = latest_per_customer(batch)
-        merged = incoming if previous is None else latest_per_customer(
-            previous.unionByName(incoming))
-        table.write(merged, batch_id)
+        table.write(batch, SUBSCRIBER_SCHEMA, batch_id)
 
     stream = stream_files(spark, folder, SUBSCRIBER_SCHEMA, pattern, files_per_batch)
     query = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)

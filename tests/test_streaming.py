@@ -92,3 +92,19 @@ def test_stop_and_restart_equals_one_run(spark, sf_small, case):
     got = job(spark, landing, out, ckpt, files_per_batch=1).toPandas()
     want = duck(sf_small).sql(sql).df()
     assert_same(got, want)
+
+
+@pytest.mark.parametrize("ratio", [0.0, 100.0])
+def test_upsert_with_and_without_compaction(spark, sf_small, ratio):
+    work = tempfile.mkdtemp(prefix="retainly-upsert-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    # Split by extract time, so one customer's rows arrive in different
+    # batches and in no particular order.
+    stages = _split(spark, sf_small, "subscribers", 3, work, "extracted_at")
+    for i, stage in enumerate(stages):
+        _deliver(stage, landing, f"part-{i}.parquet")
+    got = subscribers.upsert_latest(spark, landing, os.path.join(work, "table"),
+                                    os.path.join(work, "ckpt"), files_per_batch=1,
+                                    compact_ratio=ratio).toPandas()
+    assert_same(got, duck(sf_small).sql(subscribers.UPSERT_SUBSCRIBERS_STREAM_SQL).df())
