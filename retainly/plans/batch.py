@@ -1,7 +1,9 @@
 """Batch jobs over the raw tables, one per published figure or table.
 
 Each job reads the tables it needs from ``source_dir`` with their declared
-schemas and returns a lazy DataFrame; nothing is collected.
+schemas and returns a DataFrame without collecting it. Most are lazy; the
+jobs whose purpose includes storing a table (``clean_customers``,
+``dq_report``) write it first and return it read back.
 """
 
 from __future__ import annotations
