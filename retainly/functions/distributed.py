@@ -58,6 +58,10 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
     hist = (df.where(F.col(value).isNotNull())
             .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_freq")))
     if distributed is None:
+        # The histogram is materialised once: the width check and the chosen
+        # path both read it instead of re-running the input.
+        _ensure_checkpoint_dir(df)
+        hist = hist.checkpoint(eager=True)
         widest = hist.groupBy(*keys).count().agg(F.max("count")).first()[0]
         distributed = (widest or 0) > MAX_VALUES_PER_TASK
     if distributed:
