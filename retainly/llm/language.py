@@ -25,6 +25,8 @@ from retainly.llm.common import corpus_table, each_text, id_hash
 SAMPLE_PER_LANGUAGE = 1000
 BUCKETS = 2048
 UNDETERMINED = "und"
+#: From this score on, a decision is clear.
+SURE = 0.9
 #: Closely related languages by their ISO 639-1 codes; any other code is a family of its own.
 FAMILIES = {
     "germanic": "en de nl af da sv no nb nn is fy lb yi",

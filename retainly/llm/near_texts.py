@@ -249,6 +249,16 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, least: float = SIMILARI
         F.coalesce(own == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
+def keep_one(docs: DataFrame, words: int = WORDS, least: float = SIMILARITY) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates: that of the smallest id,
+    and one row of it if it is repeated. Rows without id all stay."""
+    groups = near_duplicates(docs, words, least)
+    gone = groups.where(~F.col("kept")).select("doc_id").distinct()
+    left = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    return left.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(
+        left.where("doc_id is null"))
+
+
 def _ordered(pairs: DataFrame, a: str, b: str) -> DataFrame:
     return pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
