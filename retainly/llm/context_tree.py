@@ -35,9 +35,9 @@ from retainly.llm.common import BATCH_BYTES, corpus_table, each_text, id_hash, s
 #: Bytes of context, and the mark before and after each text (never part of UTF-8).
 DEPTH, MARK = 5, 0xFF
 #: Byte sequences of one length, and frequent words, that go to all tasks, at most.
-MAX_SEQUENCES, MAX_WORDS = 2_000_000, 500_000
+MAX_SEQUENCES, MAX_WORDS = 400_000, 300_000
 #: Slots (as a power of two) of the table of known sequences.
-SLOT_BITS = 22
+SLOT_BITS = 20
 #: Weight that the base model adds to each word's count.
 SMOOTHING = 0.1
 END = chr(MARK)
@@ -138,11 +138,14 @@ def grow(levels: list[tuple[np.ndarray, np.ndarray]]) -> Tree:
     nodes, counts = [], []
     for codes, seen in levels:
         parts = list(decisions(codes))
-        every, where = np.unique(np.concatenate([n for n, _ in parts]), return_inverse=True)
-        ones = np.concatenate([b for _, b in parts]) == 1
-        weight = np.tile(seen.astype(float), 8)
+        every = np.unique(np.concatenate([np.unique(n) for n, _ in parts]))
+        sides = np.zeros((2, len(every)))
+        for node, bit in parts:
+            where = np.searchsorted(every, node)
+            for side in (0, 1):
+                sides[side] += np.bincount(where, seen * (bit == side), len(every))
         nodes.append(every)
-        counts.append([np.bincount(where, weight * side, len(every)) for side in (~ones, ones)])
+        counts.append(sides)
     stop = [None] * len(levels)  # log of the share that the node's own estimate has
     inner = None
     for depth in range(len(levels) - 1, -1, -1):
