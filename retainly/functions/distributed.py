@@ -4,9 +4,8 @@ Spark's plain ``percentile`` and un-partitioned windows both funnel every row
 of a group through one task. The helpers here keep the heavy work spread:
 
 * ``exact_percentiles`` first shrinks the data to a value histogram with a
-  fully distributed hash aggregate (map-side combine), then runs the exact,
-  frequency-weighted ``percentile`` over the histogram. The final task sees
-  one entry per distinct value, not one per row.
+  fully distributed hash aggregate (map-side combine), then finds the order
+  statistics with running totals over range partitions of the histogram.
 * ``global_row_number`` numbers rows in a total order with a range shuffle,
   per-partition positions and a prefix sum over partition sizes, so no task
   ever holds more than one range partition.
@@ -31,14 +30,9 @@ def _ensure_checkpoint_dir(df: DataFrame) -> None:
     work_dir(df.sparkSession)
 
 
-# Above this many distinct values in one group, percentiles are found by
-# distributed running totals instead of inside a single task.
-MAX_VALUES_PER_TASK = 2_000_000
-
-
 def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
-                      keys: Sequence[str] = (), names: Sequence[str] | None = None,
-                      distributed: bool | None = None) -> DataFrame:
+                      keys: Sequence[str] = (), names: Sequence[str] | None = None
+                      ) -> DataFrame:
     """Exact percentiles of ``value`` per ``keys`` with linear interpolation.
 
     The position of percentile p is p * (n - 1) over the sorted non-null
@@ -47,30 +41,16 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
     a group without values yields nulls. Returns ``keys`` plus one column per
     probability (named by ``names``) and ``n`` (the count of values).
 
-    The rows are first reduced to a histogram (value, frequency) per group.
-    When every group has at most ``MAX_VALUES_PER_TASK`` distinct values the
-    exact weighted ``percentile`` runs over the histogram; otherwise (or with
-    ``distributed=True``) the order statistics are located with distributed
-    running totals, so no task holds a whole group.
+    The rows are first reduced to a histogram (value, frequency) per group;
+    the order statistics are then located with distributed running totals, so
+    no task holds a whole group.
     """
     names = list(names or [f"p{int(round(p * 100))}" for p in probs])
     keys = list(keys)
     hist = (df.where(F.col(value).isNotNull())
             .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_freq")))
-    if distributed is None:
-        # The histogram is materialised once: the width check and the chosen
-        # path both read it instead of re-running the input.
-        _ensure_checkpoint_dir(df)
-        hist = hist.checkpoint(eager=True)
-        widest = hist.groupBy(*keys).count().agg(F.max("count")).first()[0]
-        distributed = (widest or 0) > MAX_VALUES_PER_TASK
-    if distributed:
-        return _percentiles_by_running_totals(hist, value, probs, keys, names)
-    pct = F.percentile(F.col(value), F.array(*[F.lit(float(p)) for p in probs]),
-                       F.col("_freq"))
-    out = hist.groupBy(*keys).agg(pct.alias("_q"), F.sum("_freq").alias("n"))
-    return out.select(*keys, *[F.col("_q")[i].alias(name) for i, name in enumerate(names)],
-                      "n")
+    _ensure_checkpoint_dir(df)
+    return _percentiles_by_running_totals(hist.checkpoint(eager=True), value, probs, keys, names)
 
 
 def _percentiles_by_running_totals(hist: DataFrame, value: str, probs: Sequence[float],
@@ -113,8 +93,7 @@ def _percentiles_by_running_totals(hist: DataFrame, value: str, probs: Sequence[
     return out.select(*keys, *[F.col(str(i)).alias(name) for i, name in enumerate(names)], "n")
 
 
-def exact_medians(df: DataFrame, columns: Sequence[str],
-                  distributed: bool | None = None) -> DataFrame:
+def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row with the exact median of each column (null when it has no values).
 
     All columns go through a single histogram aggregate after an unpivot, so
@@ -123,8 +102,7 @@ def exact_medians(df: DataFrame, columns: Sequence[str],
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
         for c in columns])).alias("_kv")).select("_kv.*")
-    med = exact_percentiles(stacked, "value", [0.5], keys=["column_name"], names=["median"],
-                            distributed=distributed)
+    med = exact_percentiles(stacked, "value", [0.5], keys=["column_name"], names=["median"])
     row = med.groupBy().pivot("column_name", list(columns)).agg(F.first("median"))
     return row
 

@@ -16,9 +16,8 @@ from retainly.functions.columns import FEATURES, TEXT_ATTRIBUTES
 from retainly.functions.distributed import global_row_number
 
 NULL_LABEL = "None"
-# Above this many (column, value) codes the code table is joined with a
-# shuffle instead of being broadcast as per-column maps.
-MAX_BROADCAST_CODES = 200_000
+# Code of a value that the given codes don't know.
+UNSEEN = -1
 ID_COLUMNS = ("customerID", "extracted_at")
 
 
@@ -37,30 +36,18 @@ def label_codes(df: DataFrame, columns: Sequence[str] = TEXT_ATTRIBUTES) -> Data
 
 
 def apply_codes(df: DataFrame, codes: DataFrame,
-                columns: Sequence[str] = TEXT_ATTRIBUTES,
-                max_broadcast: int = MAX_BROADCAST_CODES) -> DataFrame:
-    """Replace each text column by its code.
+                columns: Sequence[str] = TEXT_ATTRIBUTES) -> DataFrame:
+    """Replace each text column by its code, and values without one by ``UNSEEN``.
 
-    When the code table is small (checked by counting it) it is folded into
-    one row of per-column maps and broadcast; otherwise each column is
-    joined with a shuffle on its value.
+    Each column is joined to its own part of the code table; adaptive execution
+    broadcasts the small parts and splits a hot value in the others.
     """
-    n_codes = codes.count()
-    if n_codes <= max_broadcast:
-        maps = codes.groupBy().pivot("column_name", list(columns)).agg(
-            F.map_from_entries(F.collect_list(F.struct("value", "code"))))
-        maps = maps.select(*[F.col(c).alias(f"_map_{c}") for c in columns])
-        joined = df.crossJoin(F.broadcast(maps))
-        out = joined.select(*[
-            F.element_at(F.col(f"_map_{c}"), F.coalesce(F.col(c), F.lit(NULL_LABEL))).alias(c)
-            if c in columns else F.col(c) for c in df.columns])
-        return out
     out = df
     for c in columns:
         table = codes.where(F.col("column_name") == c).select(
-            F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
-        out = out.join(table, F.coalesce(F.col(c), F.lit(NULL_LABEL)) == F.col(f"_v_{c}"), "left")
-        out = out.withColumn(c, F.col(f"_code_{c}")).drop(f"_v_{c}", f"_code_{c}")
+            F.col("value").alias("_value"), F.col("code").alias("_code"))
+        out = (out.join(table, F.coalesce(F.col(c), F.lit(NULL_LABEL)) == F.col("_value"), "left")
+               .withColumn(c, F.coalesce("_code", F.lit(UNSEEN))).drop("_value", "_code"))
     return out
 
 

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from retainly.functions.columns import FEATURES
 from retainly.operators import attribution, features, models
-from retainly.operators.balance import smote
 from retainly.operators.clean import clean_customers
 from retainly.session import (
-    find_attempt, job_dir, log_attempt, new_attempt, stable_run_id, work_dir,
+    find_attempt, input_digest, job_dir, log_attempt, new_attempt, stable_run_id,
 )
 from retainly.sources import read_subscribers
 
@@ -24,10 +23,10 @@ SEED = 42
 
 
 def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The clean table, checkpointed: label codes, scaling statistics and the
+    """The clean table, stored: label codes, scaling statistics and the
     split each read it, so the de-duplication and median fill run once."""
-    work_dir(spark)
-    return clean_customers(read_subscribers(spark, source_dir)).checkpoint(eager=True)
+    return materialize(clean_customers(read_subscribers(spark, source_dir)),
+                       job_dir(spark, "clean"))
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
@@ -36,13 +35,20 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _run_id(spark: SparkSession, source_dir: str, seed: int) -> str:
+    """Names what depends on the subscriber files as they are now."""
+    files = input_digest(spark, f"{source_dir.rstrip('/')}/subscribers.parquet")
+    return stable_run_id(source_dir, files, str(seed))
+
+
 def prepared(spark: SparkSession, source_dir: str, seed: int = SEED) -> models.Prepared:
-    """Prepared rows for ``source_dir``, computed once per work folder.
+    """Prepared rows for ``source_dir``, computed once per work folder
+    and state of the input files.
 
     Each preparation writes a fresh attempt folder and is recorded in a small
     log only when all four tables are complete; later jobs reuse it.
     """
-    base = job_dir(spark, "prepared", stable_run_id(source_dir, str(seed)))
+    base = job_dir(spark, "prepared", _run_id(spark, source_dir, seed))
     found = find_attempt(spark, f"{base}/_log", "prepared")
     if found is not None:
         return models.Prepared(*(spark.read.parquet(f"{found}/{t}")
@@ -61,7 +67,7 @@ def trained(spark: SparkSession, source_dir: str, which: str, seed: int = SEED):
     """The fitted model ``which`` for ``source_dir``: loaded when this work
     folder already holds it, else trained on the prepared rows and saved."""
     p = prepared(spark, source_dir, seed)
-    base = job_dir(spark, "models", stable_run_id(source_dir, str(seed)))
+    base = job_dir(spark, "models", _run_id(spark, source_dir, seed))
     found = find_attempt(spark, f"{base}/_log", which)
     if found is not None:
         return p, models.load_model(which, found)
@@ -178,18 +184,6 @@ def feature_importance(spark, source_dir):
     return attribution.global_importance(attribution_values(spark, source_dir))
 
 
-def class_distribution_balanced(spark, source_dir):
-    """Rows per class of the clean table before and after balancing the whole table."""
-    clean = _clean(spark, source_dir)
-    coded = features.encode_labels(clean)
-    scaled = features.standard_scale(coded)
-    balanced = smote(scaled, FEATURES, "churn", seed=SEED)
-    before = scaled.groupBy("churn").agg(F.count(F.lit(1)).alias("n"))
-    after = balanced.groupBy("churn").agg(F.count(F.lit(1)).alias("n"))
-    return (before.select(F.lit("before").alias("stage"), "churn", "n")
-            .unionByName(after.select(F.lit("after").alias("stage"), "churn", "n")))
-
-
 def score_customers_batch(spark, source_dir):
     """Score each customer's latest clean record with the saved boosted model.
 

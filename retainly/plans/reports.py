@@ -41,9 +41,12 @@ def sql_statements() -> list[tuple[str, str]]:
 
 
 def run_sql_analysis(spark: SparkSession, raw: DataFrame) -> dict[str, DataFrame]:
-    """Each statement's result over ``raw`` registered as the view ``subscribers``."""
-    raw.createOrReplaceTempView("subscribers")
-    return {name: spark.sql(sql) for name, sql in sql_statements()}
+    """Each statement's result over ``raw``. The statements on segments read the cells that
+    the first statement counts in one scan and that are stored once."""
+    (_, cells), *statements = sql_statements()
+    cells = ml.materialize(spark.sql(cells, subscribers=raw), job_dir(spark, "segment-cells"))
+    return {name: spark.sql(sql, **{k: v for k, v in (("subscribers", raw), ("cells", cells))
+                                    if f"{{{k}}}" in sql}) for name, sql in statements}
 
 
 def sql_analysis_run(spark: SparkSession, source_dir: str, output_dir: str | None = None
@@ -58,9 +61,16 @@ def sql_analysis_run(spark: SparkSession, source_dir: str, output_dir: str | Non
 
 
 # Exports for a BI tool
-def _write_csv(df: DataFrame, path: str) -> int:
-    df.write.option("header", True).csv(path)
-    return df.sparkSession.read.option("header", True).option("multiLine", True).csv(path).count()
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+               "escape": '"', "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+
+def _write_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as CSV with every text unchanged, and return it from a stored copy, so
+    it is computed once."""
+    stored = ml.materialize(df, job_dir(df.sparkSession, "export"))
+    stored.write.options(**CSV_OPTIONS).csv(path)
+    return stored
 
 
 def export_customers(spark: SparkSession, source_dir: str, output_dir: str | None = None
@@ -68,8 +78,7 @@ def export_customers(spark: SparkSession, source_dir: str, output_dir: str | Non
     """Write the clean table with a readable churn label as a header CSV."""
     out = _out(spark, "export_customers", output_dir)
     frame = clean.export_customers(clean.clean_customers(read_subscribers(spark, source_dir)))
-    _write_csv(frame, f"{out}/customer_data")
-    return frame
+    return _write_csv(frame, f"{out}/customer_data")
 
 
 def export_at_risk(spark: SparkSession, source_dir: str, output_dir: str | None = None
@@ -77,8 +86,7 @@ def export_at_risk(spark: SparkSession, source_dir: str, output_dir: str | None
     """Write raw rows with risk score >= 50, highest first, as a header CSV."""
     out = _out(spark, "export_at_risk", output_dir)
     frame = risk.at_risk_rows(read_subscribers(spark, source_dir))
-    _write_csv(frame, f"{out}/at_risk_customers")
-    return frame
+    return _write_csv(frame, f"{out}/at_risk_customers")
 
 
 def export_for_bi(spark: SparkSession, source_dir: str, output_dir: str | None = None
@@ -97,7 +105,7 @@ def export_for_bi(spark: SparkSession, source_dir: str, output_dir: str | None =
             F.col("feature").alias("Feature"), F.col("mean_abs_value").alias("SHAP_Importance")),
         "at_risk_customers": risk.at_risk_rows(raw),
     }
-    counts = [(name, _write_csv(df, f"{out}/{name}")) for name, df in frames.items()]
+    counts = [(name, _write_csv(df, f"{out}/{name}").count()) for name, df in frames.items()]
     return _summary(spark, counts, "export_name")
 
 

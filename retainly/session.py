@@ -6,7 +6,9 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -93,6 +95,15 @@ def stable_run_id(*parts: str) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
+def input_digest(spark: SparkSession, path: str) -> str:
+    """Digest of the names, sizes and modification times of the files at ``path``, so
+    that what was derived from other files is not taken for current."""
+    files = spark.read.format("binaryFile").load(path)
+    row = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime")
+                                             .cast("decimal(38,0)"))).first()
+    return f"{row[0]}-{row[1]}"
+
+
 def new_attempt(parent: str) -> str:
     """A fresh folder name under ``parent`` for one write attempt."""
     return f"{parent.rstrip('/')}/attempt={uuid.uuid4().hex}"
@@ -104,11 +115,21 @@ def log_attempt(spark: SparkSession, log_path: str, key: str, path: str) -> None
         .write.mode("append").parquet(log_path)
 
 
+def read_if_written(spark: SparkSession, schema, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if the path doesn't exist. Any other
+    error is raised: a table that can't be read just now is not an empty one."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def find_attempt(spark: SparkSession, log_path: str, key: str) -> str | None:
     """The recorded complete result for ``key``, if any (the log is tiny)."""
-    try:
-        log = spark.read.schema("key string, path string").parquet(log_path)
-    except Exception:  # nothing recorded yet
+    log = read_if_written(spark, "key string, path string", log_path)
+    if log is None:
         return None
     row = log.where(log.key == key).agg({"path": "min"}).first()
     return None if row is None else row[0]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from retainly.session import job_dir, new_attempt, stable_run_id
+from retainly.session import job_dir, new_attempt, read_if_written, stable_run_id
 
 
 def stream_files(spark: SparkSession, folder: str, schema: T.StructType,
@@ -29,6 +29,20 @@ def stream_files(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(folder)
 
 
+def delivered(spark: SparkSession, source_dir: str, table: str) -> tuple[str, str]:
+    """Folder and file-name pattern that ``table``'s files arrive under.
+
+    A table of several files is a folder and is streamed itself. A table of one
+    file is found by its name in the source folder, since a stream source must
+    be a folder.
+    """
+    path = f"{source_dir.rstrip('/')}/{table}.parquet"
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return (path, "*.parquet") if files.getFileStatus(at).isDirectory() else (
+        source_dir, f"{table}.parquet")
+
+
 def run_until_caught_up(query: StreamingQuery, timeout_s: float | None = None) -> None:
     """Wait for an ``availableNow`` query to process everything present, then stop."""
     if timeout_s is None:
@@ -61,10 +75,7 @@ class VersionedTable:
         self.log = f"{self.path}/_versions"
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("batch_id long, path string").parquet(self.log)
-        except Exception:  # no version logged yet
-            return None
+        return read_if_written(self.spark, "batch_id long, path string", self.log)
 
     def latest_before(self, batch_id: int | None = None) -> str | None:
         log = self._log()
@@ -111,9 +122,8 @@ class MergeOnReadTable:
         self.compact_ratio = compact_ratio
 
     def _entry(self, before: int | None = None):
-        try:
-            log = self.spark.read.schema(self.LOG_SCHEMA).parquet(self.log)
-        except Exception:  # no version logged yet
+        log = read_if_written(self.spark, self.LOG_SCHEMA, self.log)
+        if log is None:
             return None
         if before is not None:
             log = log.where(F.col("batch_id") < before)

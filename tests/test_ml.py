@@ -29,11 +29,23 @@ def test_encode_labels_matches_sql(spark, sf_small, clean):
     assert_same(got, want)
 
 
-def test_encode_labels_shuffle_join_path(spark, clean):
+def test_unseen_label_has_its_own_code(spark, clean):
     codes = features.label_codes(clean)
-    small = features.apply_codes(clean, codes).toPandas()
-    joined = features.apply_codes(clean, codes, max_broadcast=0).select(*small.columns).toPandas()
-    assert_same(joined, small)
+    made_up = clean.limit(3).withColumn("Contract", F.lit("Three year"))  # a label made up here
+    coded = features.apply_codes(made_up, codes)
+    assert {r["Contract"] for r in coded.select("Contract").collect()} == {features.UNSEEN}
+
+
+def test_prepared_rows_follow_the_input(spark, sf_small, tmp_path):
+    table = tmp_path / "subscribers.parquet"
+    rows = spark.read.parquet(f"{sf_small}/subscribers.parquet")
+    rows.write.parquet(str(table))
+    before = ml.prepared(spark, str(tmp_path)).test.count()
+    assert ml.prepared(spark, str(tmp_path)).test.count() == before
+    # Made-up second delivery: the same accounts under other ids.
+    rows.withColumn("customerID", F.concat("customerID", F.lit("-b"))).write.mode("append").parquet(
+        str(table))
+    assert ml.prepared(spark, str(tmp_path)).test.count() > 1.8 * before
 
 
 def test_standard_scale_law_and_sql(spark, sf_small, clean):

@@ -10,11 +10,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from retainly.plans import streams
 from retainly.streaming import events, subscribers
+from retainly.streaming.common import VersionedTable
 from tests.compare import assert_same
 from tests.conftest import data_root, duck
 
@@ -108,3 +110,31 @@ def test_upsert_with_and_without_compaction(spark, sf_small, ratio):
                                     os.path.join(work, "ckpt"), files_per_batch=1,
                                     compact_ratio=ratio).toPandas()
     assert_same(got, duck(sf_small).sql(subscribers.UPSERT_SUBSCRIBERS_STREAM_SQL).df())
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_table_of_several_files_and_a_later_one(spark, name, tmp_path):
+    job, sql = CASES[name]
+    table = {"s": "subscribers", "e": "account_events", "r": "score_requests"}[
+        "e" if "event" in name or "cancel" in name else "r" if "request" in name else "s"]
+    rows = spark.read.parquet(os.path.join(data_root(), "sf0.001", f"{table}.parquet"))
+    first, later = rows.randomSplit([0.8, 0.2], seed=1)
+    path = str(tmp_path / f"{table}.parquet")
+    first.repartition(3).write.parquet(path)
+    for more in (None, later):
+        if more is not None:
+            more.coalesce(1).write.mode("append").parquet(path)
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}/*.parquet')")
+        assert_same(job(spark, str(tmp_path)).toPandas(), con.sql(sql).df())
+
+
+def test_storage_error_is_not_an_empty_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    assert table.read("n long") is None
+    table.write(spark.range(3).toDF("n"), 0)
+    assert table.read("n long").count() == 3
+    broken = VersionedTable(spark, "nosuchstore://here")  # a made-up store that can't be read
+    with pytest.raises(Exception):
+        broken.read("n long")
