@@ -6,7 +6,7 @@ its words and word beginnings; a document's score is the noisy-or of its
 sentences' scores. Both are fitted together to the documents' labels, so the
 fitted model also tells which sentences offend.
 
-A null or empty text has no sentence and scores 0. Without any labelled toxic
+A null or empty text scores like a sentence of no known word, close to 0. Without any labelled toxic
 document everything scores close to 0.
 """
 
