@@ -30,7 +30,7 @@ import codecs
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +53,7 @@ MARK = "\x00"
 SPACES = r"[\s\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 SEARCHED = rf"\x00|{SPACES} | {SPACES}|^ | $"
 #: States that a worker keeps before it builds them anew.
-MAX_STATES = 200_000
+MAX_STATES = 180_000
 #: Ids that are decoded at a time.
 DECODE_BLOCK = 65_536
 
@@ -82,9 +82,9 @@ class Transducer:
                 self.longer[token[:i]].append(token)
         self.halves = Memo(self._halves)
         self.borders = (Memo(lambda t: self._border(t, 0)), Memo(lambda t: self._border(t, 1)))
-        self.follows = Memo(self._may_follow)
+        self.follows = Memo(self._may_follow, room=150_000)
         self.open = Memo(lambda run: len(longer := self.longer[run[0]]) > 8 or any(
-            self.halves[token] and self.follows[run[1], token] for token in longer))
+            self.halves[token] and self.follows[run[1], token] for token in longer), room=150_000)
         self._forget()
 
     def _forget(self) -> None:
@@ -204,11 +204,15 @@ class Codec:
     """Ids of whole texts, and texts of ids, for one rank file."""
 
     def __init__(self, path: str):
-        ranks = read_ranks(path)
-        self.transducer = Transducer(ranks)
-        self.bytes_of = dict(zip(ranks.values(), ranks))
+        self.ranks = read_ranks(path)
+        self.bytes_of = dict(zip(self.ranks.values(), self.ranks))
         self.matches = regex.compile(SPLIT_PATTERN).findall
 
+    @cached_property
+    def transducer(self) -> Transducer:
+        """Built by the first encoding; a task that only decodes has no use for it."""
+        return Transducer(self.ranks)
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text; every distinct chunk is encoded once."""
         chunks = chunked(texts)
@@ -237,7 +241,7 @@ def _codec(path: str) -> Codec:
 
 def encode(text: Column, ranks: str) -> Column:
     """Token ids (array of int) of each whole text by the rank file at ``ranks``."""
-    return each_text(lambda: _codec(ranks).encode, "array<int>", 4 * BATCH_BYTES)(text)
+    return each_text(lambda: _codec(ranks).encode, "array<int>", 2 * BATCH_BYTES)(text)
 
 
 def decode(ids: Column, ranks: str) -> Column:
