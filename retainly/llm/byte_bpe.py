@@ -139,8 +139,9 @@ class Transducer:
         if number == len(self.runs):
             self.runs.append(runs)
             if number == len(self.table):
-                self.table = np.concatenate([self.table, np.full_like(self.table, -1)])
-                self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
+                more = max(1024, number // 4)
+                self.table = np.pad(self.table, ((0, more), (0, 0)), constant_values=-1)
+                self.ends = np.pad(self.ends, ((0, more), (0, 0)))
             self.ends[number] = self.ranks[ended], len(ended)
         return number
 
@@ -148,8 +149,8 @@ class Transducer:
         new = np.flatnonzero((np.bincount(data, minlength=256) > 0) & (self.columns < 0))
         used = self.columns.max() + 1
         self.columns[new] = np.arange(used, used + len(new))
-        while self.table.shape[1] < used + len(new):
-            self.table = np.hstack([self.table, np.full_like(self.table, -1)])
+        if (more := used + len(new) - self.table.shape[1]) > 0:
+            self.table = np.pad(self.table, ((0, 0), (0, more + 8)), constant_values=-1)
         return self.columns[data]
 
     def encode(self, matches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -81,11 +81,7 @@ def each_text(per_batch: Callable[[], Callable[[pa.Array], pa.Array]], kind: str
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = per_batch()
         for texts in batches:
-            parts = [work(part) for part in text_batches(texts, room)]
-            if parts:
-                yield pa.concat_arrays(parts)
-            else:
-                yield work(pc.fill_null(texts, ""))
+            yield from map(work, text_batches(texts, room))
 
     return run.asNondeterministic()  # so that no filter evaluates it a second time
 
