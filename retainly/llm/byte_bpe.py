@@ -234,6 +234,13 @@ class Codec:
                 self.bytes_of.__getitem__, ids[start:start + DECODE_BLOCK])))
         yield text.decode(b"", True)
 
+    def texts(self, lists: pa.Array) -> pa.Array:
+        """The text of each list of ids."""
+        flat = lists.flatten().to_numpy()
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_numpy()])
+        return pa.array(["".join(self.decode(flat[a:b].tolist()))
+                         for a, b in zip(ends, ends[1:])], pa.string())
+
 
 @lru_cache(1)
 def _codec(path: str) -> Codec:
@@ -249,16 +256,26 @@ def decode(ids: Column, ranks: str) -> Column:
     """The text of each list of token ids by the rank file at ``ranks``."""
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(ranks)
-        for lists in batches:
-            flat = lists.flatten().to_numpy()
-            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_numpy()])
-            yield pa.array(["".join(codec.decode(flat[a:b].tolist()))
-                            for a, b in zip(ends, ends[1:])], pa.string())
+        yield from map(_codec(ranks).texts, batches)
 
     return texts(ids)
 
 
+def round_trip(text: Column, ranks: str) -> Column:
+    """Struct of the ``ids`` of each whole text and the ``text`` that they decode to, made
+    in one pass by the same worker."""
+    def per_task():
+        codec = _codec(ranks)
+
+        def work(texts: pa.Array) -> pa.Array:
+            ids = codec.encode(texts)
+            return pa.StructArray.from_arrays([ids, codec.texts(ids)], ["ids", "text"])
+
+        return work
+
+    return each_text(per_task, "struct<ids:array<int>,text:string>", 2 * BATCH_BYTES)(text)
+
+
 def encode_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode every document, decode the ids again, and return digests of both.
 
@@ -267,8 +284,8 @@ def encode_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     docs = corpus_table(spark, source_dir, "documents").select("doc_id", "text")
-    coded = docs.select("doc_id", encode(F.col("text"), ranks).alias("ids"))
+    coded = docs.select("doc_id", round_trip(F.col("text"), ranks).alias("r")).select("doc_id", "r.*")
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+        F.sha2("text", 256).alias("decoded_sha256"))
