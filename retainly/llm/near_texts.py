@@ -13,9 +13,12 @@ similarity of the two sets.
 3. The sketches of a pair give an estimate of its similarity, corrected for
    shortened registers that agree by accident. Pairs clearly below the
    threshold are dropped here; all others are verified on the full sets.
-4. Texts in a bucket that are still not connected with its drawn text are
-   then paired with all texts of the bucket they aren't connected with, so no
-   link between two groups is missed, whatever the bucket's size.
+4. Where links leave a bucket in several parts, all its texts meet the one that
+   has the most links so far.
+5. What still isn't connected is compared in full with the other parts of its
+   bucket. Bitmaps of the sets bound how much two texts can have in common and
+   rule out most pairs before they leave the join. So no link between two groups
+   is missed, whatever the bucket's size.
 
 Upper-case ASCII letters count as lower case; words are separated by ASCII
 white space. A text with fewer words than a shingle has is one shingle. A null
@@ -41,6 +44,8 @@ WORDS, SIMILARITY = 5, 0.8
 REGISTERS, MANTISSA_BITS = 128, 10
 #: Bands of registers: two sets of similarity 0.8 miss each other in all with a chance of 5e-5.
 BANDS, BAND_REGISTERS = 25, 5
+#: Bits of the bitmap of a set; each says whether an odd number of hashes fall on it.
+PARITY_BITS = 1024
 #: Chance that the shortened registers of two unlike sets agree.
 ACCIDENT = 2.0 ** -MANTISSA_BITS / 3
 #: Pairs whose estimate is lower by so many standard deviations are dropped unverified.
@@ -117,13 +122,19 @@ def bands(sketch: np.ndarray) -> np.ndarray:
     return key
 
 
+def parity(hashes: np.ndarray) -> np.ndarray:
+    """Bitmap of a set, as 64-bit numbers."""
+    places = (hashes & np.uint64(PARITY_BITS - 1)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=PARITY_BITS) & 1).view(np.int64)
+
+
 def normal(text: str) -> bytes:
     return b" ".join(text.encode().lower().split())
 
 
 def _sketched(size: int):
     def work(texts: pa.Array) -> pa.Array:
-        keys, sizes, sketches, buckets = [], [], [], []
+        keys, sizes, sketches, buckets, bitmaps = [], [], [], [], []
         for text in texts.to_pylist():
             words = normal(text)
             hashes = shingles(words, size)
@@ -131,19 +142,22 @@ def _sketched(size: int):
             keys.append(md5(words).digest())
             sizes.append(len(hashes))
             sketches.append(None if sketch is None else sketch.tobytes())
+            bitmaps.append(parity(hashes))
             buckets.append(None if sketch is None else bands(sketch).view(np.int64))
         return pa.StructArray.from_arrays(
             [pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()),
-             pa.array(sketches, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))],
-            ["key", "n_shingles", "sketch", "bands"])
+             pa.array(sketches, pa.binary()), pa.array(buckets, pa.list_(pa.int64())),
+             pa.array(bitmaps, pa.list_(pa.int64()))],
+            ["key", "n_shingles", "sketch", "bands", "parity"])
 
     return work
 
 
 def sketch(text: Column, words: int = WORDS) -> Column:
-    """Struct of ``key`` (digest of the words), ``n_shingles``, ``sketch`` and ``bands``."""
+    """Struct of ``key`` (digest of the words), ``n_shingles``, ``sketch``, ``bands`` and ``parity``."""
     return each_text(lambda: _sketched(words),
-                     "struct<key:binary,n_shingles:long,sketch:binary,bands:array<long>>")(text)
+                     "struct<key:binary,n_shingles:long,sketch:binary,bands:array<long>,"
+                     "parity:array<long>>")(text)
 
 
 def _keyed_sets(size: int):
@@ -166,6 +180,16 @@ def similarity(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Arra
         yield pa.array(((a == b).mean(1) - ACCIDENT) / (1 - ACCIDENT))
 
 
+def can_link(a: str, b: str, percent: int) -> Column:
+    """Whether sets with ``n_shingles`` and ``parity``, under names that end in ``a`` and ``b``,
+    could have ``percent`` of their union in common. A bit that differs is a hash that only
+    one of them has, so this never rules out a link."""
+    x, y = F.col(f"parity{a}"), F.col(f"parity{b}")
+    differ = sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    n, m = F.col(f"n_shingles{a}"), F.col(f"n_shingles{b}")
+    return (F.greatest(differ, F.abs(n - m)) * (100 + percent) <= (n + m) * (100 - percent))
+
+
 class _Links:
     """Candidate pairs in, verified links out."""
 
@@ -175,15 +199,14 @@ class _Links:
     def verified(self, pairs: DataFrame) -> DataFrame:
         """Pairs (a, b) of keys whose full sets have at least ``percent`` of their union in
         common."""
-        sketches = self.texts.select("key", "sketch", "n_shingles")
+        sketches = self.texts.select("key", "sketch", "n_shingles", "parity")
         a, b = (sketches.select(*(F.col(c).alias(c + side) for c in sketches.columns))
                 for side in ("_a", "_b"))
         least = self.percent / 100
         slack = DEVIATIONS * (least * (1 - least) / REGISTERS) ** 0.5
-        small, large = (f("n_shingles_a", "n_shingles_b") for f in (F.least, F.greatest))
         likely = stored(
             pairs.join(a, F.col("a") == F.col("key_a")).join(b, F.col("b") == F.col("key_b"))
-            .where(small * 100 >= large * self.percent)
+            .where(can_link("_a", "_b", self.percent))
             .where(similarity("sketch_a", "sketch_b") >= least - slack).select("a", "b"),
             "near-text-pairs")
         needed = likely.select(F.explode(F.array("a", "b")).alias("key")).distinct()
@@ -212,31 +235,33 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, least: float = SIMILARI
                   .select("doc_id", "s.*"), "near-text-sketches")
     texts = stored(rows.where("n_shingles > 0 and doc_id is not null").groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-        F.first("sketch").alias("sketch"), F.first("bands").alias("bands")), "near-texts")
+        F.first("sketch").alias("sketch"), F.first("bands").alias("bands"),
+        F.first("parity").alias("parity")), "near-texts")
     links = _Links(docs, texts, words, round(100 * least))
 
     members = texts.select("key", F.explode("bands").alias("band"))
-    drawn = members.groupBy("band").agg(
-        F.min(F.struct(F.xxhash64("key", "band").alias("h"), "key"))["key"].alias("drawn"),
-        F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    shared = stored(members.join(drawn, "band"), "near-text-buckets")
-    pairs = _ordered(shared.where("key <> drawn"), "key", "drawn")
+    several = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stored(members.join(several.select("band"), "band"), "near-text-buckets")
+    pairs = stored(_with_first(shared.withColumn("root", F.col("key")), F.xxhash64("key", "band")),
+                   "near-text-candidates")
     found = links.verified(pairs)
     roots = components(found)
 
-    # What a bucket still holds apart from its drawn text meets the rest of the bucket.
-    def rooted(frame: DataFrame, key: str, root: str) -> DataFrame:
-        return frame.join(roots.select(F.col("node").alias(key), F.col("root").alias(root)), key,
-                          "left").withColumn(root, F.coalesce(root, key))
-
-    placed = rooted(rooted(shared, "key", "root"), "drawn", "drawn_root")
-    apart = placed.where("root <> drawn_root").select(
-        "band", F.col("key").alias("a"), F.col("root").alias("root_a"))
-    others = placed.where("key <> drawn").select(
-        "band", F.col("key").alias("b"), F.col("root").alias("root_b"))
-    rest = _ordered(apart.join(others, "band").where("root_a <> root_b"), "a", "b")
-    found = found.unionByName(links.verified(rest.join(pairs, ["a", "b"], "left_anti")))
-    roots = components(found)
+    # Buckets that links leave in several parts; two texts have met in any case.
+    parts = _placed(shared, roots).groupBy("band").agg(
+        F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    degrees = found.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(
+        F.count(F.lit(1)).alias("degree"))
+    split = stored(shared.join(parts.where("n > 2 and low <> high").select("band"), "band")
+                   .join(texts.select("key", "n_shingles", "parity"), "key")
+                   .join(degrees, "key", "left"), "near-text-split-buckets")
+    central = F.struct(-F.coalesce("degree", F.lit(0)), F.xxhash64("key"))
+    for meet in (lambda placed: _with_first(placed, central),
+                 lambda placed: _apart(placed, links.percent)):
+        new = stored(meet(_placed(split, roots)).join(pairs, ["a", "b"], "left_anti"),
+                     "near-text-candidates")
+        found, pairs = found.unionByName(links.verified(new)), pairs.unionByName(new)
+        roots = components(found)
 
     grouped = texts.select("key", "doc_id").join(
         roots.select(F.col("node").alias("key"), "root"), "key", "left")
@@ -259,6 +284,30 @@ def keep_one(docs: DataFrame, words: int = WORDS, least: float = SIMILARITY) ->
         left.where("doc_id is null"))
 
 
+def _placed(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """Texts of buckets with the ``root`` of their component, or themselves."""
+    return shared.join(roots.select(F.col("node").alias("key"), "root"), "key", "left").withColumn(
+        "root", F.coalesce("root", "key"))
+
+
+def _with_first(placed: DataFrame, order: Column) -> DataFrame:
+    """Each text of a bucket with the bucket's first one in ``order``, unless connected."""
+    first = placed.groupBy("band").agg(F.min(F.struct(order.alias("o"), "key", "root")).alias("f"))
+    first = first.select("band", F.col("f.key").alias("first"), F.col("f.root").alias("first_root"))
+    return _ordered(placed.join(first, "band").where("root <> first_root"), "key", "first")
+
+
+def _apart(placed: DataFrame, percent: int) -> DataFrame:
+    """All pairs of a bucket that could link two components. The bucket's largest part
+    needs no pairs within itself."""
+    parts = placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
+    largest = parts.groupBy("band").agg(F.max(F.struct("n", "root"))["root"].alias("largest"))
+    apart = placed.join(largest, "band").where("root <> largest").select(
+        "band", *(F.col(c).alias(f"{c}_b") for c in ("key", "root", "n_shingles", "parity")))
+    able = (F.col("root") != F.col("root_b")) & can_link("", "_b", percent)
+    return _ordered(placed.join(apart, "band").where(able), "key", "key_b")
+
+
 def _ordered(pairs: DataFrame, a: str, b: str) -> DataFrame:
     return pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
