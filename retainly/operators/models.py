@@ -189,6 +189,14 @@ def compare_models(results: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def best_by_metric(comparison: DataFrame) -> DataFrame:
+    """The model with the highest value of each metric; models that tie each get a row."""
+    metrics = [c for c in comparison.columns if c != "model"]
+    values = comparison.unpivot("model", metrics, "metric", "value").where("value is not null")
+    best = values.groupBy("metric").agg(F.max("value").alias("value"))
+    return values.join(best, ["metric", "value"]).select("metric", "model", "value")
+
+
 def heuristic_scored(raw: DataFrame) -> DataFrame:
     """Raw rows scored by the report-rule risk score (score = risk / 100)."""
     from retainly.functions.columns import churn_flag, risk_score

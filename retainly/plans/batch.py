@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainly.operators import clean, quality, revenue, risk, segments, stats
+from retainly.operators import clean, history, quality, revenue, risk, segments, stats
 from retainly.session import job_dir, new_attempt, stable_run_id
 from retainly.sources import read_events, read_requests, read_subscribers
 
@@ -328,6 +328,21 @@ def customer_activity_summary(spark, source_dir):
     return summary(read_events(spark, source_dir), _raw(spark, source_dir))
 
 
+def subscriber_history(spark, source_dir, output_dir: str | None = None):
+    """Write the history table of customer records and return it read back."""
+    out = output_dir or job_dir(spark, "subscriber_history")
+    history.subscriber_history(_raw(spark, source_dir)).write.parquet(f"{out}/history")
+    return spark.read.parquet(f"{out}/history")
+
+
+def retention_curve(spark, source_dir):
+    return history.retention_curve(_raw(spark, source_dir))
+
+
+def retention_advice(spark, source_dir):
+    return risk.retention_advice(read_requests(spark, source_dir))
+
+
 def churn_lead_indicators(spark, source_dir):
     from retainly.operators.activity import churn_lead_indicators as indicators
     return indicators(read_events(spark, source_dir))

@@ -165,11 +165,30 @@ def train_churn_models(spark, source_dir, output_dir: str | None = None):
     p.stats.write.parquet(f"{out}/model/scaler")
     spark.createDataFrame([(i, f) for i, f in enumerate(FEATURES)], "position int, feature string") \
         .write.parquet(f"{out}/model/features")
-    values, _base = attribution.explain(spark, boosted_model, p.test, FEATURES)
-    values.write.parquet(f"{out}/attributions")
+    values, base = attribution.explain(spark, boosted_model, p.test, FEATURES)
+    values.withColumn("base_value", F.lit(float(base))).write.parquet(f"{out}/attributions")
     return comparison
 
 
+def attribution_totals(spark, source_dir):
+    """Base value, summed attributions and score of every test row of the boosted model.
+
+    The base value and the attributions add up to the log-odds of the score. They are stored
+    side by side, and the totals are taken from the stored table.
+    """
+    p, model, scored = _boosted(spark, source_dir)
+    values, base = attribution.explain(spark, model, p.test, FEATURES)
+    kept = materialize(values.withColumn("base_value", F.lit(float(base))),
+                       job_dir(spark, "attribution_totals"))
+    totals = kept.groupBy(*features.ID_COLUMNS, "base_value").agg(
+        F.sum("value").alias("attribution_sum"))
+    return totals.join(scored.select(*features.ID_COLUMNS, "score"), [*features.ID_COLUMNS])
+
+
+def best_model_by_metric(spark, source_dir):
+    return models.best_by_metric(model_comparison(spark, source_dir))
+
+
 def model_comparison(spark, source_dir):
     """Test quality of the three models, one row per model."""
     results = {}

@@ -44,6 +44,11 @@ def stream_cancellations_monthly(spark: SparkSession, source_dir: str) -> DataFr
         spark, *_args(spark, source_dir, "account_events", table, ckpt))
 
 
+def account_status_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    table, ckpt = default_paths(spark, "account_status_stream", source_dir)
+    return events.account_status(spark, *_args(spark, source_dir, "account_events", table, ckpt))
+
+
 def stream_score_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     table, ckpt = default_paths(spark, "stream_score_requests", source_dir)
     return events.score_requests(spark, *_args(spark, source_dir, "score_requests", table, ckpt))

@@ -10,7 +10,7 @@ from retainly.functions.columns import (
     churn_probability, probability_label, round_to, utc_floor,
 )
 from retainly.sources.tables import EVENT_SCHEMA, REQUEST_SCHEMA
-from retainly.streaming.common import VersionedTable, run_until_caught_up, stream_files
+from retainly.streaming.common import MergeOnReadTable, run_until_caught_up, stream_files
 
 
 def ingest_events(spark: SparkSession, folder: str, table_path: str, checkpoint: str,
@@ -38,62 +38,95 @@ def cancellations_monthly(spark: SparkSession, folder: str, table_path: str,
                           timeout_s: float | None = None) -> DataFrame:
     """Cancellations and distinct cancelling accounts per month of event time.
 
-    Two incremental streaming aggregations in update mode, each with its own
-    checkpoint: distinct cancel events (by ``event_id``) counted per month,
-    and distinct (month, account) pairs counted per month. No watermark is
-    set, so an event counts however late it arrives. Each micro-batch emits
-    only the months it changed; they are merged into a small month table
-    (one version per batch, see ``VersionedTable``), so the work per batch
-    follows the batch, not the accumulated state.
+    One stream counts distinct cancel events per month and account, so both
+    figures always cover the same events. No watermark is set: an event counts
+    however late it arrives. Each micro-batch emits only the counts it changed,
+    as a delta of a merge-on-read table. Counts only grow, so the greatest one
+    of a month and account is the current one.
     """
-    def cancels():
-        stream = stream_files(spark, folder, EVENT_SCHEMA, pattern, files_per_batch)
-        return (stream.where(F.lower(F.trim("event_type")) == "cancel")
-                .select("event_id", "customerID",
-                        utc_floor("event_ts", "month").alias("month")))
-
-    parts = {
-        "cancellations": cancels().dropDuplicates(["event_id"]),
-        "accounts": cancels().dropDuplicates(["month", "customerID"]),
-    }
-    for measure, rows in parts.items():
-        table = VersionedTable(spark, f"{table_path}/{measure}")
-        schema = T.StructType([T.StructField("month", T.TimestampType()),
-                               T.StructField(measure, T.LongType())])
-
-        def merge(batch: DataFrame, batch_id: int, table=table, schema=schema,
-                  measure=measure) -> None:
-            previous = table.read(schema, before=batch_id)
-            changed = batch.select("month", F.col("n").cast("long").alias(measure))
-            if previous is not None:
-                changed = previous.join(changed.select("month"), "month", "left_anti") \
-                    .unionByName(changed)
-            table.write(changed, batch_id)
-
-        counts = rows.groupBy("month").agg(F.count(F.lit(1)).alias("n"))
-        query = (counts.writeStream.outputMode("update").foreachBatch(merge)
-                 .option("checkpointLocation", f"{checkpoint}/{measure}")
-                 .trigger(availableNow=True)
-                 .queryName(f"stream_cancellations_monthly_{measure}").start())
-        run_until_caught_up(query, timeout_s)
-    return current_cancellations(spark, table_path)
-
-
-MONTHLY_SCHEMA = T.StructType([T.StructField("month", T.TimestampType()),
-                               T.StructField("cancellations", T.LongType()),
-                               T.StructField("accounts", T.LongType())])
-
-
-def current_cancellations(spark: SparkSession, table_path: str) -> DataFrame:
-    """Months with at least one cancellation, from the two month tables."""
-    events = VersionedTable(spark, f"{table_path}/cancellations").read(
-        T.StructType([MONTHLY_SCHEMA["month"], MONTHLY_SCHEMA["cancellations"]]))
-    accounts = VersionedTable(spark, f"{table_path}/accounts").read(
-        T.StructType([MONTHLY_SCHEMA["month"], MONTHLY_SCHEMA["accounts"]]))
-    if events is None or accounts is None:
-        return spark.createDataFrame([], MONTHLY_SCHEMA)
-    # One row per month on each side: months of one feed are few.
-    return events.join(accounts, "month").select("month", "cancellations", "accounts")
+    table = MergeOnReadTable(spark, table_path, lambda rows: rows.groupBy("month", "customerID").agg(
+        F.max("cancellations").alias("cancellations")))
+    stream = stream_files(spark, folder, EVENT_SCHEMA, pattern, files_per_batch)
+    counts = (stream.where(F.lower(F.trim("event_type")) == "cancel")
+              .select("event_id", "customerID", utc_floor("event_ts", "month").alias("month"))
+              .dropDuplicates(["event_id"]).groupBy("month", "customerID")
+              .agg(F.count(F.lit(1)).alias("cancellations")))
+    query = (counts.writeStream.outputMode("update")
+             .foreachBatch(lambda batch, batch_id: table.write(batch, CANCELLED_SCHEMA, batch_id))
+             .option("checkpointLocation", f"{checkpoint}/by-account").trigger(availableNow=True)
+             .queryName("stream_cancellations_monthly").start())
+    run_until_caught_up(query, timeout_s)
+    current = table.read(CANCELLED_SCHEMA)
+    if current is None:
+        current = spark.createDataFrame([], CANCELLED_SCHEMA)
+    return current.groupBy("month").agg(F.sum("cancellations").alias("cancellations"),
+                                        F.count(F.lit(1)).alias("accounts"))
+
+
+CANCELLED_SCHEMA = T.StructType([T.StructField("month", T.TimestampType()),
+                                 T.StructField("customerID", T.StringType()),
+                                 T.StructField("cancellations", T.LongType())])
+
+
+def account_status(spark: SparkSession, folder: str, table_path: str, checkpoint: str,
+                   pattern: str = "*.parquet", files_per_batch: int | None = None,
+                   timeout_s: float | None = None) -> DataFrame:
+    """Current status and contract of every account in the event feed.
+
+    An account's state holds its last cancellation or reactivation, its last plan change with
+    a contract, and its latest event time, each by time of the event and then its id. All are
+    maxima, so late and replayed events need no further care. Every micro-batch
+    adds its accounts' states to a merge-on-read table.
+    """
+    def merged(states: DataFrame) -> DataFrame:
+        return states.groupBy("customerID").agg(
+            *[F.max(c).alias(c) for c in ("status_event", "plan_event", "last_event_ts")])
+
+    table = MergeOnReadTable(spark, table_path, merged)
+    kind = F.lower(F.trim("event_type"))
+    states = stream_files(spark, folder, EVENT_SCHEMA, pattern, files_per_batch).select(
+        "customerID",
+        F.when(kind.isin("cancel", "reactivate"),
+               F.struct("event_ts", "event_id", kind.alias("value"))).alias("status_event"),
+        F.when((kind == "plan_change") & F.col("new_contract").isNotNull(),
+               F.struct("event_ts", "event_id", F.col("new_contract").alias("value")))
+        .alias("plan_event"),
+        F.col("event_ts").alias("last_event_ts"))
+    query = (states.writeStream
+             .foreachBatch(lambda batch, batch_id: table.write(batch, ACCOUNT_SCHEMA, batch_id))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True)
+             .queryName("account_status_stream").start())
+    run_until_caught_up(query, timeout_s)
+    current = table.read(ACCOUNT_SCHEMA)
+    if current is None:
+        current = spark.createDataFrame([], ACCOUNT_SCHEMA)
+    return current.select(
+        "customerID",
+        F.when(F.col("status_event.value") == "cancel", "cancelled").otherwise("active")
+        .alias("status"),
+        F.col("status_event.event_ts").alias("status_since"),
+        F.col("plan_event.value").alias("contract"), "last_event_ts")
+
+
+_LAST_EVENT = T.StructType([T.StructField("event_ts", T.TimestampType()),
+                            T.StructField("event_id", T.LongType()),
+                            T.StructField("value", T.StringType())])
+ACCOUNT_SCHEMA = T.StructType([T.StructField("customerID", T.StringType()),
+                               T.StructField("status_event", _LAST_EVENT),
+                               T.StructField("plan_event", _LAST_EVENT),
+                               T.StructField("last_event_ts", T.TimestampType())])
+
+ACCOUNT_STATUS_SQL = """
+WITH e AS (SELECT *, lower(trim(event_type)) AS kind FROM account_events),
+s AS (SELECT DISTINCT customerID, kind, event_ts FROM e WHERE kind IN ('cancel', 'reactivate')
+      QUALIFY dense_rank() OVER (PARTITION BY customerID ORDER BY event_ts DESC, event_id DESC) = 1),
+p AS (SELECT DISTINCT customerID, new_contract FROM e
+      WHERE kind = 'plan_change' AND new_contract IS NOT NULL
+      QUALIFY dense_rank() OVER (PARTITION BY customerID ORDER BY event_ts DESC, event_id DESC) = 1),
+a AS (SELECT customerID, max(event_ts) AS last_event_ts FROM e GROUP BY customerID)
+SELECT customerID, CASE WHEN s.kind = 'cancel' THEN 'cancelled' ELSE 'active' END AS status,
+       s.event_ts AS status_since, p.new_contract AS contract, last_event_ts
+FROM a LEFT JOIN s USING (customerID) LEFT JOIN p USING (customerID)"""
 
 
 SCORED_SCHEMA = T.StructType([
