@@ -180,9 +180,7 @@ def attribution_totals(spark, source_dir):
     values, base = attribution.explain(spark, model, p.test, FEATURES)
     kept = materialize(values.withColumn("base_value", F.lit(float(base))),
                        job_dir(spark, "attribution_totals"))
-    totals = kept.groupBy(*features.ID_COLUMNS, "base_value").agg(
-        F.sum("value").alias("attribution_sum"))
-    return totals.join(scored.select(*features.ID_COLUMNS, "score"), [*features.ID_COLUMNS])
+    return attribution.totals(kept, scored, features.ID_COLUMNS)
 
 
 def best_model_by_metric(spark, source_dir):

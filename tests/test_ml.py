@@ -191,6 +191,22 @@ def test_tree_attribution_exact_and_additive(spark, sf_small):
     assert np.abs(base + j["s"] - logit).max() < 1e-6
     imp = attribution.global_importance(values).toPandas()
     assert sorted(imp["rank"]) == list(range(1, len(FEATURES) + 1))
+    t = attribution.totals(values.withColumn("base_value", F.lit(float(base))),
+                           models.score(model, p.test), ["customerID", "extracted_at"]).toPandas()
+    assert t.columns.tolist() == ["customerID", "extracted_at", "base_value", "attribution_sum",
+                                  "score"]
+    assert len(t) == p.test.count()
+    logit = np.log(t["score"] / (1 - t["score"]))
+    assert np.abs(t["base_value"] + t["attribution_sum"] - logit).max() < 1e-6
+
+
+def test_best_model_by_metric_keeps_ties(spark):
+    # Made-up figures of two models.
+    found = models.best_by_metric(spark.createDataFrame(
+        [("a", 80.0, 70.5, None), ("b", 81.0, 70.5, None)],
+        "model string, accuracy double, recall double, f1 double"))
+    assert {tuple(r) for r in found.collect()} == {
+        ("accuracy", "b", 81.0), ("recall", "a", 70.5), ("recall", "b", 70.5)}
 
 
 @pytest.mark.parametrize("n", [4, 200])

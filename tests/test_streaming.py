@@ -30,6 +30,7 @@ CASES = {
     "stream_cancellations_monthly": (streams.stream_cancellations_monthly,
                                      events.STREAM_CANCELLATIONS_MONTHLY_SQL),
     "stream_score_requests": (streams.stream_score_requests, events.STREAM_SCORE_REQUESTS_SQL),
+    "account_status_stream": (streams.account_status_stream, events.ACCOUNT_STATUS_SQL),
 }
 
 
@@ -116,7 +117,8 @@ def test_upsert_with_and_without_compaction(spark, sf_small, ratio):
 def test_table_of_several_files_and_a_later_one(spark, name, tmp_path):
     job, sql = CASES[name]
     table = {"s": "subscribers", "e": "account_events", "r": "score_requests"}[
-        "e" if "event" in name or "cancel" in name else "r" if "request" in name else "s"]
+        "e" if any(w in name for w in ("event", "cancel", "account")) else
+        "r" if "request" in name else "s"]
     rows = spark.read.parquet(os.path.join(data_root(), "sf0.001", f"{table}.parquet"))
     first, later = rows.randomSplit([0.8, 0.2], seed=1)
     path = str(tmp_path / f"{table}.parquet")
