@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from retainly.llm import components, near_texts, near_vectors, top_matches
@@ -52,6 +53,29 @@ def test_near_vectors(vectors):
     assert all(got[i].n_links == 0 and got[i].kept for i, _ in rows if i >= 500)
 
 
+def beside(rng, rows, cosine):
+    """Unit rows and, for each, another one at the given cosine."""
+    rows = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    off = rng.standard_normal(rows.shape)
+    off -= (off * rows).sum(1, keepdims=True) * rows
+    return rows, cosine * rows + (1 - cosine ** 2) ** 0.5 * off / np.linalg.norm(off, axis=1, keepdims=True)
+
+
+def links_found(spark, rows):
+    """Share of all links from cosine 0.9 on that the search counts."""
+    ids = np.arange(len(rows))
+    frame = spark.createDataFrame(pa.table({"vec_id": ids, "embedding": list(rows)}))
+    got = near_vectors.near_duplicates(frame).toPandas().sort_values("vec_id").n_links.to_numpy()
+    want = np.concatenate([(rows[i:i + 1000] @ rows.T >= 0.9).sum(1) - 1 for i in range(0, len(rows), 1000)])
+    assert (got <= want).all()
+    return got.sum() / want.sum()
+
+
+def test_near_vectors_of_a_table_that_is_split(spark):
+    rng = np.random.default_rng(8)
+    assert links_found(spark, np.concatenate(beside(rng, rng.standard_normal((6000, 64)), 0.901))) > 0.985
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 60)], "a long, b long")
     got = {r.node: r.root for r in components.components(links).collect()}
