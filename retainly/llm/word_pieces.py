@@ -13,8 +13,9 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-#: Printable ASCII and Latin letters: nothing that normalisation changes but case.
-PLAIN = re.compile(r"[!-~À-ÖØ-öø-įı-ɏ]+")
+#: Printable ASCII and Latin letters: nothing that normalisation changes but case. The letters
+#: after ƀ stay out, as the lower case of some lies beyond what PLAIN_WORDS takes for a letter.
+PLAIN = re.compile(r"[!-~À-ÖØ-öø-įı-ƀ]+")
 #: The tokenizer's own split pattern, for lower-cased plain chunks.
 PLAIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ɏ]+|[0-9]|[^a-z0-9ß-öø-ɏ]+")
 #: The pattern as tokenizer files state it, which PLAIN_WORDS stands for.

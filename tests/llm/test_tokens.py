@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from retainly.llm import byte_bpe, packing, token_counts
+from retainly.llm import byte_bpe, packing, token_counts, word_pieces
 from retainly.llm.common import tokenizer_file
 from retainly.session import make_importable_on_workers
 
@@ -41,6 +41,13 @@ def test_counts_equal_the_library(docs, words):
         i: len(words.encode(t or "", add_special_tokens=False)) for i, t in enumerate(TEXTS)}
 
 
+def test_ids_of_every_latin_letter_equal_the_library(words):
+    pieces = word_pieces.WordPieces(tokenizer_file("word_bpe_49k.json"))
+    for letter in map(chr, range(0xA1, 0x250)):
+        for chunk in (letter, f"{letter}liyev", f"A{letter}B", f"brewer{letter}", f"1{letter}'s!"):
+            assert pieces.ids(chunk) == words.encode(chunk, add_special_tokens=False).ids, chunk
+
+
 @pytest.fixture(scope="module")
 def codec():
     return byte_bpe.Codec(tokenizer_file("byte_bpe_50k.tiktoken"))
