@@ -76,6 +76,16 @@ def test_near_vectors_of_a_table_that_is_split(spark):
     assert links_found(spark, np.concatenate(beside(rng, rng.standard_normal((6000, 64)), 0.901))) > 0.985
 
 
+@pytest.mark.parametrize("size", [5_000, 20_000])
+def test_near_vectors_of_a_cluster_of_any_size(spark, size):
+    rng = np.random.default_rng(9)
+    centre = np.zeros(64)
+    centre[0] = 1
+    near = centre + 0.052 * rng.standard_normal((size, 64))  # many pairs are close to cosine 0.9
+    rows = np.concatenate([near, rng.standard_normal((size, 64))])
+    assert links_found(spark, rows / np.linalg.norm(rows, axis=1, keepdims=True)) > 0.985
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 60)], "a long, b long")
     got = {r.node: r.root for r in components.components(links).collect()}
