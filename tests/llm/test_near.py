@@ -86,6 +86,15 @@ def test_near_vectors_of_a_cluster_of_any_size(spark, size):
     assert links_found(spark, rows / np.linalg.norm(rows, axis=1, keepdims=True)) > 0.985
 
 
+def test_near_vectors_of_a_dense_cluster(spark):
+    rows = np.random.default_rng(10).standard_normal((9_000, 16)) * 0.01 + 1
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    frame = spark.createDataFrame(pa.table({"id": np.arange(9_000), "copies": np.ones(9_000, int), "v": list(rows)}))
+    assert near_vectors.near_links(frame, 0.9).count() < 10 * 9_000  # not all 40 million pairs
+    got = near_vectors.near_duplicates(frame.selectExpr("id vec_id", "v embedding")).toPandas()
+    assert set(got.n_links) == {8_999} and set(got.component_id) == {0} and got.kept.sum() == 1
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 60)], "a long, b long")
     got = {r.node: r.root for r in components.components(links).collect()}
