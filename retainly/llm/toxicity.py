@@ -28,8 +28,10 @@ from retainly.llm.common import (
 
 #: Labelled documents that the model is fitted to, at most.
 SAMPLE_ROWS = 20_000
-#: Word features that can speak for toxicity, at most, and the documents each needs.
+#: Word features that can speak for or against toxicity, at most, and the documents each needs.
 MAX_FEATURES, LEAST_DOCS = 50_000, 3
+#: Standard errors by which a feature's log-odds must differ from those of documents without it.
+CLEAR = 2.5
 #: A document, or a sentence, is toxic from this score on.
 THRESHOLD = 0.5
 EDGE = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "…«»“”„‘’¡¿"
@@ -145,15 +147,19 @@ def fit(sample: DataFrame) -> Model:
     """Fit to a bounded sample (text, label) of labelled documents."""
     n, toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
     counts = sample.mapInArrow(_feature_counts, "feature string, docs long, toxic long")
-    rate = (toxic + 0.5) / (n + 1)
+    bad, good = F.col("toxic") + 0.5, F.col("docs") - F.col("toxic") + 0.5
+    other_bad, other_good = toxic + 1 - bad, n - toxic + 1 - good
+    error = F.sqrt(1 / bad + 1 / good + 1 / other_bad + 1 / other_good)
     strong = (counts.groupBy("feature").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
-              .where((F.col("toxic") >= LEAST_DOCS)
-                     & (F.col("toxic") / F.col("docs") > (1 + rate) / 2))
-              .orderBy(F.desc("toxic"), "feature").limit(MAX_FEATURES).collect())
+              .where(F.col("docs") >= LEAST_DOCS)
+              .select("feature", F.log(bad * other_good / (good * other_bad)).alias("odds"),
+                      error.alias("error"))
+              .where(F.abs("odds") >= CLEAR * F.col("error"))
+              .orderBy(F.desc(F.abs("odds") / F.col("error")), "feature").limit(MAX_FEATURES).collect())
     names = [r["feature"] for r in strong]
     bags = sample.mapInArrow(_instances({f: i for i, f in enumerate(names)}),
                              "label int, plain int, features array<int>").toArrow()
-    start = np.array([np.log((r["toxic"] + 0.5) / (r["docs"] - r["toxic"] + 0.5)) for r in strong])
+    start = np.array([r["odds"] for r in strong])
     weights, bias = _fit_bags(
         bags["label"].to_numpy(), bags["plain"].to_numpy(),
         [np.array(x, np.int64) for x in bags["features"].to_pylist()], start)

@@ -50,6 +50,16 @@ def test_offending_sentence_is_located(spark):
     assert all(r.s.sentences == (["You grolp!"] if r.label else []) for r in got)
 
 
+def test_words_that_offend_only_together(spark):
+    # Made-up texts, 1 % toxic: "zarn" and "vilk" are harmless alone and offend in one sentence.
+    said = ["the zarn vilk"] * 60 + ["the zarn"] * 75 + ["the vilk"] * 75 + ["the day"] * 5790
+    rows = [(f"All is well. It was {words} again.", int(i < 60)) for i, words in enumerate(said)]
+    sample = spark.createDataFrame(rows, "text string, label int")
+    model = toxicity.fit(sample)
+    got = sample.distinct().select("label", toxicity.score(F.col("text"), model).alias("s")).collect()
+    assert len(got) == 4 and all((r.s.score >= 0.5) == r.label for r in got)
+
+
 def test_context_tree_is_a_distribution_and_learns(spark, odd):
     texts = [b"the cat sat on the mat", b"the dog sat on the log"] * 30
     codes, n = np.unique(context_tree.sequences([t.split() for t in texts])[0], return_counts=True)
