@@ -1,10 +1,10 @@
 """Text quality by the votes of similar labelled documents.
 
-A document is described by its *terms*: the shapes of its words (letters,
-capitals, digits, marks) and whether a word repeats the one before. Terms are
-hashed, weighted by how few documents have them, and taken to a few latent
-dimensions by a singular value decomposition of labelled documents. Those
-documents' vectors, a bounded number, are sent to every task; each text is
+A document is described by its *terms*: its words and pairs of words, the shapes
+of its words (letters, capitals, digits, marks) and whether a word repeats the
+one before. Terms are hashed, weighted by how few documents have them, and taken
+to latent dimensions by singular value decompositions of labelled documents, one
+of the shapes and one of the words, which count alike. Those documents' vectors, a bounded number, are sent to every task; each text is
 compared with all of them, block by block, and its nearest neighbours vote
 with their similarity as weight.
 
@@ -28,12 +28,17 @@ from retainly.llm.common import Memo, corpus_table, each_text, id_hash, labelled
 
 #: Labelled documents that vote, at most.
 SAMPLE_ROWS = 8192
-TERMS, LATENT, NEIGHBOURS = 256, 24, 15
+NEIGHBOURS = 15
+#: Hashed terms and latent dimensions of the shapes, and of the words and pairs of words.
+TERMS, LATENT = 256, 24
+WORD_TERMS, WORD_LATENT = 2048, 64
 #: A document is good from this score on.
 THRESHOLD = 0.3
 SHAPES = [(re.compile(r"[^\W\d_]+"), lambda m: "A" if len(m[0]) > 1 and m[0].isupper() else "a"),
           (re.compile(r"\d+"), lambda m: "9"), (re.compile(r"([^aA9])\1+"), r"\1\1")]
 
+MARKS = re.compile(r"[\W_]+")
+
 
 def shape_term(word: str) -> int:
     """Number of the hashed shape of a word; 0 is kept for repeated words."""
@@ -42,46 +47,65 @@ def shape_term(word: str) -> int:
     return 1 + zlib.crc32(word.encode()) % (TERMS - 1)
 
 
-def term_counts(texts: pa.Array, shapes: Memo) -> np.ndarray:
-    """Damped counts of each text's terms, one row per text."""
+def word_terms(word: str) -> tuple[int, int]:
+    """Number of a word's shape, and a hash of its letters and digits in lower case."""
+    return shape_term(word), zlib.crc32(MARKS.sub("", word.lower()).encode())
+
+
+def term_counts(texts: pa.Array, known: Memo) -> np.ndarray:
+    """Damped counts of each text's terms, one row per text: shapes, then words and pairs."""
     bags = pc.ascii_split_whitespace(texts)
     coded = bags.flatten().dictionary_encode()
     codes = coded.indices.to_numpy()
     doc = np.repeat(np.arange(len(texts)), pc.list_value_length(bags).to_numpy())
-    terms = np.array([shapes[w] for w in coded.dictionary.to_pylist()], np.int64)[codes]
-    terms[1:][(codes[1:] == codes[:-1]) & (doc[1:] == doc[:-1])] = 0
-    counts = np.bincount(doc * TERMS + terms, minlength=len(texts) * TERMS)
-    return np.sqrt(counts.reshape(-1, TERMS))
+    terms = np.array([known[w] for w in coded.dictionary.to_pylist()], np.int64).reshape(-1, 2)
+    shapes, words = terms[codes].T
+    follows = doc[1:] == doc[:-1]
+    shapes[1:][(codes[1:] == codes[:-1]) & follows] = 0
+    pairs = (words[:-1] * 31 + words[1:])[follows] * 0x9E3779B1 >> 16
+    width = TERMS + WORD_TERMS
+    places = np.concatenate([doc * width + shapes, doc * width + TERMS + words % WORD_TERMS,
+                             doc[1:][follows] * width + TERMS + pairs % WORD_TERMS])
+    counts = np.bincount(places, minlength=len(texts) * width)
+    return np.sqrt(counts.reshape(-1, width), dtype=np.float32)
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
+def vectors(counts: np.ndarray, latent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Unit vectors of texts, in which shapes and words have the same weight."""
+    return unit(np.hstack([unit(counts[:, :TERMS] @ latent[0]), unit(counts[:, TERMS:] @ latent[1])]))
+
+
 @dataclass
 class Model:
-    """Term weights times latent directions, and the voters' vectors and labels."""
+    """Term weights times latent directions, of shapes and of words, and the voters' vectors
+    and labels."""
 
-    latent: np.ndarray
+    latent: tuple[np.ndarray, np.ndarray]
     voters: np.ndarray
     labels: np.ndarray
 
 
 def fit(sample: DataFrame) -> Model:
     """Latent directions and voters from a bounded sample (text, label)."""
-    counts = each_text(lambda: _lists(Memo(shape_term)), "array<double>")
+    counts = each_text(lambda: _lists(Memo(word_terms)), "array<float>")
     found = sample.select(counts(F.col("text")).alias("terms"), "label").toArrow()
-    rows = np.array(found["terms"].to_pylist(), float).reshape(-1, TERMS)
+    rows = found["terms"].combine_chunks().flatten().to_numpy().reshape(-1, TERMS + WORD_TERMS)
     labels = np.array(found["label"].to_pylist(), float)
-    weights = np.log((1 + len(rows)) / (1 + (rows > 0).sum(0))) + 0.1
-    rows = unit(rows * weights)
-    _, directions = np.linalg.eigh(rows.T @ rows)
-    latent = weights[:, None] * directions[:, :-LATENT - 1:-1]
-    return Model(latent, unit((rows / weights) @ latent), labels)
+    weights = (np.log((1 + len(rows)) / (1 + (rows > 0).sum(0))) + 0.1).astype(np.float32)
+    latent = []
+    for part, size in ((slice(TERMS), LATENT), (slice(TERMS, None), WORD_LATENT)):
+        weighted = unit(rows[:, part] * weights[part])
+        _, directions = np.linalg.eigh(weighted.T @ weighted)
+        latent.append(weights[part, None] * directions[:, :-size - 1:-1])
+    return Model(tuple(latent), vectors(rows, latent), labels)
 
 
-def _lists(shapes: Memo):
-    return lambda texts: pa.array(list(term_counts(texts, shapes)), pa.list_(pa.float64()))
+def _lists(known: Memo):
+    return lambda texts: pa.array(list(term_counts(texts, known)), pa.list_(pa.float32()))
 
 
 def votes(vectors: np.ndarray, model: Model, block: int = 512) -> np.ndarray:
@@ -103,8 +127,9 @@ def votes(vectors: np.ndarray, model: Model, block: int = 512) -> np.ndarray:
 def score(text: Column, model: Model) -> Column:
     """Quality (0 to 1, higher is better) of each whole text."""
     def per_task():
-        shapes = Memo(shape_term)
-        return lambda texts: pa.array(votes(unit(term_counts(texts, shapes) @ model.latent), model))
+        known = Memo(word_terms)
+        return lambda texts: pa.array(
+            votes(vectors(term_counts(texts, known), model.latent), model).astype(float))
 
     return each_text(per_task, "double")(text)
 

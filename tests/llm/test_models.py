@@ -50,6 +50,19 @@ def test_offending_sentence_is_located(spark):
     assert all(r.s.sentences == (["You grolp!"] if r.label else []) for r in got)
 
 
+def test_quality_heeds_ordinary_words(spark):
+    # Made-up texts: good and bad ones differ in nothing but which plain words they use.
+    rng = np.random.default_rng(3)
+    common = [f"{a}{b}" for a in "bdfgklmn" for b in ("ato", "eri", "olu", "ima", "usa")]
+    own = {1: ["river", "stone", "winter", "letter", "garden"], 0: ["offer", "click", "bonus", "cheap", "order"]}
+    rows = [(" ".join(rng.choice(common + 4 * own[i % 2], 60)) + ".", i % 2) for i in range(600)]
+    frame = spark.createDataFrame(rows, "text string, label int")
+    model = quality.fit(frame.limit(400))
+    got = spark.createDataFrame(rows[400:], "text string, label int").select(
+        "label", quality.score(F.col("text"), model).alias("s")).toPandas()
+    assert ((got.s >= 0.5) == got.label).mean() > 0.95
+
+
 def test_words_that_offend_only_together(spark):
     # Made-up texts, 1 % toxic: "zarn" and "vilk" are harmless alone and offend in one sentence.
     said = ["the zarn vilk"] * 60 + ["the zarn"] * 75 + ["the vilk"] * 75 + ["the day"] * 5790
