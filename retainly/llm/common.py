@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -107,3 +108,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
              .groupBy("doc_id").agg(F.max(label).alias("label"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
     return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label")
+
+
+def fit_in_one_task(sample: DataFrame, fit: Callable[[pa.Table], object]):
+    """What ``fit`` makes of a bounded ``sample``. It runs in a task, so that only its result
+    comes to the driver."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(batches)
+        if rows:
+            yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(fit(pa.Table.from_batches(rows)))]})
+
+    found = sample.repartition(1).mapInArrow(run, "model binary").collect()
+    return pickle.loads(found[0]["model"]) if found else fit(sample.limit(0).toArrow())
