@@ -18,17 +18,19 @@ from retainly.llm.common import corpus_table, stored, tokenizer_file
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score below the toxicity threshold."""
-    scored = docs.withColumn("_toxic", toxicity.score(F.col("text"), toxicity.learnt(spark, sf_dir)))
-    return scored.where(F.col("_toxic.score") < toxicity.THRESHOLD).select(docs.columns)
+    scored = docs.select(F.struct("*").alias("doc"), toxicity.score(
+        F.col("text"), toxicity.learnt(spark, sf_dir)).alias("found"))
+    return scored.where(F.col("found.score") < toxicity.THRESHOLD).select("doc.*")
 
 
 def drop_misfiled(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose text has a language; reject those that are clearly in
     another one than the column ``lang`` says. A null ``lang`` accepts any language."""
-    named = docs.withColumn("_found", language.identify(F.col("text"), language.learnt(spark, sf_dir)))
-    misfiled = ((F.col("_found.lang") != F.col("lang")) & (F.col("_found.score") >= language.SURE))
-    return named.where((F.col("_found.lang") != language.UNDETERMINED)
-                       & ~F.coalesce(misfiled, F.lit(False))).select(docs.columns)
+    named = docs.select(F.struct("*").alias("doc"), language.identify(
+        F.col("text"), language.learnt(spark, sf_dir)).alias("found"))
+    misfiled = ((F.col("found.lang") != F.col("doc.lang")) & (F.col("found.score") >= language.SURE))
+    return named.where((F.col("found.lang") != language.UNDETERMINED)
+                       & ~F.coalesce(misfiled, F.lit(False))).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

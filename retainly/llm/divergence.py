@@ -151,7 +151,9 @@ def audit(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms: int = TOP_TE
     kept = stored(counts.where("term != ''").groupBy("lang", "term")
                   .agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
                   .where(F.col("docs") >= least_docs).drop("docs"), "kept-terms")
-    sizes = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_n").alias("lang_total"))
+    # Stored, so that Spark knows its size and sends it to the terms where that is small.
+    sizes = stored(kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"),
+                                            F.sum("lang_n").alias("lang_total")), "language-sizes")
     placed = kept.join(sizes.select("lang", "terms"), "lang").withColumn(
         "term_block", block_of("term", F.ceil(F.col("terms") / TERM_BLOCK))).drop("terms").withColumn(
         "place", F.row_number().over(Window.partitionBy("lang", "term_block").orderBy("term")) - 1)

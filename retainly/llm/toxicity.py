@@ -23,13 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainly.llm.common import (
-    Memo, corpus_table, each_text, id_hash, labelled_sample, text_batches,
+    Memo, corpus_table, each_text, fit_in_one_task, id_hash, labelled_sample, text_batches,
 )
 
 #: Labelled documents that the model is fitted to, at most.
 SAMPLE_ROWS = 20_000
-#: Word features that can speak for or against toxicity, at most, and the documents each needs.
-MAX_FEATURES, LEAST_DOCS = 50_000, 3
+#: Documents that a word feature needs to speak for or against toxicity.
+LEAST_DOCS = 3
 #: Standard errors by which a feature's log-odds must differ from those of documents without it.
 CLEAR = 2.5
 #: A document, or a sentence, is toxic from this score on.
@@ -109,22 +109,18 @@ def _instances(numbers: dict[str, int]):
     return run
 
 
-def _fit_bags(labels: np.ndarray, plain: np.ndarray, features: list, start: np.ndarray,
-              steps: int = 500, rate: float = 0.1, decay: float = 1e-5) -> tuple[np.ndarray, float]:
+def _fit_bags(bags: pa.Table, start: np.ndarray, steps: int = 500, rate: float = 0.1,
+              decay: float = 1e-5) -> tuple[np.ndarray, float]:
     """Weights and bias that make the noisy-or of sentences fit the labels (Adam steps on
     the mean log loss with an L2 term)."""
-    bag, row, column, rows = [], [], [], 0
-    for i, found in enumerate(features):
-        if len(found):
-            parts = np.split(found, np.flatnonzero(found == -1))
-            for part in parts:
-                part = part[part >= 0]
-                bag.append(i)
-                row.append(np.full(len(part), rows))
-                column.append(part)
-                rows += 1
-    bag = np.array(bag, np.int64)
-    row, column = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (row, column))
+    labels, plain = bags["label"].to_numpy(), bags["plain"].to_numpy()
+    found = bags["features"].combine_chunks()
+    column = found.flatten().to_numpy().astype(np.int64)
+    owner = np.repeat(np.arange(len(found)), found.value_lengths().to_numpy(zero_copy_only=False))
+    first = np.ones(len(column), bool)
+    first[1:] = (owner[1:] != owner[:-1]) | (column[:-1] == -1)
+    bag, rows = owner[first], int(first.sum())
+    row, column = (np.cumsum(first) - 1)[column >= 0], column[column >= 0]
     values = np.concatenate([start, [-6.0]])
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
@@ -154,15 +150,12 @@ def fit(sample: DataFrame) -> Model:
               .where(F.col("docs") >= LEAST_DOCS)
               .select("feature", F.log(bad * other_good / (good * other_bad)).alias("odds"),
                       error.alias("error"))
-              .where(F.abs("odds") >= CLEAR * F.col("error"))
-              .orderBy(F.desc(F.abs("odds") / F.col("error")), "feature").limit(MAX_FEATURES).collect())
+              .where(F.abs("odds") >= CLEAR * F.col("error")).orderBy("feature").collect())
     names = [r["feature"] for r in strong]
     bags = sample.mapInArrow(_instances({f: i for i, f in enumerate(names)}),
-                             "label int, plain int, features array<int>").toArrow()
-    start = np.array([r["odds"] for r in strong])
-    weights, bias = _fit_bags(
-        bags["label"].to_numpy(), bags["plain"].to_numpy(),
-        [np.array(x, np.int64) for x in bags["features"].to_pylist()], start)
+                             "label int, plain int, features array<int>")
+    start = np.array([r["odds"] for r in strong], float)
+    weights, bias = fit_in_one_task(bags, lambda rows: _fit_bags(rows, start))
     return Model({f: float(w) for f, w in zip(names, weights)}, bias)
 
 
