@@ -22,7 +22,7 @@ FEATURES = TEXT_ATTRIBUTES + NUMERIC_ATTRIBUTES
 
 # Text that counts as a number: optional sign, digits, optional decimal
 # fraction, after trimming spaces ('1', '1.0', ' 1 ').
-NUMERIC_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMERIC_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def col(c: str | Column) -> Column:

@@ -238,7 +238,7 @@ def top_quintile_cohort(spark, source_dir):
 
 
 def export_at_risk_frame(spark, source_dir):
-    return risk.at_risk_rows(_raw(spark, source_dir))
+    return risk.highest_first(risk.at_risk_rows(_raw(spark, source_dir)))
 
 
 def churn_probability(spark, source_dir):

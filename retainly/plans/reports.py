@@ -5,6 +5,7 @@ returns a small summary frame (or the headline figures)."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,10 +66,12 @@ CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailing
                "escape": '"', "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def _write_csv(df: DataFrame, path: str) -> DataFrame:
+def _write_csv(df: DataFrame, path: str,
+               ordered: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Write ``df`` as CSV with every text unchanged, and return it from a stored copy, so
-    it is computed once."""
-    stored = ml.materialize(df, job_dir(df.sparkSession, "export"))
+    it is computed once. Stored files have no order, so ``ordered`` sorts the copy: the CSV
+    files follow it in the order of their names."""
+    stored = ordered(ml.materialize(df, job_dir(df.sparkSession, "export")))
     stored.write.options(**CSV_OPTIONS).csv(path)
     return stored
 
@@ -86,7 +89,7 @@ def export_at_risk(spark: SparkSession, source_dir: str, output_dir: str | None
     """Write raw rows with risk score >= 50, highest first, as a header CSV."""
     out = _out(spark, "export_at_risk", output_dir)
     frame = risk.at_risk_rows(read_subscribers(spark, source_dir))
-    return _write_csv(frame, f"{out}/at_risk_customers")
+    return _write_csv(frame, f"{out}/at_risk_customers", risk.highest_first)
 
 
 def export_for_bi(spark: SparkSession, source_dir: str, output_dir: str | None = None
@@ -101,11 +104,14 @@ def export_for_bi(spark: SparkSession, source_dir: str, output_dir: str | None =
             F.col("model").alias("Model"), F.col("accuracy").alias("Accuracy"),
             F.col("precision").alias("Precision"), F.col("recall").alias("Recall"),
             F.col("f1").alias("F1"), F.col("roc_auc").alias("ROC_AUC")),
-        "feature_importance": ml.feature_importance(spark, source_dir).orderBy("rank").select(
+        "feature_importance": ml.feature_importance(spark, source_dir).select(
             F.col("feature").alias("Feature"), F.col("mean_abs_value").alias("SHAP_Importance")),
         "at_risk_customers": risk.at_risk_rows(raw),
     }
-    counts = [(name, _write_csv(df, f"{out}/{name}").count()) for name, df in frames.items()]
+    order = {"at_risk_customers": risk.highest_first,
+             "feature_importance": lambda rows: rows.orderBy(F.desc("SHAP_Importance"), "Feature")}
+    counts = [(name, _write_csv(df, f"{out}/{name}", order.get(name, lambda rows: rows)).count())
+              for name, df in frames.items()]
     return _summary(spark, counts, "export_name")
 
 

@@ -29,7 +29,7 @@ CONTRACTS = ["Month-to-month", "One year", "Two year", None, "Weekly", "Month-to
 CHURN = ["Yes", "No", None, "Maybe", "yes", "No ", "Yes", "No", "Yes", "No", "Yes", "No",
          "Yes", "No", "Yes"]
 SENIOR = ["0", "1", "unknown", "1.0", "NaN", " 1 ", "", None, "yes", "N/A", "-1", "+2",
-          "1.0d", "0", "1"]
+          "1.0d", "0", "1\n"]
 INTERNET = ["Fiber optic", "DSL", "No", None, "Fibre", "Fiber optic", "fiber optic", "DSL",
             "Fiber optic", "No", "Fiber optic", "DSL", "Fiber optic", "No", "Fiber optic"]
 PAYMENT = ["Electronic check", "Mailed check", "Bank transfer (automatic)",
@@ -57,10 +57,10 @@ def edge_rows() -> list[dict]:
             "signup_ts": None if i == 6 else base - dt.timedelta(days=31 * i + 3),
             "extracted_at": base + dt.timedelta(days=7 * (i % 4), hours=i),
         })
-    # An exact repeat, and a pair differing only by an 'unknown' senior flag.
+    # An exact repeat, and a row re-sent an hour later with an 'unknown' senior flag.
     rows.append(dict(rows[0]))
     twin = dict(rows[1])
-    twin["SeniorCitizen"] = "unknown"
+    twin |= {"SeniorCitizen": "unknown", "extracted_at": twin["extracted_at"] + dt.timedelta(hours=1)}
     rows.append(twin)
     rows.append(dict(twin))
     return rows

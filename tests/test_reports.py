@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pandas as pd
 import pytest
 
 from retainly.plans import batch, reports
@@ -73,3 +74,18 @@ def test_csv_keeps_every_text(spark, tmp_path):
     back = (spark.read.options(**reports.CSV_OPTIONS).option("multiLine", True)
             .schema("i int, t string").csv(str(tmp_path / "out")))
     assert sorted(tuple(r) for r in back.collect()) == rows
+
+
+def test_at_risk_csv_is_in_order_over_several_files(spark, sf_mid, tmp_path):
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        reports.export_at_risk(spark, sf_mid, str(tmp_path / "out"))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    files = sorted((tmp_path / "out" / "at_risk_customers").glob("*.csv"))
+    scores = [int(x) for f in files for x in pd.read_csv(f)["risk_score"]]
+    assert len(files) > 2 and scores == sorted(scores, reverse=True)
