@@ -35,16 +35,18 @@ def dedup(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def impute_median(df: DataFrame, columns=NUMERIC_ATTRIBUTES) -> DataFrame:
+def impute_median(df: DataFrame, columns=NUMERIC_ATTRIBUTES,
+                  medians: DataFrame | None = None) -> DataFrame:
     """Replace nulls in ``columns`` by each column's exact median.
 
     The medians form a one-row frame (see ``exact_medians``), joined to every
-    row by broadcast, so the fill is a map-only step over the table. A column
-    with no values stays null.
+    row by broadcast, so the fill is a map-only step over the table. They are
+    those of ``df`` itself unless given, as for rows that a model has not been
+    trained on. A column with no values stays null.
     """
-    medians = exact_medians(df, list(columns)).select(
-        *[F.col(c).alias(f"_median_{c}") for c in columns])
-    joined = df.crossJoin(F.broadcast(medians))
+    medians = exact_medians(df, list(columns)) if medians is None else medians
+    joined = df.crossJoin(F.broadcast(medians.select(
+        *[F.col(c).alias(f"_median_{c}") for c in columns])))
     return joined.select(*[
         F.coalesce(F.col(c), F.col(f"_median_{c}")).alias(c) if c in columns else F.col(c)
         for c in df.columns])

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retainly.functions.columns import FEATURES, TEXT_ATTRIBUTES
 from retainly.functions.distributed import global_row_number
+from retainly.session import stored
 
 NULL_LABEL = "None"
 # Code of a value that the given codes don't know.
@@ -53,13 +54,21 @@ def apply_codes(df: DataFrame, codes: DataFrame,
 
 def encode_labels(clean: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     """Clean table -> ids, 15 coded text attributes, 4 numeric attributes, churn."""
-    codes = codes if codes is not None else label_codes(clean)
+    # Stored, because each column is joined to it.
+    codes = codes if codes is not None else stored(label_codes(clean), "label-codes")
     coded = apply_codes(clean, codes)
     return coded.select(*ID_COLUMNS, *[F.col(c).cast("int").alias(c) for c in TEXT_ATTRIBUTES],
                         *[F.col(c).cast("double").alias(c) for c in FEATURES[15:]],
                         F.col("Churn").cast("int").alias("churn"))
 
 
+def model_features(rows: DataFrame, codes: DataFrame, keep: Sequence[str | Column],
+                   features: Sequence[str] = FEATURES) -> DataFrame:
+    """``keep`` and the unscaled ``features`` of rows without missing numbers, as doubles."""
+    return apply_codes(rows, codes).select(
+        *keep, *[F.col(c).cast("double").alias(c) for c in features])
+
+
 def scaler_stats(encoded: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """One row: mean and population standard deviation of every feature."""
     aggs = []
@@ -84,6 +93,7 @@ def apply_scaler(encoded: DataFrame, stats: DataFrame,
 
 
 def standard_scale(encoded: DataFrame) -> DataFrame:
+    encoded = stored(encoded, "encoded")
     return apply_scaler(encoded, scaler_stats(encoded))
 
 

@@ -7,6 +7,7 @@ training rows only, so no synthetic row leaks into the test set.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -14,15 +15,17 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retainly.functions.columns import FEATURES
 from retainly.functions.distributed import global_row_number, running_totals
 from retainly.operators.balance import smote
+from retainly.operators.clean import coerce_numeric, impute_median
 from retainly.operators.features import (
-    ID_COLUMNS, apply_codes, apply_scaler, label_codes, scaler_stats, stratified_split,
+    ID_COLUMNS, apply_scaler, label_codes, model_features, scaler_stats, stratified_split,
 )
+from retainly.session import stored
 
 LOGISTIC = "Logistic Regression"
 FOREST = "Random Forest"
@@ -40,44 +43,66 @@ class Prepared:
     features: tuple[str, ...] = FEATURES
 
 
+def learn_features(clean: DataFrame, features: Sequence[str] = FEATURES
+                   ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Label codes, scaling statistics and the coded, scaled rows of the clean table.
+
+    Codes and coded rows are stored: the codes are joined to every text column, and the
+    statistics and the scaled rows both need the coded ones.
+    """
+    codes = stored(label_codes(clean), "label-codes")
+    coded = stored(model_features(clean, codes, [*ID_COLUMNS, F.col("Churn").cast("int").alias("churn")],
+                                  features), "coded")
+    stats = stored(scaler_stats(coded, features), "scaler")
+    return codes, stats, apply_scaler(coded, stats, features)
+
+
 def prepare(clean: DataFrame, seed: int = 42, k: int = 5, balance: bool = True,
-            balance_before_split: bool = False) -> Prepared:
+            balance_before_split: bool = False, features: Sequence[str] = FEATURES) -> Prepared:
     """Code, scale, split and balance the clean table.
 
     ``balance_before_split=True`` balances the whole table and then splits,
     so synthetic rows can land in the test set; the default balances the
-    training rows only.
+    training rows only. ``features`` may name further numeric columns.
     """
-    codes = label_codes(clean)
-    coded = apply_codes(clean, codes).select(
-        *ID_COLUMNS, *[F.col(c).cast("double").alias(c) for c in FEATURES],
-        F.col("Churn").cast("int").alias("churn"))
-    stats = scaler_stats(coded)
-    scaled = apply_scaler(coded, stats)
+    codes, stats, scaled = learn_features(clean, features)
+    features = tuple(features)
     if balance and balance_before_split:
-        balanced = smote(scaled, FEATURES, "churn", k=k, seed=seed)
+        balanced = smote(scaled, features, "churn", k=k, seed=seed)
         # Synthetic rows have no id; give them one from their position so the
         # seeded split can order them.
         synthetic = global_row_number(balanced.where(F.col("synthetic")),
-                                      [F.col(c) for c in FEATURES], "_n")
+                                      [F.col(c) for c in features], "_n")
         synthetic = synthetic.withColumn("customerID", F.concat(F.lit("SYNTH-"), F.col("_n")))
         rows = balanced.where(~F.col("synthetic")).unionByName(synthetic.drop("_n"))
         split = stratified_split(rows, seed=seed)
         return Prepared(split.where(F.col("split") == "train").drop("split"),
                         split.where(F.col("split") == "test").drop("split", "synthetic"),
-                        codes, stats)
-    split = stratified_split(scaled, seed=seed)
+                        codes, stats, features)
+    split = stored(stratified_split(scaled, seed=seed), "split")
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     if balance:
-        train = smote(train, FEATURES, "churn", k=k, seed=seed)
+        train = smote(train, features, "churn", k=k, seed=seed)
     else:
         train = train.withColumn("synthetic", F.lit(False))
-    return Prepared(train, test, codes, stats)
+    return Prepared(train, test, codes, stats, features)
+
 
+def unseen_features(rows: DataFrame, medians: DataFrame, codes: DataFrame, stats: DataFrame,
+                    keep: Sequence[str | Column], features: Sequence[str] = FEATURES) -> DataFrame:
+    """``keep`` and the scaled features of raw rows that took no part in training.
 
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    Missing and non-numeric numbers get the training medians, text gets its
+    training code (one code for all text never seen), and the training means
+    and deviations scale both.
+    """
+    filled = impute_median(coerce_numeric(rows), medians=medians)
+    return apply_scaler(model_features(filled, codes, keep, features), stats, features)
+
+
+def _assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
 def logistic(train_rows: int, inverse_reg: float = 1.0, max_iter: int = 1000):
@@ -104,16 +129,22 @@ def boosted(rounds: int = 300, step: float = 0.05, depth: int = 6, sample: float
                          featureSubsetStrategy=str(sample), seed=seed, cacheNodeIds=True)
 
 
-def fit(estimator, train: DataFrame):
-    return estimator.fit(_assembler().transform(train))
+def fit(estimator, train: DataFrame, features: Sequence[str] = FEATURES):
+    return estimator.fit(_assembled(train, features))
+
+
+def probability(model, rows: DataFrame, keep: Sequence[str | Column],
+                features: Sequence[str] = FEATURES, name: str = "probability") -> DataFrame:
+    """``keep`` and the predicted churn probability of each row."""
+    scored = model.transform(_assembled(rows, features))
+    return scored.select(*keep, vector_to_array("probability")[1].alias(name))
 
 
-def score(model, rows: DataFrame) -> DataFrame:
+def score(model, rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """(customerID, extracted_at, label, score, prediction) with score = P(churn)."""
-    out = model.transform(_assembler().transform(rows))
-    p = vector_to_array("probability")[1]
-    return out.select(*ID_COLUMNS, F.col("churn").cast("int").alias("label"),
-                      p.alias("score"), (p >= 0.5).cast("int").alias("prediction"))
+    label = F.col("churn").cast("int").alias("label")
+    return probability(model, rows, [*ID_COLUMNS, label], features, "score").withColumn(
+        "prediction", (F.col("score") >= 0.5).cast("int"))
 
 
 def estimator(which: str, train_rows: int, **params):

@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainly.operators import clean, history, quality, revenue, risk, segments, stats
+from retainly.operators import clean, drift, history, quality, revenue, risk, segments, stats
 from retainly.session import job_dir, new_attempt, stable_run_id
 from retainly.sources import read_events, read_requests, read_subscribers
 
@@ -346,3 +346,7 @@ def retention_advice(spark, source_dir):
 def churn_lead_indicators(spark, source_dir):
     from retainly.operators.activity import churn_lead_indicators as indicators
     return indicators(read_events(spark, source_dir))
+
+
+def drift_by_extract_week(spark, source_dir):
+    return drift.drift_by_extract_week(_raw(spark, source_dir))

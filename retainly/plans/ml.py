@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainly.functions.columns import FEATURES
-from retainly.operators import attribution, features, models
-from retainly.operators.clean import clean_customers
+from retainly.functions.columns import FEATURES, NUMERIC_ATTRIBUTES
+from retainly.functions.distributed import exact_medians
+from retainly.operators import activity, attribution, features, lift, models, profiles, risk
+from retainly.operators.clean import (
+    binary_target, clean_customers, coerce_numeric, dedup, impute_median,
+)
 from retainly.session import (
-    find_attempt, input_digest, job_dir, log_attempt, new_attempt, stable_run_id,
+    find_attempt, input_digest, job_dir, log_attempt, new_attempt, stable_run_id, stored,
 )
-from retainly.sources import read_subscribers
+from retainly.sources import read_events, read_profiles, read_subscribers
 
 SEED = 42
 
@@ -213,12 +216,75 @@ def score_customers_batch(spark, source_dir):
     from retainly.operators.activity import latest_subscriber
     p, model = trained(spark, source_dir, models.BOOSTED)
     latest = latest_subscriber(_clean(spark, source_dir))
-    coded = features.apply_codes(latest, p.codes).select(
-        *features.ID_COLUMNS, *[F.col(c).cast("double").alias(c) for c in FEATURES],
-        F.col("Churn").cast("int").alias("churn"))
+    coded = features.model_features(latest, p.codes, [*features.ID_COLUMNS, F.col("Churn").alias("churn")])
     scaled = features.apply_scaler(coded, p.stats)
     scored = models.score(model, scaled)
     return scored.select(
         "customerID", "extracted_at", F.col("score").alias("churn_probability"), "prediction",
         F.when(F.col("score") > 0.4, "HIGH").when(F.col("score") > 0.2, "MEDIUM")
         .otherwise("LOW").alias("risk_label"), F.col("label").alias("churned"))
+
+
+def predict_profiles(spark, source_dir, output_dir: str | None = None, model=None):
+    """Score and explain what-if profiles with the boosted model, prepared as in its training.
+
+    Written beside the returned predictions: the twelve strongest features of each request with
+    their direction, and the retention actions for requests with a HIGH probability.
+    """
+    out = output_dir or job_dir(spark, "predict_profiles")
+    if model is None:
+        p, model = trained(spark, source_dir, models.BOOSTED)
+    else:
+        p = prepared(spark, source_dir)
+    medians = exact_medians(dedup(coerce_numeric(read_subscribers(spark, source_dir))), NUMERIC_ATTRIBUTES)
+    requests = read_profiles(spark, source_dir)
+    predictions, values = profiles.predict(requests, model, medians, p.codes, p.stats)
+    predictions = materialize(predictions, f"{out}/predictions")
+    profiles.strongest(values).write.parquet(f"{out}/strongest_features")
+    asked = requests.select(profiles.KEY, "requested_at").distinct()
+    risk.actions(asked.join(predictions.select(profiles.KEY, "probability"), profiles.KEY)).write.parquet(
+        f"{out}/retention_actions")
+    return predictions
+
+
+def train_with_activity(spark, source_dir, output_dir: str | None = None, **settings):
+    """Test quality of the boosted model on the profile alone and with account activity.
+
+    The activity counts of every customer record are written. ``settings`` go to both models.
+    """
+    out = output_dir or job_dir(spark, "train_with_activity")
+    clean = _clean(spark, source_dir)
+    counts = materialize(activity.activity_at_extract(read_events(spark, source_dir), clean),
+                         f"{out}/activity_counts")
+    more = (*FEATURES, *activity.ACTIVITY_FEATURES)
+    active = models.prepare(clean.join(counts, list(features.ID_COLUMNS)), seed=SEED, features=more)
+    found = []
+    for name, names in (("profile", FEATURES), ("profile_activity", more)):
+        if names is FEATURES and not settings:
+            p, model = trained(spark, source_dir, models.BOOSTED)
+        else:
+            p = prepared(spark, source_dir) if names is FEATURES else active
+            model = models.fit(models.boosted(**settings), stored(p.train, "training-rows"), names)
+        scored = stored(models.score(model, p.test, names), "scored")
+        found.append(models.evaluate(scored).select(
+            F.lit(name).alias("feature_set"), F.lit(len(names)).alias("features"),
+            F.lit(scored.count()).cast("long").alias("test_rows"), "*"))
+    return found[0].unionByName(found[1])
+
+
+def backtest_lift(spark, source_dir, **settings):
+    """Churners in each tenth by predicted risk of later extracts, scored by a boosted model that
+    knows earlier extracts only. ``settings`` go to the model."""
+    rows = stored(dedup(coerce_numeric(read_subscribers(spark, source_dir))), "distinct-rows")
+    known = F.unix_micros("extracted_at") <= F.lit(lift.time_cut(rows))
+    past, later = rows.where(known), rows.where(~known)
+    if later.isEmpty():
+        return lift.lift_by_decile(later.select(*features.ID_COLUMNS, F.lit(0).alias("label"),
+                                                F.lit(0.0).alias("score")))
+    medians = stored(exact_medians(past, NUMERIC_ATTRIBUTES), "medians")
+    codes, stats, scaled = models.learn_features(binary_target(impute_median(past, medians=medians)))
+    train = stored(models.smote(stored(scaled, "past-rows"), FEATURES, seed=SEED), "training-rows")
+    model = models.fit(models.boosted(**settings), train)
+    test = models.unseen_features(binary_target(later), medians, codes, stats,
+                                  [*features.ID_COLUMNS, F.col("Churn").alias("churn")])
+    return lift.lift_by_decile(stored(models.score(model, test), "scored"))

@@ -90,6 +90,14 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{work_dir(spark)}/{job}/{run_id or uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder of ``job`` and read back: computed once,
+    however often it is used, and re-read if an executor is lost."""
+    path = job_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stable_run_id(*parts: str) -> str:
     """Run id derived from the job inputs, so running a job again resumes it."""
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]

@@ -46,10 +46,18 @@ REQUEST_SCHEMA = T.StructType([
     T.StructField("Partner", S), T.StructField("PaperlessBilling", S),
 ])
 
+# What-if scoring requests with every attribute that the churn models use.
+PROFILE_SCHEMA = T.StructType([
+    *[REQUEST_SCHEMA[c] for c in ("request_id", "requested_at", "caller")],
+    *[SUBSCRIBER_SCHEMA[c] for c in SUBSCRIBER_SCHEMA.names
+      if c not in ("customerID", "Churn", "signup_ts", "extracted_at")],
+])
+
 SCHEMAS = {
     "subscribers": SUBSCRIBER_SCHEMA,
     "account_events": EVENT_SCHEMA,
     "score_requests": REQUEST_SCHEMA,
+    "profile_requests": PROFILE_SCHEMA,
 }
 
 
@@ -74,3 +82,7 @@ def read_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def read_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "score_requests")
+
+
+def read_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "profile_requests")

@@ -10,7 +10,7 @@ import pytest
 
 from retainly.session import build_session
 
-TABLES = ("subscribers", "account_events", "score_requests")
+TABLES = ("subscribers", "account_events", "score_requests", "profile_requests")
 
 
 def data_root() -> str:
