@@ -5,7 +5,7 @@ of a group through one task. The helpers here keep the heavy work spread:
 
 * ``exact_percentiles`` first shrinks the data to a value histogram with a
   fully distributed hash aggregate (map-side combine), then finds the order
-  statistics with running totals over range partitions of the histogram.
+  statistics by the sizes of its value ranges and looks only into those that hold one.
 * ``global_row_number`` numbers rows in a total order with a range shuffle,
   per-partition positions and a prefix sum over partition sizes, so no task
   ever holds more than one range partition.
@@ -41,55 +41,50 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
     a group without values yields nulls. Returns ``keys`` plus one column per
     probability (named by ``names``) and ``n`` (the count of values).
 
-    The rows are first reduced to a histogram (value, frequency) per group;
-    the order statistics are then located with distributed running totals, so
-    no task holds a whole group.
+    The rows are first reduced to a histogram (value, frequency) per group,
+    cut into ranges of values. The sizes of the ranges tell which of them hold
+    the two values around a percentile, and only those are looked into.
     """
-    names = list(names or [f"p{int(round(p * 100))}" for p in probs])
-    keys = list(keys)
+    names, keys = list(names or [f"p{int(round(p * 100))}" for p in probs]), list(keys)
     hist = (df.where(F.col(value).isNotNull())
             .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_freq")))
     _ensure_checkpoint_dir(df)
-    return _percentiles_by_running_totals(hist.checkpoint(eager=True), value, probs, keys, names)
+    # Checkpointed before it is dealt out, because finding the ranges reads it once more.
+    ranged = (hist.checkpoint(eager=True).repartitionByRange(*keys, value)
+              .withColumn("_pid", F.spark_partition_id())).checkpoint(eager=True)
+    return _percentiles_of_ranges(ranged, value, probs, keys, names)
 
 
-def _percentiles_by_running_totals(hist: DataFrame, value: str, probs: Sequence[float],
-                                   keys: list[str], names: list[str]) -> DataFrame:
-    """Exact interpolated percentiles from a (keys, value, _freq) histogram.
+def _percentiles_of_ranges(ranged: DataFrame, value: str, probs: Sequence[float],
+                           keys: list[str], names: list[str]) -> DataFrame:
+    """Exact interpolated percentiles from a (keys, value, _freq) histogram whose ranges of
+    (keys, value) are numbered by ``_pid``.
 
-    A running total of frequencies over (keys, value) gives every histogram
-    row the rank range it covers; each percentile needs the values at ranks
-    floor(p (n - 1)) and ceil(p (n - 1)) of its group, found by joining the
-    histogram with a few target rows per group.
+    Each percentile needs the values at ranks floor(p (n - 1)) and ceil(p (n - 1)) of its group.
     """
-    sizes = hist.groupBy(*keys).agg(F.sum("_freq").alias("n"))
-    ordered = [*[F.col(k) for k in keys], F.col(value)]
-    ranked = running_totals(hist, ordered, "_freq", "_before_all")
-    if keys:
-        starts = running_totals(sizes, [F.col(k) for k in keys], "n", "_start")
-        ranked = ranked.join(starts.select(*keys, "_start", "n"), keys)
-    else:
-        ranked = ranked.crossJoin(sizes.select(F.lit(0).alias("_start"), "n"))
-    ranked = ranked.withColumn("_before", F.col("_before_all") - F.col("_start"))
-    targets = sizes.select(*keys, "n", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)
-    ])).alias("_t")).select(
-        *keys, F.col("_t.i").alias("_i"),
-        (F.col("_t.p") * (F.col("n") - 1)).alias("_pos"))
-    targets = targets.withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
-
-    def covers(rank: Column) -> Column:
-        return (F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_freq"))
-
-    joined = ranked.drop("n").join(targets, keys) if keys else ranked.drop("n").crossJoin(targets)
-    picked = joined.where(covers(F.col("_lo")) | covers(F.col("_hi"))).groupBy(
-        *keys, "_i", "_pos", "_lo").agg(
-        F.max(F.when(covers(F.col("_lo")), F.col(value))).alias("_vlo"),
-        F.max(F.when(covers(F.col("_hi")), F.col(value))).alias("_vhi"))
-    interp = picked.select(*keys, "_i", (F.col("_vlo") + (F.col("_pos") - F.col("_lo"))
-                                         * (F.col("_vhi") - F.col("_vlo"))).alias("_q"))
-    wide = interp.groupBy(*keys).pivot("_i", list(range(len(probs)))).agg(F.first("_q"))
-    out = sizes.join(wide, keys, "left") if keys else sizes.crossJoin(wide)
+    group = Window.partitionBy(*keys)
+    # One row per range, and one more for each further group in it.
+    sizes = ranged.groupBy(*keys, "_pid").agg(F.sum("_freq").alias("_size"))
+    sizes = sizes.withColumn("n", F.sum("_size").over(group)).withColumn("_before", F.coalesce(
+        F.sum("_size").over(group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    position = F.col("_p") * (F.col("n") - 1)
+    wanted = sizes.withColumn("_i", F.explode(F.array(*[F.lit(i) for i in range(len(probs))]))).withColumn(
+        "_p", F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1)).withColumn(
+        "_rank", F.explode(F.array_distinct(F.array(F.floor(position), F.ceil(position)))))
+    wanted = wanted.where((F.col("_rank") >= F.col("_before"))
+                          & (F.col("_rank") < F.col("_before") + F.col("_size")))
+    inside = Window.partitionBy(*keys, "_pid").orderBy(value)
+    upto = ranged.join(wanted.select(*keys, "_pid").distinct(), [*keys, "_pid"], "left_semi").withColumn(
+        "_upto", F.sum("_freq").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+    place = F.col("_rank") - F.col("_before")
+    found = upto.join(wanted, [*keys, "_pid"]).where(
+        (place < F.col("_upto")) & (place >= F.col("_upto") - F.col("_freq")))
+    low, high = F.min(value), F.max(value)
+    between = found.groupBy(*keys, "_i").agg(
+        (low + F.first(position - F.floor(position)) * (high - low)).alias("_q"))
+    wide = between.groupBy(*keys).pivot("_i", list(range(len(probs)))).agg(F.first("_q"))
+    counts = sizes.groupBy(*keys).agg(F.sum("_size").alias("n"))
+    out = counts.join(wide, keys, "left") if keys else counts.crossJoin(wide)
     return out.select(*keys, *[F.col(str(i)).alias(name) for i, name in enumerate(names)], "n")
 
 
