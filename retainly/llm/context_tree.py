@@ -8,14 +8,18 @@ Context-tree weighting mixes them: the weight of a length follows from how well
 the estimates of all longer contexts together predicted the training texts. So
 short contexts decide where data is thin, and long ones where it is plentiful.
 
-The counts of all byte sequences of ``DEPTH`` + 1 and fewer are taken over all
-training texts. The tree that goes to the tasks is bounded: of each length the
-sequences above a count are kept, and the others count as one unseen context.
+The tree holds every context of the training texts, however rare. Sequences with
+the same ``SHARED`` latest bytes of context form a branch that one task can weigh
+alone; the driver joins the branches at their few short contexts, and a second
+pass takes the weights back down to a probability for every byte sequence of the
+corpus. The most frequent sequences, one for each slot of a table of fixed size,
+go to all tasks that score texts; the others are joined by sequence.
 
 A unigram model of whole words gives a base score to compare with. Its frequent
 words, a bounded number, go to all tasks; the others are joined by word.
 
-A null text has no words: only its end is scored.
+A null text has no words: only its end is scored. Rows are scored one by one, also
+where they repeat or share an id. Without training texts each decision is even.
 """
 
 from __future__ import annotations
@@ -34,10 +38,14 @@ from retainly.llm.common import BATCH_BYTES, corpus_table, each_text, id_hash, s
 
 #: Bytes of context, and the mark before and after each text (never part of UTF-8).
 DEPTH, MARK = 5, 0xFF
-#: Byte sequences of one length, and frequent words, that go to all tasks, at most.
-MAX_SEQUENCES, MAX_WORDS = 400_000, 300_000
-#: Slots (as a power of two) of the table of known sequences.
-SLOT_BITS = 20
+#: Latest bytes of context that the sequences of a branch share. A branch has at most 2**24.
+SHARED = 3
+#: Sequences that a task weighs together, about.
+BRANCH_ROOM = 200_000
+#: Frequent words that go to all tasks, at most.
+MAX_WORDS = 300_000
+#: Slots (as a power of two) of the table of frequent sequences, and the mark of an empty one.
+SLOT_BITS, FREE = 22, np.uint64(2 ** 64 - 1)
 #: Weight that the base model adds to each word's count.
 SMOOTHING = 0.1
 END = chr(MARK)
@@ -97,15 +105,73 @@ def without_oldest(nodes: np.ndarray, depth: int) -> np.ndarray:
     return nodes & np.uint64((1 << 8 * depth) - 1)
 
 
+@dataclass
+class Level:
+    """The sorted nodes of contexts of one length, how often a zero and a one came after them,
+    and the log-probability that the subtree from there gives all these bits (``weighted``).
+    ``share`` is the weight that the node's own estimate has against longer contexts."""
+
+    nodes: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    weighted: np.ndarray
+    share: np.ndarray
+
+    @classmethod
+    def weigh(cls, nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray,
+              below: np.ndarray | None = None) -> Level:
+        """``below`` has the summed log-probabilities of the next longer contexts, if there are any."""
+        own = log_estimate(zeros, ones)
+        if below is None:
+            return cls(nodes, zeros, ones, own, np.ones(len(own)))
+        weighted = np.logaddexp(own, below) - np.log(2)
+        return cls(nodes, zeros, ones, weighted, np.exp(own - np.log(2) - weighted))
+
+    def parents(self, depth: int) -> tuple[np.ndarray, ...]:
+        """Nodes without the oldest of their ``depth`` bytes, with the sums of their zeros, ones
+        and weighted log-probabilities."""
+        nodes, where = np.unique(without_oldest(self.nodes, depth), return_inverse=True)
+        return nodes, *(np.bincount(where, x, len(nodes)).astype(float)
+                         for x in (self.zeros, self.ones, self.weighted))
+
+
+def branch_levels(codes: np.ndarray, seen: np.ndarray) -> list[Level]:
+    """Levels of the contexts from ``SHARED`` to ``DEPTH`` bytes of one or more branches."""
+    parts = list(decisions(codes))
+    nodes = np.unique(np.concatenate([n for n, _ in parts]))
+    sides = np.zeros((2, len(nodes)))
+    for node, bit in parts:
+        where = np.searchsorted(nodes, node)
+        for side in (0, 1):
+            sides[side] += np.bincount(where, seen * (bit == side), len(nodes))
+    levels = [Level.weigh(nodes, *sides)]
+    for depth in range(DEPTH, SHARED, -1):
+        levels.insert(0, Level.weigh(*levels[0].parents(depth)))
+    return levels
+
+
 @dataclass
 class Tree:
-    """By context length: sorted nodes, and the probability of a one where the context goes
-    no further. Known sequences have a slot with their log10 probability."""
+    """By context length, shortest first: the sorted nodes, the probability of a one mixed from
+    the contexts up to there, and the weight left to longer ones."""
 
     nodes: list[np.ndarray]
-    ones: list[np.ndarray]
-    known: np.ndarray = None
-    scores: np.ndarray = None
+    mixed: list[np.ndarray]
+    rest: list[np.ndarray]
+
+    def with_levels(self, levels: list[Level]) -> Tree:
+        """This tree and the next longer contexts."""
+        tree = Tree(list(self.nodes), list(self.mixed), list(self.rest))
+        for level in levels:
+            mixed, rest = np.zeros(len(level.nodes)), np.ones(len(level.nodes))
+            if depth := len(tree.nodes):
+                parent = find(tree.nodes[-1], without_oldest(level.nodes, depth))
+                mixed, rest = tree.mixed[-1][parent], tree.rest[-1][parent]
+            one = (level.ones + 0.5) / (level.zeros + level.ones + 1)
+            tree.nodes.append(level.nodes)
+            tree.mixed.append(mixed + rest * level.share * one)
+            tree.rest.append(rest * (1 - level.share))
+        return tree
 
     def evaluate(self, codes: np.ndarray) -> np.ndarray:
         """log10 probability of each sequence's last byte after the others."""
@@ -115,75 +181,24 @@ class Tree:
             open_ = np.arange(len(codes))
             for depth in range(len(self.nodes) - 1, -1, -1):
                 at = find(self.nodes[depth], without_oldest(node[open_], depth + 1))
-                one[open_[at >= 0]] = self.ones[depth][at[at >= 0]]
-                open_ = open_[at < 0]
+                known, at = open_[at >= 0], at[at >= 0]
+                one[known] = self.mixed[depth][at] + self.rest[depth][at] * 0.5
+                open_ = np.setdiff1d(open_, known, assume_unique=True)
+            one = np.clip(one, 1e-9, 1 - 1e-9)
             total += np.log10(np.where(bit == 1, one, 1 - one))
         return total
 
-    def score(self, codes: np.ndarray) -> np.ndarray:
-        slots = slot(codes)
-        found = self.scores[slots].astype(float)
-        new = np.flatnonzero(self.known[slots] != codes)
-        distinct, inverse = np.unique(codes[new], return_inverse=True)
-        found[new] = self.evaluate(distinct)[inverse]
-        return found
-
-
-def slot(codes: np.ndarray) -> np.ndarray:
-    return codes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)
-
-
-def grow(levels: list[tuple[np.ndarray, np.ndarray]]) -> Tree:
-    """The weighted tree of (sequences, counts) by context length, 0 first."""
-    nodes, counts = [], []
-    for codes, seen in levels:
-        parts = list(decisions(codes))
-        every = np.unique(np.concatenate([np.unique(n) for n, _ in parts]))
-        sides = np.zeros((2, len(every)))
-        for node, bit in parts:
-            where = np.searchsorted(every, node)
-            for side in (0, 1):
-                sides[side] += np.bincount(where, seen * (bit == side), len(every))
-        nodes.append(every)
-        counts.append(sides)
-    stop = [None] * len(levels)  # log of the share that the node's own estimate has
-    inner = None
-    for depth in range(len(levels) - 1, -1, -1):
-        zeros, ones = counts[depth]
-        own = log_estimate(zeros, ones)
-        if inner is None:
-            stop[depth], weighted = np.zeros(len(own)), own
-        else:
-            parent = find(nodes[depth], without_oldest(nodes[depth + 1], depth + 1))
-            kept = parent >= 0
-            below, left = np.bincount(parent[kept], inner[kept], len(own)), []
-            for mine, theirs in zip((zeros, ones), counts[depth + 1]):
-                left.append(np.maximum(mine - np.bincount(parent[kept], theirs[kept], len(own)), 0))
-            below += log_estimate(*left)
-            weighted = np.logaddexp(own, below) - np.log(2)
-            stop[depth] = own - np.log(2) - weighted
-        inner = weighted
-    result, mixed, rest = [], None, None
-    for depth, (zeros, ones) in enumerate(counts):
-        one = (ones + 0.5) / (zeros + ones + 1)
-        if depth:
-            parent = find(nodes[depth - 1], without_oldest(nodes[depth], depth))
-            mixed, rest = np.where(parent >= 0, mixed[parent], 0), np.where(parent >= 0, rest[parent], 1)
-        else:
-            mixed, rest = np.zeros(len(one)), np.ones(len(one))
-        share = np.exp(stop[depth])
-        mixed, rest = mixed + rest * share * one, rest * (1 - share)
-        result.append(np.clip(mixed + rest * 0.5, 1e-9, 1 - 1e-9))
-    tree = Tree(nodes, result)
-    codes, seen = levels[-1]
-    order = np.argsort(seen, kind="stable")  # of those that share a slot the most frequent stays
-    codes = codes[order]
-    tree.known = np.zeros(1 << SLOT_BITS, np.uint64)
-    tree.scores = np.zeros(1 << SLOT_BITS, np.float32)
-    tree.known[slot(codes)] = codes
-    tree.scores[slot(codes)] = tree.evaluate(codes)
-    tree.scores[tree.known == 0] = tree.evaluate(np.zeros(1, np.uint64))[0]
-    return tree
+
+def crown(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> Tree:
+    """The tree of contexts shorter than ``SHARED``, from the summed branches of its longest ones."""
+    levels = [Level.weigh(nodes, zeros, ones, below)]
+    for depth in range(SHARED - 1, 0, -1):
+        levels.insert(0, Level.weigh(*levels[0].parents(depth)))
+    return Tree([], [], []).with_levels(levels)
+
+
+def slot(codes: np.ndarray, bits: int) -> np.ndarray:
+    return codes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)
 
 
 def _most(counts: DataFrame, room: int) -> Column:
@@ -199,11 +214,19 @@ def _most(counts: DataFrame, room: int) -> Column:
     return F.col("n") >= 2.0 ** least
 
 
+HELD_OUT = np.uint64(1 << 8 * (DEPTH + 1))
+
+
 def _count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Byte sequences and how often they occur; those of held-out texts carry a mark."""
     for batch in batches:
+        mark = np.where(batch["training"].to_numpy(zero_copy_only=False), np.uint64(0), HELD_OUT)
+        done = 0
         for texts in text_batches(batch["text"], 4 * BATCH_BYTES):
-            codes, n = np.unique(sequences([words_of(t) for t in texts.to_pylist()])[0],
-                                 return_counts=True)
+            codes, stops = sequences([words_of(t) for t in texts.to_pylist()])
+            marks = np.repeat(mark[done:done + len(texts)], np.diff(stops))
+            done += len(texts)
+            codes, n = np.unique(codes | marks, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)],
                                              ["code", "n"])
 
@@ -220,23 +243,50 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["word", "n"])
 
 
-def learn_tree(texts: DataFrame) -> Tree:
-    """The context tree of all ``texts`` (text)."""
-    deepest = stored(texts.mapInArrow(_count_sequences, "code long, n long")
-                     .groupBy("code").agg(F.sum("n").alias("n")), "byte-sequences")
-    levels = []
-    for depth in range(DEPTH + 1):
-        code = F.col("code").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
-        counts = deepest if depth == DEPTH else deepest.groupBy(code.alias("code")).agg(
-            F.sum("n").alias("n"))
-        found = counts.where(_most(counts, MAX_SEQUENCES)).toArrow()
-        codes = found["code"].to_numpy().view(np.uint64)
-        order = np.argsort(codes)
-        levels.append((codes[order], found["n"].to_numpy()[order]))
-    return grow(levels)
-
-
-def score_documents(docs: DataFrame, training: Column) -> DataFrame:
+def _branch_sums(branch: pa.Table) -> pa.Table:
+    seen = branch["seen"].to_numpy()
+    level = branch_levels(branch["code"].to_numpy().view(np.uint64)[seen > 0], seen[seen > 0])[0]
+    nodes, *sums = level.parents(SHARED)
+    return pa.table([pa.array(nodes.view(np.int64)), *map(pa.array, sums)],
+                    ["node", "zeros", "ones", "below"])
+
+
+def sequence_scores(docs: DataFrame, slot_bits: int) -> DataFrame:
+    """log10 probability (score) of the last byte of every sequence (code) of ``docs`` (text,
+    training) under the tree of the training texts; with how often it occurs (n) and its slot."""
+    marked = docs.mapInArrow(_count_sequences, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    held_out = F.col("code") >= int(HELD_OUT)
+    counts = stored(marked.groupBy(F.col("code").bitwiseAND(F.lit(int(HELD_OUT) - 1)).alias("code")).agg(
+        F.sum("n").alias("n"), F.sum(F.when(held_out, 0).otherwise(F.col("n"))).alias("seen")),
+        "byte-sequences")
+    context = F.shiftright("code", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
+    branch = F.pmod(F.xxhash64(context), F.lit(counts.count() // BRANCH_ROOM + 1))
+    sums = (counts.groupBy(branch).applyInArrow(_branch_sums, "node long, zeros double, ones double, below double")
+            .groupBy("node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).orderBy("node").toArrow())
+    top = docs.sparkSession.sparkContext.broadcast(crown(
+        sums["node"].to_numpy().view(np.uint64), *[sums[c].to_numpy() for c in ("zeros", "ones", "below")]))
+
+    def evaluate(branch: pa.Table) -> pa.Table:
+        codes, seen = branch["code"].to_numpy().view(np.uint64), branch["seen"].to_numpy()
+        tree = top.value.with_levels(branch_levels(codes[seen > 0], seen[seen > 0]))
+        return pa.table([branch["code"], branch["n"], pa.array(slot(codes, slot_bits).astype(np.int64)),
+                         pa.array(tree.evaluate(codes))], ["code", "n", "slot", "score"])
+
+    return stored(counts.groupBy(branch).applyInArrow(evaluate, "code long, n long, slot long, score double"),
+                  "sequence-scores")
+
+
+def slot_table(scores: DataFrame, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent sequence of each slot, and its score."""
+    best = scores.groupBy("slot").agg(F.max(F.struct("n", "code", "score")).alias("b")).select(
+        "slot", "b.code", F.col("b.score").cast("float").alias("score")).toArrow()
+    known, values = np.full(1 << slot_bits, FREE), np.zeros(1 << slot_bits, np.float32)
+    known[best["slot"].to_numpy()] = best["code"].to_numpy().view(np.uint64)
+    values[best["slot"].to_numpy()] = best["score"].to_numpy()
+    return known, values
+
+
+def score_documents(docs: DataFrame, training: Column, slot_bits: int = SLOT_BITS) -> DataFrame:
     """Scores of all ``docs`` (doc_id, text) under models of those where ``training`` holds.
 
     Columns: doc_id, n_tokens (words and the end), n_known (of them seen in training),
@@ -249,18 +299,24 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     weigh = np.log10(total + SMOOTHING * (distinct + 1))
     often = counts.where(_most(counts, MAX_WORDS)).toArrow()
     often = dict(zip(often["word"].to_pylist(), np.log10(often["n"].to_numpy() + SMOOTHING).tolist()))
-    context = docs.sparkSession.sparkContext
-    model = context.broadcast((often, learn_tree(learnt_from)))
+    by_sequence = sequence_scores(docs.select("text", F.coalesce(training, F.lit(False)).alias("training")),
+                                  slot_bits)
+    model = docs.sparkSession.sparkContext.broadcast((often, slot_table(by_sequence, slot_bits)))
 
     def per_task():
-        frequent, tree = model.value
+        frequent, (sequence, value) = model.value
         known = frequent.get
         ended = END.encode("latin-1")
 
         def work(texts: pa.Array) -> pa.Array:
             words = [words_of(t) for t in texts.to_pylist()]
             codes, stops = sequences(words)
-            sums = np.concatenate([[0.0], np.cumsum(tree.score(codes))])
+            slots = slot(codes, slot_bits)
+            hit = sequence[slots] == codes
+            sums = np.concatenate([[0.0], np.cumsum(np.where(hit, value[slots], 0), dtype=float)])
+            others = pa.ListArray.from_arrays(
+                pa.array(np.concatenate([[0], np.cumsum(~hit)])[stops].astype(np.int32)),
+                pa.array(codes[~hit].view(np.int64)))
             tokens, seen, base, rare = [], [], [], []
             for found in words:
                 found.append(ended)
@@ -272,13 +328,13 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
                 base.append(sum(s for s in scores if s is not None) if missing else sum(scores))
             return pa.StructArray.from_arrays(
                 [pa.array(tokens, pa.int64()), pa.array(seen, pa.int64()), pa.array(base, pa.float64()),
-                 pa.array(sums[stops[1:]] - sums[stops[:-1]]), pa.array(rare, pa.list_(pa.binary()))],
-                ["n_tokens", "seen", "base", "score", "rare"])
+                 pa.array(sums[stops[1:]] - sums[stops[:-1]]), pa.array(rare, pa.list_(pa.binary())),
+                 others], ["n_tokens", "seen", "base", "score", "rare", "others"])
 
         return work
 
     scored = each_text(per_task, "struct<n_tokens:long,seen:long,base:double,score:double,"
-                                 "rare:array<binary>>", 2 * BATCH_BYTES)
+                                 "rare:array<binary>,others:array<long>>", 2 * BATCH_BYTES)
     rows = stored(docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
                               scored(F.col("text")).alias("s")).select("doc_id", "row", "s.*"),
                   "text-scores")
@@ -286,11 +342,14 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     found = (rare.join(counts, "word", "left").groupBy("row").agg(
         F.count("n").alias("more"),
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rest")))
-    return rows.join(found, "row", "left").select(
+    others = (rows.select("row", F.explode("others").alias("code")).join(by_sequence, "code")
+              .groupBy("row").agg(F.sum(by_sequence["score"]).alias("less_frequent")))
+    return rows.join(found, "row", "left").join(others, "row", "left").select(
         "doc_id", "n_tokens", (F.col("seen") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("rest", F.lit(0.0)) - F.col("n_tokens") * float(weigh))
-        .alias("base_score"), "score")
+        .alias("base_score"),
+        (F.col("score") + F.coalesce("less_frequent", F.lit(0.0))).alias("score"))
 
 
 def score_corpus(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -73,19 +73,82 @@ def test_words_that_offend_only_together(spark):
     assert len(got) == 4 and all((r.s.score >= 0.5) == r.label for r in got)
 
 
+def whole_tree(texts):
+    """The context tree of a few texts, grown in one piece."""
+    codes, n = np.unique(context_tree.sequences([t.split() for t in texts])[0], return_counts=True)
+    levels = context_tree.branch_levels(codes, n)
+    return context_tree.crown(*levels[0].parents(context_tree.SHARED)).with_levels(levels)
+
+
+def plain_probability(texts, code):
+    """Context-tree weighting of one byte after five others, straight from its definition."""
+    seen = context_tree.sequences([t.split() for t in texts])[0].tolist()
+    context, byte = code >> 8, code & 255
+
+    def estimate(bits):
+        zeros, ones, p = 0, 0, 1.0
+        for b in bits:
+            p *= ((ones if b else zeros) + 0.5) / (zeros + ones + 1)
+            zeros, ones = zeros + (b == 0), ones + (b == 1)
+        return p
+
+    def weighted(depth, past):  # past: (context, bit) in any order
+        own = estimate([b for _, b in past])
+        if depth == context_tree.DEPTH or not past:
+            return own
+        parts = {}
+        for c, b in past:
+            parts.setdefault(c >> 8 * depth & 255, []).append((c, b))
+        return (own + np.prod([weighted(depth + 1, p) for p in parts.values()])) / 2
+
+    total = 1.0
+    for bit in range(7, -1, -1):
+        past = [(c >> 8, c >> bit & 1) for c in seen if (c & 255) >> bit + 1 == byte >> bit + 1]
+        total *= weighted(0, past + [(context, byte >> bit & 1)]) / weighted(0, past)
+    return total
+
+
+def test_context_tree_follows_its_definition():
+    texts = [b"to be or not to be", b"to bee"]
+    tree = whole_tree(texts)
+    codes = np.unique(context_tree.sequences([t.split() for t in texts])[0])
+    want = [np.log10(plain_probability(texts, int(c))) for c in codes]
+    assert np.allclose(tree.evaluate(codes), want)
+
+
 def test_context_tree_is_a_distribution_and_learns(spark, odd):
     texts = [b"the cat sat on the mat", b"the dog sat on the log"] * 30
-    codes, n = np.unique(context_tree.sequences([t.split() for t in texts])[0], return_counts=True)
-    levels = []
-    for depth in range(context_tree.DEPTH + 1):
-        short, where = np.unique(codes & np.uint64((1 << 8 * (depth + 1)) - 1), return_inverse=True)
-        levels.append((short, np.bincount(where, n)))
-    tree = context_tree.grow(levels)
+    tree = whole_tree(texts)
     for context in (b"e cat", b"zzzzz", b"\xff" * 5):
         after = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
         assert abs((10 ** tree.evaluate(after)).sum() - 1) < 1e-6
-    score = [tree.score(context_tree.sequences([t.split()])[0]).sum()
+    score = [tree.evaluate(context_tree.sequences([t.split()])[0]).sum()
              for t in (b"the cat sat on the log", b"xq zv kkj wpp qq zx vvb")]
     assert score[0] > score[1] / 4
     rows = context_tree.score_documents(odd, F.lit(True)).toPandas()
     assert len(rows) == 4 and set(rows.train_tokens) == {20_006} and (rows.n_tokens == rows.n_known).all()
+
+
+@pytest.mark.parametrize("slot_bits, room", [(22, 200_000), (6, 50)])
+def test_scores_of_texts_equal_the_whole_tree(spark, monkeypatch, slot_bits, room):
+    monkeypatch.setattr(context_tree, "BRANCH_ROOM", room)
+    rng = np.random.default_rng(6)
+    # Made-up texts; the last ones are held out and hold words of their own.
+    words = ["river", "stone", "Ärger", "日本", "the", "a", "x\x00y"]
+    rows = [(i, " ".join(rng.choice(words + ["otter"] * (i > 50), 12)), "x", 1) for i in range(60)] + [(60, None, "y", 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, code string, score int").select("doc_id", "text")
+    got = context_tree.score_documents(docs, F.col("doc_id") < 50, slot_bits).toPandas().set_index("doc_id")
+    tree = whole_tree([b" ".join(context_tree.words_of(t)) for _, t, *_ in rows[:50]])
+    counts = {}
+    for _, t, *_ in rows[:50]:
+        for w in [*context_tree.words_of(t), None]:
+            counts[w] = counts.get(w, 0) + 1
+    total = sum(counts.values())
+    for i, text, *_ in rows:
+        found = context_tree.words_of(text or "")
+        want = tree.evaluate(context_tree.sequences([found])[0]).sum()
+        base = sum(np.log10((counts.get(w, 0) + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in [*found, None])
+        assert np.isclose(got.score[i], want, rtol=1e-5) and np.isclose(got.base_score[i], base)
+    untrained = context_tree.score_documents(docs, F.lit(False)).toPandas().set_index("doc_id")
+    assert np.isclose(untrained.score[60], 8 * np.log10(0.5)) and (untrained.n_known == 0).all()
+    assert context_tree.score_documents(docs.where("false"), F.lit(True)).count() == 0
