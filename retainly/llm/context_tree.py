@@ -222,7 +222,7 @@ def _count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         mark = np.where(batch["training"].to_numpy(zero_copy_only=False), np.uint64(0), HELD_OUT)
         done = 0
-        for texts in text_batches(batch["text"], 4 * BATCH_BYTES):
+        for texts in text_batches(batch["text"], 2 * BATCH_BYTES):
             codes, stops = sequences([words_of(t) for t in texts.to_pylist()])
             marks = np.repeat(mark[done:done + len(texts)], np.diff(stops))
             done += len(texts)
@@ -334,7 +334,7 @@ def score_documents(docs: DataFrame, training: Column, slot_bits: int = SLOT_BIT
         return work
 
     scored = each_text(per_task, "struct<n_tokens:long,seen:long,base:double,score:double,"
-                                 "rare:array<binary>,others:array<long>>", 2 * BATCH_BYTES)
+                                 "rare:array<binary>,others:array<long>>")
     rows = stored(docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
                               scored(F.col("text")).alias("s")).select("doc_id", "row", "s.*"),
                   "text-scores")
