@@ -64,7 +64,10 @@ def sequences(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     stops = np.cumsum([0, *map(len, raw)])
     found = np.zeros(len(data), np.uint64)
     for back in range(DEPTH + 1):
-        found[back:] |= data[:len(data) - back].astype(np.uint64) << np.uint64(8 * back)
+        part = data[:len(data) - back].astype(np.uint64)
+        part <<= np.uint64(8 * back)  # in place: these arrays are the largest of a task
+        found[back:] |= part
+    del part
     scored = np.ones(len(data), bool)
     scored[(stops[:-1, None] + np.arange(DEPTH)).ravel()] = False
     return found[scored], stops - DEPTH * np.arange(len(stops))
@@ -224,11 +227,13 @@ def _count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         done = 0
         for texts in text_batches(batch["text"], 2 * BATCH_BYTES):
             codes, stops = sequences([words_of(t) for t in texts.to_pylist()])
-            marks = np.repeat(mark[done:done + len(texts)], np.diff(stops))
+            codes |= np.repeat(mark[done:done + len(texts)], np.diff(stops))
             done += len(texts)
-            codes, n = np.unique(codes | marks, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)],
-                                             ["code", "n"])
+            codes.sort()
+            first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(codes[first].view(np.int64)), pa.array(np.diff(first, append=len(codes)))],
+                ["code", "n"])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
