@@ -3,7 +3,7 @@
 Each synthetic row lies on the segment between a minority row and one of its
 k nearest minority neighbours (Euclidean distance over the feature vector).
 
-Exact k-nearest-neighbour search without comparing all pairs:
+Exact k-nearest-neighbour search that skips pairs too far apart in one direction:
 
 1. Project every point on a direction u (the first principal component);
    |u . (x - y)| <= ||x - y||, so points farther apart along u than a known
@@ -19,7 +19,8 @@ Exact k-nearest-neighbour search without comparing all pairs:
    kept. Every point within r of the query is inspected, so the result is
    exact; ties in distance are broken by neighbour id.
 
-Work per point is bounded by the points in its slab, and no task holds more
+Work per point follows the points in its slab. With many features and no clusters
+slabs are wide, and most pairs of minority rows are compared. No task holds more
 than one range partition plus the queries sent to it.
 """
 
