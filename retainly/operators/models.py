@@ -1,4 +1,4 @@
-"""Churn classifiers on Spark ML, their scores and their test quality.
+"""Churn classifiers, their scores and their test quality.
 
 Preparation follows one fixed order: clean -> label codes -> population
 scaling -> stratified 80/20 split -> synthetic minority rows added to the
@@ -10,12 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import (
-    GBTClassifier, LogisticRegression, RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainly.functions.columns import FEATURES
@@ -25,6 +23,7 @@ from retainly.operators.clean import coerce_numeric, impute_median
 from retainly.operators.features import (
     ID_COLUMNS, apply_scaler, label_codes, model_features, scaler_stats, stratified_split,
 )
+from retainly.operators.trees import Boosted, Forest, TreeModel
 from retainly.session import stored
 
 LOGISTIC = "Logistic Regression"
@@ -113,29 +112,17 @@ def logistic(train_rows: int, inverse_reg: float = 1.0, max_iter: int = 1000):
                               elasticNetParam=0.0, standardization=False)
 
 
-def forest(num_trees: int = 200, max_depth: int = 30, seed: int = 42):
-    """Bootstrap random forest; depth is capped at Spark's limit of 30."""
-    return RandomForestClassifier(featuresCol="features", labelCol="churn", numTrees=num_trees,
-                                  maxDepth=max_depth, featureSubsetStrategy="sqrt",
-                                  bootstrap=True, seed=seed, cacheNodeIds=True,
-                                  maxMemoryInMB=1024)
-
-
-def boosted(rounds: int = 300, step: float = 0.05, depth: int = 6, sample: float = 0.8,
-            seed: int = 42):
-    """Gradient boosted trees for log loss with row and feature subsampling."""
-    return GBTClassifier(featuresCol="features", labelCol="churn", maxIter=rounds,
-                         stepSize=step, maxDepth=depth, subsamplingRate=sample,
-                         featureSubsetStrategy=str(sample), seed=seed, cacheNodeIds=True)
-
-
 def fit(estimator, train: DataFrame, features: Sequence[str] = FEATURES):
+    if isinstance(estimator, (Boosted, Forest)):
+        return estimator.fit(train, features)
     return estimator.fit(_assembled(train, features))
 
 
 def probability(model, rows: DataFrame, keep: Sequence[str | Column],
                 features: Sequence[str] = FEATURES, name: str = "probability") -> DataFrame:
     """``keep`` and the predicted churn probability of each row."""
+    if isinstance(model, TreeModel):
+        return rows.select(*keep, model.probability(features).alias(name))
     scored = model.transform(_assembled(rows, features))
     return scored.select(*keep, vector_to_array("probability")[1].alias(name))
 
@@ -151,19 +138,24 @@ def estimator(which: str, train_rows: int, **params):
     if which == LOGISTIC:
         return logistic(train_rows, **params)
     if which == FOREST:
-        return forest(**params)
+        return Forest(**params)
     if which == BOOSTED:
-        return boosted(**params)
+        return Boosted(**params)
     raise ValueError(f"unknown model {which!r}")
 
 
-MODEL_CLASSES = {LOGISTIC: "LogisticRegressionModel", FOREST: "RandomForestClassificationModel",
-                 BOOSTED: "GBTClassificationModel"}
+def save_model(model, path: str) -> None:
+    """Write ``model`` to the new folder ``path``."""
+    if isinstance(model, TreeModel):
+        model.save(path)
+    else:
+        model.write().save(path)
 
 
-def load_model(which: str, path: str):
-    from pyspark.ml import classification
-    return getattr(classification, MODEL_CLASSES[which]).load(path)
+def load_model(spark: SparkSession, which: str, path: str):
+    if which == LOGISTIC:
+        return LogisticRegressionModel.load(path)
+    return TreeModel.load(spark, path, log_odds=which == BOOSTED)
 
 
 def train_and_score(prepared: Prepared, which: str, **params) -> tuple[object, DataFrame]:

@@ -70,14 +70,14 @@ def trained(spark: SparkSession, source_dir: str, which: str, seed: int = SEED):
     """The fitted model ``which`` for ``source_dir``: loaded when this work
     folder already holds it, else trained on the prepared rows and saved."""
     p = prepared(spark, source_dir, seed)
-    base = job_dir(spark, "models", _run_id(spark, source_dir, seed))
+    base = job_dir(spark, "fitted-models", _run_id(spark, source_dir, seed))
     found = find_attempt(spark, f"{base}/_log", which)
     if found is not None:
-        return p, models.load_model(which, found)
+        return p, models.load_model(spark, which, found)
     rows = p.train.count() if which == models.LOGISTIC else 0
     model = models.fit(models.estimator(which, rows), p.train)
     path = new_attempt(f"{base}/{which.lower().replace(' ', '_')}")
-    model.write().save(path)
+    models.save_model(model, path)
     log_attempt(spark, f"{base}/_log", which, path)
     return p, model
 
@@ -163,7 +163,7 @@ def train_churn_models(spark, source_dir, output_dir: str | None = None):
     out = output_dir or job_dir(spark, "train_churn_models")
     comparison = materialize(model_comparison(spark, source_dir), f"{out}/model_comparison")
     p, boosted_model = trained(spark, source_dir, models.BOOSTED)
-    boosted_model.write().save(f"{out}/model/boosted")
+    models.save_model(boosted_model, f"{out}/model/boosted")
     p.codes.write.parquet(f"{out}/model/label_codes")
     p.stats.write.parquet(f"{out}/model/scaler")
     spark.createDataFrame([(i, f) for i, f in enumerate(FEATURES)], "position int, feature string") \
@@ -264,7 +264,7 @@ def train_with_activity(spark, source_dir, output_dir: str | None = None, **sett
             p, model = trained(spark, source_dir, models.BOOSTED)
         else:
             p = prepared(spark, source_dir) if names is FEATURES else active
-            model = models.fit(models.boosted(**settings), stored(p.train, "training-rows"), names)
+            model = models.fit(models.Boosted(**settings), stored(p.train, "training-rows"), names)
         scored = stored(models.score(model, p.test, names), "scored")
         found.append(models.evaluate(scored).select(
             F.lit(name).alias("feature_set"), F.lit(len(names)).alias("features"),
@@ -284,7 +284,7 @@ def backtest_lift(spark, source_dir, **settings):
     medians = stored(exact_medians(past, NUMERIC_ATTRIBUTES), "medians")
     codes, stats, scaled = models.learn_features(binary_target(impute_median(past, medians=medians)))
     train = stored(models.smote(stored(scaled, "past-rows"), FEATURES, seed=SEED), "training-rows")
-    model = models.fit(models.boosted(**settings), train)
+    model = models.fit(models.Boosted(**settings), train)
     test = models.unseen_features(binary_target(later), medians, codes, stats,
                                   [*features.ID_COLUMNS, F.col("Churn").alias("churn")])
     return lift.lift_by_decile(stored(models.score(model, test), "scored"))

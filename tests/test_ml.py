@@ -175,11 +175,10 @@ def _brute_shap(tree, x, n_features):
 
 def test_tree_attribution_exact_and_additive(spark, sf_small):
     p = ml.prepared(spark, sf_small)
-    model = models.fit(models.boosted(rounds=4, depth=3), p.train)
-    trees = attribution.load_ensemble(spark, model)
+    model = models.fit(models.Boosted(rounds=4, depth=3), p.train)
     test = p.test.limit(25).toPandas()
     x = test[list(FEATURES)].to_numpy(dtype=float)
-    for t in trees:
+    for t in model.trees:
         phi = np.zeros((len(x), len(FEATURES)))
         attribution.tree_shap(t, x, phi)
         for r in range(len(x)):

@@ -23,7 +23,7 @@ START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
 @pytest.fixture(scope="module")
 def small_model(spark, sf_small):
-    return models.fit(models.boosted(rounds=5, depth=3), ml.prepared(spark, sf_small).train)
+    return models.fit(models.Boosted(rounds=5, depth=3), ml.prepared(spark, sf_small).train)
 
 
 def test_predicted_profiles(spark, sf_small, small_model, tmp_path):
