@@ -3,25 +3,20 @@
 Each synthetic row lies on the segment between a minority row and one of its
 k nearest minority neighbours (Euclidean distance over the feature vector).
 
-Exact k-nearest-neighbour search that skips pairs too far apart in one direction:
-
-1. Project every point on a direction u (the first principal component);
-   |u . (x - y)| <= ||x - y||, so points farther apart along u than a known
-   neighbour distance r cannot be closer than r.
-2. Range-partition the points along u. Inside each partition, a sorted scan
-   finds each point's k nearest local neighbours and the radius r of the
-   k-th one.
-3. A point whose slab [p - r, p + r] crosses its partition's edges is sent
-   as a query to each other partition that the slab overlaps (the partition
-   ranges form a table with one row per partition). There the same slab scan
-   finds closer points, if any.
-4. Per point, the local and remote candidates are merged and the k nearest
-   kept. Every point within r of the query is inspected, so the result is
-   exact; ties in distance are broken by neighbour id.
-
-Work per point follows the points in its slab. With many features and no clusters
-slabs are wide, and most pairs of minority rows are compared. No task holds more
-than one range partition plus the queries sent to it.
+The exact search looks only where a nearer point can be:
+
+1. Of the points at one place only the k + 1 with the smallest ids are kept, and
+   one of them asks for all, so copies of a row never meet each other.
+2. Places are dealt to branches by splits of the widest dimension, learnt from a
+   sample. A task takes one branch and splits it on into small cells.
+3. Every cell and branch has a box, its smallest and largest value in every dimension.
+   No point in a box is nearer than the box itself. Cells are visited from the nearest
+   box on, until the next box is farther away than the k-th neighbour found.
+4. A place whose k-th neighbour is farther than another branch's box asks there as
+   well, and the nearest of all answers are kept. Ties go to the smaller id.
+
+Attributes with a few values each leave wide gaps between boxes, so the more rows there
+are, the smaller the share of cells that a search visits.
 """
 
 from __future__ import annotations
@@ -31,239 +26,171 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retainly.functions.distributed import global_row_number
-from retainly.session import make_importable_on_workers, work_dir
+from retainly.operators.trees import Tree
+from retainly.session import make_importable_on_workers, stored
 
-ROWS_PER_PARTITION = 200_000
+ROWS_PER_BRANCH = 100_000
+# Bounds the table of boxes that goes to every task: 38 numbers for each branch.
+MAX_BRANCHES = 4096
+SAMPLE_PER_BRANCH = 64
+CELL = 128
 
 _NEIGHBOUR = T.StructType([T.StructField("dist", T.DoubleType()),
                            T.StructField("nid", T.LongType()),
                            T.StructField("nx", T.ArrayType(T.DoubleType()))])
-# One row per (point, candidate neighbour); a point without candidates has
-# one row with rank 0 and null neighbour fields.
-_FLAT = ("id long, p double, x array<double>, pid int, radius double, rank int, "
-         "dist double, nid long, nx array<double>")
-_REMOTE = "id long, dist double, nid long, nx array<double>"
-
-
-def _frame(rec: dict, columns: list[str]) -> pd.DataFrame:
-    """Pandas frame with array columns kept as Python lists (object dtype),
-    also when empty, so Arrow converts them to array<double>."""
-    return pd.DataFrame({c: pd.Series(rec[c], dtype=object) if c in ("x", "nx")
-                         else pd.Series(rec[c]) for c in columns})
-
-
-# Cells of one block's approximate distance matrix (queries x window points).
-_BLOCK_CELLS = 4_000_000
+_FOUND = "qid long, radius double, first boolean, dist double, nid long, nx array<double>"
 
 
-def _slab_neighbours(px: np.ndarray, x: np.ndarray, ids: np.ndarray, qp: np.ndarray,
-                     qx: np.ndarray, qid: np.ndarray, radius: np.ndarray, k: int):
-    """For each query, the k nearest points (other than itself) among those
-    within ``radius`` whose projection lies within ``radius`` of the query's
-    (``px`` sorted ascending).
+def split_cells(x: np.ndarray, size: int) -> tuple[Tree, list[np.ndarray]]:
+    """Halve ``x`` along its widest dimension until at most ``size`` points, or one place, are left.
 
-    Queries are taken in blocks of neighbouring projections. For a block, the
-    squared distances to every point of the block's window come from one
-    matrix product; candidates are then widened by a tolerance far above
-    floating point error and re-ranked with directly computed distances, so
-    the result (ties by id) is exact. Returns (distances, row positions) per
-    query, nearest first.
+    Returns the splits, whose ``value`` is the number of the cell, and the positions in each cell.
     """
-    n_q = len(qp)
-    out: list = [None] * n_q
-    if n_q == 0:
-        return out
-    sq_x = np.einsum("ij,ij->i", x, x)
-    sq_q = np.einsum("ij,ij->i", qx, qx)
-    order = np.argsort(qp, kind="stable")
-    start = 0
-    while start < n_q:
-        size = min(256, n_q - start)
-        while True:
-            sel = order[start:start + size]
-            lo_p = np.min(qp[sel] - radius[sel])
-            hi_p = np.max(qp[sel] + radius[sel])
-            a = int(np.searchsorted(px, lo_p, side="left"))
-            b = int(np.searchsorted(px, hi_p, side="right"))
-            if size == 1 or size * max(b - a, 1) <= _BLOCK_CELLS:
-                break
-            size = max(1, size // 2)
-        start += size
-        if b <= a:
-            for q in sel:
-                out[q] = (np.zeros(0), np.zeros(0, dtype=np.int64))
+    nodes, cells, waiting = [], [], [(np.arange(len(x)), None, 0)]
+    while waiting:
+        rows, parent, side = waiting.pop()
+        if parent is not None:
+            nodes[parent][side] = len(nodes)
+        part = x[rows]
+        low, high = part.min(0), part.max(0)
+        if len(rows) <= size or (low == high).all():
+            nodes.append([-1, -1, -1, 0.0, len(cells)])
+            cells.append(rows)
             continue
-        y, yid, ypx = x[a:b], ids[a:b], px[a:b]
-        d2 = sq_q[sel][:, None] + sq_x[a:b][None, :] - 2.0 * (qx[sel] @ y.T)
-        tol = 1e-9 * (1.0 + sq_q[sel][:, None] + sq_x[a:b][None, :])
-        r = radius[sel][:, None]
-        ok = ((np.abs(ypx[None, :] - qp[sel][:, None]) <= r)
-              & (yid[None, :] != qid[sel][:, None]) & (d2 <= r * r + tol))
-        d2 = np.where(ok, d2, np.inf)
-        for row_i, q in enumerate(sel):
-            row = d2[row_i]
-            finite = np.isfinite(row)
-            count = int(finite.sum())
-            if count == 0:
-                out[q] = (np.zeros(0), np.zeros(0, dtype=np.int64))
+        widest = int((high - low).argmax())
+        values = part[:, widest]
+        cut = np.quantile(values, 0.5, method="lower")
+        if cut == high[widest]:
+            cut = values[values < cut].max()
+        waiting += [(rows[values > cut], len(nodes), 1), (rows[values <= cut], len(nodes), 0)]
+        nodes.append([-1, -1, widest, cut, -1])
+    left, right, feature, cut, value = (np.array(column) for column in zip(*nodes))
+    return Tree(left, right, feature, cut, value, np.ones(len(nodes))), cells
+
+
+def box_distance(low: np.ndarray, high: np.ndarray, low2: np.ndarray, high2: np.ndarray) -> np.ndarray:
+    """Squared distance between boxes; a point is a box with equal bounds."""
+    return (np.maximum(np.maximum(low - high2, low2 - high), 0) ** 2).sum(-1)
+
+
+def search(x: np.ndarray, ids: np.ndarray, asked: np.ndarray, radius: np.ndarray, k: int
+           ) -> tuple[list[tuple[np.ndarray, np.ndarray]], float]:
+    """For each row of ``asked``, the distances and positions of its k nearest points within
+    ``radius``, nearest first, and the share of cells that a row of ``asked`` met on average."""
+    _, cells = split_cells(x, CELL)
+    low, high = (np.array([f(x[c], axis=0) for c in cells]) for f in (np.min, np.max))
+    _, blocks = split_cells(asked, CELL)
+    out, compared = [None] * len(asked), 0
+    for block in blocks:
+        q, reach = asked[block], radius[block] ** 2
+        away = box_distance(low, high, q.min(0), q.max(0))
+        row, near, square = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        for c in np.argsort(away, kind="stable"):
+            slack = 1e-9 * (1 + reach)
+            if away[c] > (reach + slack).max():
+                break
+            some = np.flatnonzero(box_distance(low[c], high[c], q, q) <= reach + slack)
+            if not len(some):
                 continue
-            if count > k:
-                kth = np.partition(row, k - 1)[k - 1]
-                cand = np.nonzero(row <= kth + tol[row_i].max() * 4)[0]
-            else:
-                cand = np.nonzero(finite)[0]
-            exact = np.sqrt(((y[cand] - qx[q]) ** 2).sum(axis=1))
-            keep = exact <= radius[q]
-            cand, exact = cand[keep], exact[keep]
-            pick = np.lexsort((yid[cand], exact))[:k]
-            out[q] = (exact[pick], a + cand[pick])
-    return out
-
-
-def _initial_radius(x: np.ndarray, k: int) -> np.ndarray:
-    """Upper bound of each point's k-th neighbour distance: the k-th nearest of
-    the 2k points next to it in projection order (inf when fewer exist)."""
-    n = len(x)
-    if n <= k:
-        return np.full(n, np.inf)
-    cols = []
-    for off in list(range(-k, 0)) + list(range(1, k + 1)):
-        d = np.full(n, np.inf)
-        if off > 0:
-            d[:-off] = np.sqrt(((x[:-off] - x[off:]) ** 2).sum(axis=1))
-        else:
-            d[-off:] = np.sqrt(((x[-off:] - x[:off]) ** 2).sum(axis=1))
-        cols.append(d)
-    return np.partition(np.stack(cols, axis=1), k - 1, axis=1)[:, k - 1]
-
-
-def _local_search(k: int):
-    def run(batches):
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True).sort_values(["p", "id"], kind="stable")
-        px = pdf["p"].to_numpy(dtype=float)
-        x = np.stack(pdf["x"].to_numpy())
-        ids = pdf["id"].to_numpy(dtype=np.int64)
-        pid = int(pdf["pid"].iloc[0])
-        radius = _initial_radius(x, k)
-        found = _slab_neighbours(px, x, ids, px, x, ids, radius, k)
-        rec = {c: [] for c in ("id", "p", "x", "pid", "radius", "rank", "dist", "nid", "nx")}
-        for i, (d, rows) in enumerate(found):
-            r_final = float(d[-1]) if len(d) == k else float("inf")
-            entries = list(zip(d, rows)) or [(None, None)]
-            for rank, (dist, row) in enumerate(entries, start=1 if len(d) else 0):
-                rec["id"].append(int(ids[i]))
-                rec["p"].append(float(px[i]))
-                rec["x"].append(x[i].tolist())
-                rec["pid"].append(pid)
-                rec["radius"].append(r_final)
-                rec["rank"].append(rank)
-                rec["dist"].append(None if dist is None else float(dist))
-                rec["nid"].append(None if row is None else int(ids[row]))
-                rec["nx"].append(None if row is None else x[row].tolist())
-        yield _frame(rec, list(rec))
-    return run
-
-
-def _remote_search(k: int):
-    def run(points: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        rec = {"id": [], "dist": [], "nid": [], "nx": []}
-        if len(points) and len(queries):
-            points = points.sort_values(["p", "id"], kind="stable")
-            px = points["p"].to_numpy(dtype=float)
-            x = np.stack(points["x"].to_numpy())
-            ids = points["id"].to_numpy(dtype=np.int64)
-            qid = queries["qid"].to_numpy(dtype=np.int64)
-            found = _slab_neighbours(px, x, ids, queries["qp"].to_numpy(dtype=float),
-                                     np.stack(queries["qx"].to_numpy()), qid,
-                                     queries["qr"].to_numpy(dtype=float), k)
-            for j, (d, rows) in enumerate(found):
-                for dist, row in zip(d, rows):
-                    rec["id"].append(int(qid[j]))
-                    rec["dist"].append(float(dist))
-                    rec["nid"].append(int(ids[row]))
-                    rec["nx"].append(x[row].tolist())
-        return _frame(rec, ["id", "dist", "nid", "nx"])
-    return run
-
-
-def principal_direction(df: DataFrame, features: str = "x") -> list[float]:
-    """Unit vector of the first principal component of the feature arrays.
-
-    One aggregate pass collects the sums and cross-products (d (d + 3) / 2
-    numbers for d features); the d x d covariance is decomposed on the driver.
-    """
-    dim = len(df.select(features).first()[0])
-    v = F.col(features)
-    sums = [F.sum(v[i]).alias(f"s{i}") for i in range(dim)]
-    cross = [F.sum(v[i] * v[j]).alias(f"c{i}_{j}") for i in range(dim) for j in range(i, dim)]
-    row = df.agg(F.count(F.lit(1)).alias("n"), *sums, *cross).first()
-    n = float(row["n"])
-    mean = np.array([row[f"s{i}"] / n for i in range(dim)])
-    cov = np.zeros((dim, dim))
-    for i in range(dim):
-        for j in range(i, dim):
-            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] / n - mean[i] * mean[j]
-    _, vectors = np.linalg.eigh(cov)
-    u = vectors[:, -1]
-    norm = float(np.linalg.norm(u)) or 1.0
-    return [float(c) / norm for c in u]
-
-
-def nearest_neighbours(points: DataFrame, k: int = 5,
-                       rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+            compared += len(some)
+            # A matrix product finds the pairs that may be near enough; these are measured exactly.
+            y, p = x[cells[c]], q[some]
+            size = (p ** 2).sum(1)[:, None] + (y ** 2).sum(1)
+            i, j = np.nonzero(size - 2 * p @ y.T <= reach[some][:, None] + 1e-9 * (1 + size))
+            row, near = np.append(row, some[i]), np.append(near, cells[c][j])
+            square = np.append(square, ((p[i] - y[j]) ** 2).sum(1))
+            order = np.lexsort((ids[near], square, row))
+            row, near, square = row[order], near[order], square[order]
+            place = np.arange(len(row)) - np.searchsorted(row, row)
+            kth = place == k - 1
+            reach[row[kth]] = np.minimum(reach[row[kth]], square[kth])
+            row, near, square = (a[place < k] for a in (row, near, square))
+        ends = np.searchsorted(row, np.arange(len(block) + 1))
+        for n, position in enumerate(block):
+            part = slice(ends[n], ends[n + 1])
+            distance = np.sqrt(square[part])
+            within = distance <= radius[position]
+            out[position] = distance[within], near[part][within]
+    return out, compared / (len(asked) * len(cells))
+
+
+def _answers(x: np.ndarray, ids: np.ndarray, qid: np.ndarray, asked: np.ndarray, radius: np.ndarray,
+             k: int) -> pd.DataFrame:
+    found, _ = search(x, ids, asked, radius, k)
+    sizes = [len(d) for d, _ in found]
+    near = np.concatenate([rows for _, rows in found])
+    farthest = [d[-1] if len(d) == k else np.inf for d, _ in found]
+    return pd.DataFrame({
+        "qid": np.repeat(qid, sizes), "radius": np.repeat(farthest, sizes),
+        "first": np.concatenate([np.arange(n) == 0 for n in sizes]),
+        "dist": np.concatenate([d for d, _ in found]), "nid": ids[near],
+        "nx": pd.Series(list(x[near]), dtype=object)})
+
+
+def nearest_neighbours(points: DataFrame, k: int = 5, rows_per_branch: int = ROWS_PER_BRANCH) -> DataFrame:
     """Exact k nearest neighbours of every point among ``points``.
 
     ``points`` has ``id`` (long, unique) and ``x`` (array<double>). Returns
     (id, x, neighbours) with ``neighbours`` an array of up to k structs
     (dist, nid, nx) sorted by (dist, nid).
     """
-    make_importable_on_workers(points.sparkSession)
-    n = points.count()
+    spark = points.sparkSession
+    make_importable_on_workers(spark)
+    copy = F.row_number().over(Window.partitionBy("x").orderBy("id"))
+    places = stored(points.select("id", "x", copy.alias("copy")).where(F.col("copy") <= k + 1), "places")
+    n = places.count()
     if n == 0:
         return points.select("id", "x", F.array().cast(T.ArrayType(_NEIGHBOUR)).alias("neighbours"))
-    u = principal_direction(points)
-    proj = F.aggregate(F.zip_with(F.col("x"), F.array(*[F.lit(v) for v in u]),
-                                  lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-    # At least one partition per core so small inputs still run in parallel.
-    parts = max(1, math.ceil(n / rows_per_partition),
-                points.sparkSession.sparkContext.defaultParallelism)
-    ranged = (points.select("id", "x").withColumn("p", proj)
-              .repartitionByRange(parts, "p", "id")
-              .withColumn("pid", F.spark_partition_id()))
-    # Checkpointed: partition bounds and remote queries must see the same
-    # partition ids as the local results, and the lineage is cut here.
-    work_dir(points.sparkSession)
-    flat = ranged.mapInPandas(_local_search(k), _FLAT).checkpoint(eager=True)
-    local = flat.where(F.col("rank") <= 1).select("id", "p", "x", "pid", "radius")
-    bounds = local.groupBy("pid").agg(F.min("p").alias("_lo"), F.max("p").alias("_hi"))
-    # Queries whose slab leaves their own partition, sent to every partition
-    # whose range the slab overlaps. The range table has one row per partition.
-    # Slabs are closed: a query whose k-th distance is 0 can still have
-    # equally near points (with smaller ids) in a partition starting at p.
-    leaving = local.select(
-        F.col("id").alias("qid"), F.col("p").alias("qp"), F.col("x").alias("qx"),
-        F.col("radius").alias("qr"), F.col("pid").alias("_own"))
-    queries = leaving.join(
-        F.broadcast(bounds),
-        (F.col("pid") != F.col("_own")) & (F.col("_lo") <= F.col("qp") + F.col("qr"))
-        & (F.col("_hi") >= F.col("qp") - F.col("qr"))).select("pid", "qid", "qp", "qx", "qr")
-    remote = (local.select("pid", "id", "p", "x").groupBy("pid")
-              .cogroup(queries.groupBy("pid"))
-              .applyInPandas(_remote_search(k), _REMOTE))
-    cands = flat.where(F.col("rank") >= 1).select("id", "dist", "nid", "nx").unionByName(remote)
-    merged = cands.groupBy("id").agg(F.slice(F.array_sort(F.collect_list(
-        F.struct("dist", "nid", "nx"))), 1, k).alias("neighbours"))
-    empty = F.array().cast(T.ArrayType(_NEIGHBOUR))
-    return local.select("id", "x").join(merged, "id", "left").select(
-        "id", "x", F.coalesce("neighbours", empty).alias("neighbours"))
+    # At least one branch per core so small inputs still run in parallel.
+    branches = min(MAX_BRANCHES, max(math.ceil(n / rows_per_branch), spark.sparkContext.defaultParallelism))
+    sample = places.select("x").sample(min(1.0, branches * SAMPLE_PER_BRANCH / n), seed=7).toPandas()
+    sample = np.stack(sample["x"]) if len(sample) else np.zeros((1, len(places.first()["x"])))
+    splits, _ = split_cells(sample, math.ceil(len(sample) / branches))
+
+    @F.pandas_udf("int")
+    def branch_of(x: pd.Series) -> pd.Series:
+        return pd.Series(splits.predict(np.stack(x))).astype("int32")
+
+    placed = stored(places.withColumn("branch", branch_of("x")), "branches")
+    value = [F.col("x")[i] for i in range(sample.shape[1])]
+    boxes = placed.groupBy("branch").agg(F.array(*map(F.min, value)).alias("low"),
+                                         F.array(*map(F.max, value)).alias("high")).toPandas()
+    numbers, low, high = boxes["branch"].to_numpy(), np.stack(boxes["low"]), np.stack(boxes["high"])
+
+    def inside(group):
+        x, ids, asks = np.stack(group["x"]), group["id"].to_numpy(), group["copy"].to_numpy() == 1
+        return _answers(x, ids, ids[asks], x[asks], np.full(asks.sum(), np.inf), k + 1)
+
+    def elsewhere(batches):
+        for batch in batches:
+            for start in range(0, len(batch), 256):
+                part = batch.iloc[start:start + 256]
+                x, reach = np.stack(part["x"])[:, None], part["radius"].to_numpy()[:, None]
+                asks = np.sqrt(box_distance(low, high, x, x)) <= reach * (1 + 1e-9)
+                row, box = np.nonzero(asks & (numbers != part["branch"].to_numpy()[:, None]))
+                yield part.iloc[row].assign(branch=numbers[box])
+
+    def answer(group, questions):
+        if not len(group) or not len(questions):
+            return pd.DataFrame({c: [] for c in ("qid", "radius", "first", "dist", "nid", "nx")})
+        return _answers(np.stack(group["x"]), group["id"].to_numpy(), questions["id"].to_numpy(),
+                        np.stack(questions["x"]), questions["radius"].to_numpy(), k + 1)
+
+    own = stored(placed.groupBy("branch").applyInPandas(inside, _FOUND), "own-branch")
+    asking = placed.join(own.where("first").select(F.col("qid").alias("id"), "radius"), "id").select(
+        "id", "x", "branch", "radius")
+    questions = asking.mapInPandas(elsewhere, asking.schema)
+    others = placed.groupBy("branch").cogroup(questions.groupBy("branch")).applyInPandas(answer, _FOUND)
+    nearest = own.unionByName(others).groupBy("qid").agg(F.slice(F.array_sort(F.collect_list(
+        F.struct("dist", "nid", "nx"))), 1, k + 1).alias("_near"))
+    by_place = places.where("copy = 1").select(F.col("id").alias("qid"), "x").join(nearest, "qid").drop("qid")
+    others_only = F.filter("_near", lambda near: near["nid"] != F.col("id"))
+    return points.join(by_place, "x").select("id", "x", F.slice(others_only, 1, k).alias("neighbours"))
 
 
 def smote(train: DataFrame, features: Sequence[str], label: str = "churn", k: int = 5,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from retainly.functions.columns import FEATURES
 from retainly.operators import attribution, features, models
-from retainly.operators.balance import nearest_neighbours, smote
+from retainly.operators.balance import nearest_neighbours, search, smote
 from retainly.plans import batch, ml
 from tests.compare import assert_same
 from tests.conftest import duck
@@ -84,12 +84,24 @@ def test_nearest_neighbours_exact(spark, per_part):
     x = np.round(rng.normal(size=(300, 6)), 0)
     df = spark.createDataFrame([(i, x[i].tolist()) for i in range(len(x))], "id long, x array<double>")
     got = {r["id"]: [(round(c["dist"], 9), c["nid"]) for c in r["neighbours"]]
-           for r in nearest_neighbours(df, 5, rows_per_partition=per_part).collect()}
+           for r in nearest_neighbours(df, 5, rows_per_branch=per_part).collect()}
     d, want = _brute_knn(x, 5)
     for i in range(len(x)):
         assert got[i] == [(round(d[i][j], 9), int(j)) for j in want[i]]
 
 
+def test_search_skips_most_cells():
+    rng = np.random.default_rng(2)
+    # Made-up customers: twelve attributes with two or three values, and two continuous ones.
+    x = np.column_stack([rng.integers(0, 2 + i % 2, 12_000) * (rng.random(12_000) < 0.3) * 2.0 for i in range(12)]
+                        + [rng.normal(size=12_000) for _ in range(2)])
+    found, compared = search(x, np.arange(len(x)), x, np.full(len(x), np.inf), 6)
+    assert compared < 0.1
+    for i in range(0, len(x), 400):
+        distance = np.sqrt(((x - x[i]) ** 2).sum(1))
+        assert found[i][1].tolist() == np.lexsort((np.arange(len(x)), distance))[:6].tolist()
+
+
 def test_smote_balances_and_interpolates(spark):
     rng = np.random.default_rng(3)
     # Made-up training rows: 60 of class 0, 13 of class 1.
@@ -216,7 +228,7 @@ def test_nearest_neighbours_with_heavy_duplicates(spark, n):
     x[: n // 2] = x[0]
     df = spark.createDataFrame([(i, x[i].tolist()) for i in range(n)], "id long, x array<double>")
     got = {r["id"]: [(round(c["dist"], 9), c["nid"]) for c in r["neighbours"]]
-           for r in nearest_neighbours(df, 5, rows_per_partition=30).collect()}
+           for r in nearest_neighbours(df, 5, rows_per_branch=30).collect()}
     d, want = _brute_knn(x, 5)
     for i in range(n):
         assert got[i] == [(round(d[i][j], 9), int(j)) for j in want[i] if np.isfinite(d[i][j])]
