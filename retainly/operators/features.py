@@ -26,14 +26,17 @@ def label_codes(df: DataFrame, columns: Sequence[str] = TEXT_ATTRIBUTES) -> Data
     """(column_name, value, code): 0-based rank of each distinct value per column.
 
     Values sort by code point (Spark compares strings as UTF-8 bytes), so
-    case and spaces matter. Nulls are coded as the text 'None'.
+    case and spaces matter. Nulls are coded as the text 'None'. All values are
+    numbered together by range partitions, so no task orders a whole column.
     """
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"),
                  F.coalesce(F.col(c), F.lit(NULL_LABEL)).alias("value"))
         for c in columns])).alias("kv")).select("kv.*").distinct()
-    order = Window.partitionBy("column_name").orderBy("value")
-    return stacked.withColumn("code", (F.dense_rank().over(order) - 1).cast("int"))
+    numbered = global_row_number(stacked, [F.col("column_name"), F.col("value")], "_place")
+    starts = numbered.groupBy("column_name").agg(F.min("_place").alias("_start"))  # one row per column
+    return numbered.join(F.broadcast(starts), "column_name").select(
+        "column_name", "value", (F.col("_place") - F.col("_start")).cast("int").alias("code"))
 
 
 def apply_codes(df: DataFrame, codes: DataFrame,

@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainly.operators import clean, drift, history, quality, revenue, risk, segments, stats
+from retainly.operators import clean, drift, history, quality, retention, revenue, risk, segments, stats
 from retainly.session import job_dir, new_attempt, stable_run_id
 from retainly.sources import read_events, read_requests, read_subscribers
 
@@ -350,3 +350,19 @@ def churn_lead_indicators(spark, source_dir):
 
 def drift_by_extract_week(spark, source_dir):
     return drift.drift_by_extract_week(_raw(spark, source_dir))
+
+
+def churn_label_audit(spark, source_dir):
+    return retention.churn_label_audit(_raw(spark, source_dir), read_events(spark, source_dir))
+
+
+def contract_upgrade_effect(spark, source_dir):
+    return retention.contract_upgrade_effect(_raw(spark, source_dir), read_events(spark, source_dir))
+
+
+def expected_revenue_12m(spark, source_dir):
+    return retention.expected_revenue(_raw(spark, source_dir))
+
+
+def find_churn_segments(spark, source_dir):
+    return retention.churn_segments(_raw(spark, source_dir))
