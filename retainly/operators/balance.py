@@ -177,7 +177,8 @@ def nearest_neighbours(points: DataFrame, k: int = 5, rows_per_branch: int = ROW
 
     def answer(group, questions):
         if not len(group) or not len(questions):
-            return pd.DataFrame({c: [] for c in ("qid", "radius", "first", "dist", "nid", "nx")})
+            # Objects, since Arrow makes no arrays of an empty column of numbers.
+            return pd.DataFrame({c: [] for c in ("qid", "radius", "first", "dist", "nid", "nx")}, dtype=object)
         return _answers(np.stack(group["x"]), group["id"].to_numpy(), questions["id"].to_numpy(),
                         np.stack(questions["x"]), questions["radius"].to_numpy(), k + 1)
 

@@ -133,6 +133,13 @@ def stratified_split(df: DataFrame, label: str = "churn", test_share: float = 0.
     return tagged.withColumn("split", split).drop("_h", "_rn", "_quota", "_before")
 
 
+def deal(df: DataFrame, parts: int, label: str = "churn", seed: int = 42) -> DataFrame:
+    """Add ``part``, 0 to ``parts`` - 1, with each class spread evenly to within one row."""
+    order = [F.col(label), F.xxhash64(*ID_COLUMNS, F.lit(seed)), *[F.col(c) for c in ID_COLUMNS]]
+    return (global_row_number(df, order, "_place")
+            .withColumn("part", F.pmod("_place", F.lit(parts)).cast("int")).drop("_place"))
+
+
 def split_stratified(clean: DataFrame, seed: int = 42) -> DataFrame:
     """Clean table -> (customerID, extracted_at, churn, split)."""
     src = clean.select(*ID_COLUMNS, F.col("Churn").cast("int").alias("churn"))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -203,6 +204,24 @@ def evaluate(scored: DataFrame, label: str = "label", prediction: str = "predict
                          for c in ("accuracy", "precision", "recall", "f1", "roc_auc")])
 
 
+def recall(scored: DataFrame) -> float | None:
+    """Share of churned rows that are predicted to churn; None without such rows."""
+    churned = F.col("label") == 1
+    return scored.agg(F.try_divide(F.count_if(churned & (F.col("prediction") == 1)), F.count_if(churned))).first()[0]
+
+
+def fit_correction(scored: DataFrame) -> IsotonicRegressionModel:
+    """The non-decreasing function of ``score`` that is closest to the labels.
+
+    Balanced training classes make churn look more frequent than it is. Rows with equal
+    scores are averaged first, so only distinct scores are fitted.
+    """
+    per_score = scored.groupBy("score").agg(F.avg("label").alias("label"),
+                                            F.count(F.lit(1)).cast("double").alias("weight"))
+    return IsotonicRegression(featuresCol="score", labelCol="label", weightCol="weight",
+                              predictionCol="calibrated").fit(per_score)
+
+
 def compare_models(results: dict[str, DataFrame]) -> DataFrame:
     """One row per model from ``evaluate`` frames keyed by model name."""
     frames = [ev.select(F.lit(name).alias("model"), "*") for name, ev in results.items()]

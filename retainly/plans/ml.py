@@ -8,10 +8,13 @@ lost executor's work be re-read instead of re-derived.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainly.functions.columns import FEATURES, NUMERIC_ATTRIBUTES
+from retainly.functions.columns import FEATURES, NUMERIC_ATTRIBUTES, churned, probability_label
 from retainly.functions.distributed import exact_medians
 from retainly.operators import activity, attribution, features, lift, models, profiles, risk
 from retainly.operators.clean import (
@@ -272,6 +275,19 @@ def train_with_activity(spark, source_dir, output_dir: str | None = None, **sett
     return found[0].unionByName(found[1])
 
 
+def _learnt_from(past):
+    """Medians, label codes and scaling of ``past`` alone, and its balanced training rows."""
+    medians = stored(exact_medians(past, NUMERIC_ATTRIBUTES), "medians")
+    codes, stats, scaled = models.learn_features(binary_target(impute_median(past, medians=medians)))
+    train = stored(models.smote(stored(scaled, "past-rows"), FEATURES, seed=SEED), "training-rows")
+    return medians, codes, stats, train
+
+
+def _unseen(rows, medians, codes, stats):
+    return models.unseen_features(binary_target(rows), medians, codes, stats,
+                                  [*features.ID_COLUMNS, F.col("Churn").alias("churn")])
+
+
 def backtest_lift(spark, source_dir, **settings):
     """Churners in each tenth by predicted risk of later extracts, scored by a boosted model that
     knows earlier extracts only. ``settings`` go to the model."""
@@ -281,10 +297,70 @@ def backtest_lift(spark, source_dir, **settings):
     if later.isEmpty():
         return lift.lift_by_decile(later.select(*features.ID_COLUMNS, F.lit(0).alias("label"),
                                                 F.lit(0.0).alias("score")))
-    medians = stored(exact_medians(past, NUMERIC_ATTRIBUTES), "medians")
-    codes, stats, scaled = models.learn_features(binary_target(impute_median(past, medians=medians)))
-    train = stored(models.smote(stored(scaled, "past-rows"), FEATURES, seed=SEED), "training-rows")
+    *learnt, train = _learnt_from(past)
     model = models.fit(models.Boosted(**settings), train)
-    test = models.unseen_features(binary_target(later), medians, codes, stats,
-                                  [*features.ID_COLUMNS, F.col("Churn").alias("churn")])
-    return lift.lift_by_decile(stored(models.score(model, test), "scored"))
+    return lift.lift_by_decile(stored(models.score(model, _unseen(later, *learnt)), "scored"))
+
+
+def calibrate_churn_model(spark, source_dir, output_dir: str | None = None, **settings):
+    """Test rows with the boosted model's probability and the one corrected to observed churn.
+
+    Three fifths of the clean rows train the model, one fifth fits the correction and one is
+    returned. Model and correction are saved side by side. ``settings`` go to the model.
+    """
+    out = output_dir or job_dir(spark, "calibrate_churn_model")
+    _, _, scaled = models.learn_features(_clean(spark, source_dir))
+    dealt = stored(features.deal(scaled, 5, seed=SEED), "fifths")
+    # Every other fifth, so that the three together hold each class evenly to within one row.
+    train = dealt.where(F.col("part").isin(0, 2, 4)).drop("part")
+    model = models.fit(models.Boosted(**settings),
+                       stored(models.smote(train, FEATURES, seed=SEED), "training-rows"))
+    models.save_model(model, f"{out}/model")
+    correction = models.fit_correction(models.score(model, dealt.where("part = 1")))
+    correction.write().save(f"{out}/correction")
+    corrected = correction.transform(models.score(model, dealt.where("part = 3")))
+    return corrected.select(*features.ID_COLUMNS, "label", "score", "calibrated",
+                            probability_label("calibrated").alias("risk_label"))
+
+
+# Tree depth and learning rate.
+TUNING_GRID = ((3, 0.05), (3, 0.1), (6, 0.05), (6, 0.1))
+
+
+def tune_churn_model(spark, source_dir, output_dir: str | None = None, grid=TUNING_GRID, folds: int = 3,
+                     **settings):
+    """Recall and ROC AUC of the boosted model for each (depth, learning rate) of ``grid``.
+
+    Every fold is scored by models, and through a preparation, that know the other folds only. The
+    settings are fitted at the same time, since each fit is a single task. The best one, by recall,
+    is trained on all rows and saved with its preparation. ``settings`` go to all models.
+    """
+    out = output_dir or job_dir(spark, "tune_churn_model")
+    distinct = dedup(coerce_numeric(read_subscribers(spark, source_dir)))
+    rows = stored(features.deal(distinct.withColumn("_left", churned()), folds, "_left", SEED).drop("_left"), "folds")
+    found = {setting: [] for setting in grid}
+
+    def judge(setting, train, test):
+        depth, step = setting
+        scored = stored(models.score(models.fit(models.Boosted(depth=depth, step=step, **settings), train), test),
+                        "scored")
+        found[setting].append((models.recall(scored), models.roc_auc(scored).first()[0]))
+
+    for fold in range(folds):
+        *learnt, train = _learnt_from(rows.where(F.col("part") != fold).drop("part"))
+        test = stored(_unseen(rows.where(F.col("part") == fold).drop("part"), *learnt), "unseen-rows")
+        with ThreadPoolExecutor(len(grid)) as pool:
+            list(pool.map(inheritable_thread_target(spark)(lambda setting: judge(setting, train, test)), grid))
+
+    def mean(values):
+        known = [100.0 * v for v in values if v is not None]
+        return sum(known) / len(known) if known else None
+
+    means = {setting: tuple(map(mean, zip(*found[setting]))) for setting in grid}
+    best = min(grid, key=lambda s: (-(means[s][0] or 0.0), -(means[s][1] or 0.0), s))
+    medians, codes, stats, train = _learnt_from(rows.drop("part"))
+    models.save_model(models.fit(models.Boosted(depth=best[0], step=best[1], **settings), train), f"{out}/model")
+    for name, table in (("medians", medians), ("label_codes", codes), ("scaler", stats)):
+        table.write.parquet(f"{out}/{name}")
+    return spark.createDataFrame([(*s, *means[s], s == best) for s in grid],
+                                 "max_depth int, learning_rate double, recall double, roc_auc double, is_best boolean")

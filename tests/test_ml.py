@@ -220,6 +220,16 @@ def test_best_model_by_metric_keeps_ties(spark):
         ("accuracy", "b", 81.0), ("recall", "a", 70.5), ("recall", "b", 70.5)}
 
 
+def test_nearest_neighbours_of_groups_far_apart(spark):
+    rng = np.random.default_rng(4)
+    # Made-up points in eight groups so far apart that none asks in another.
+    x = rng.normal(size=(400, 3)) + 1000.0 * (np.arange(400) % 8)[:, None]
+    df = spark.createDataFrame([(i, x[i].tolist()) for i in range(400)], "id long, x array<double>")
+    _, want = _brute_knn(x, 5)
+    for r in nearest_neighbours(df, 5, rows_per_branch=50).collect():
+        assert [c["nid"] for c in r["neighbours"]] == want[r["id"]].tolist()
+
+
 @pytest.mark.parametrize("n", [4, 200])
 def test_nearest_neighbours_with_heavy_duplicates(spark, n):
     rng = np.random.default_rng(11)
