@@ -46,6 +46,8 @@ REGISTERS, MANTISSA_BITS = 128, 10
 BANDS, BAND_REGISTERS = 25, 5
 #: Bits of the bitmap of a set; each says whether an odd number of hashes fall on it.
 PARITY_BITS = 1024
+#: Texts of a bucket that are compared with as many others under one key, about.
+BLOCK = 1024
 #: Chance that the shortened registers of two unlike sets agree.
 ACCIDENT = 2.0 ** -MANTISSA_BITS / 3
 #: Pairs whose estimate is lower by so many standard deviations are dropped unverified.
@@ -299,13 +301,22 @@ def _with_first(placed: DataFrame, order: Column) -> DataFrame:
 
 def _apart(placed: DataFrame, percent: int) -> DataFrame:
     """All pairs of a bucket that could link two components. The bucket's largest part
-    needs no pairs within itself."""
+    needs no pairs within itself. A large bucket is dealt out in blocks, and each pair of
+    blocks is a key of its own, so no task has to join a whole bucket."""
     parts = placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
-    largest = parts.groupBy("band").agg(F.max(F.struct("n", "root"))["root"].alias("largest"))
-    apart = placed.join(largest, "band").where("root <> largest").select(
-        "band", *(F.col(c).alias(f"{c}_b") for c in ("key", "root", "n_shingles", "parity")))
+    buckets = parts.groupBy("band").agg(
+        F.max(F.struct("n", "root"))["root"].alias("largest"),
+        F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
+    dealt = placed.join(buckets, "band").withColumn(
+        "own", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+    each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    texts = dealt.select("band", F.col("own").alias("row"), each.alias("column"),
+                         "key", "root", "n_shingles", "parity")
+    apart = dealt.where("root <> largest").select(
+        "band", each.alias("row"), F.col("own").alias("column"),
+        *(F.col(c).alias(f"{c}_b") for c in ("key", "root", "n_shingles", "parity")))
     able = (F.col("root") != F.col("root_b")) & can_link("", "_b", percent)
-    return _ordered(placed.join(apart, "band").where(able), "key", "key_b")
+    return _ordered(texts.join(apart, ["band", "row", "column"]).where(able), "key", "key_b")
 
 
 def _ordered(pairs: DataFrame, a: str, b: str) -> DataFrame:

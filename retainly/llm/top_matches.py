@@ -6,14 +6,15 @@ coordinates gives. For a block of queries
 1. every task finds the leaders of each list among its vectors and returns
    their best full scores; the k-th best of all is a cutoff that the answer
    cannot fall below;
-2. the cutoffs go to all tasks. A vector whose score reaches the cutoff has at
-   least one list that reaches the cutoff divided by the number of lists, so
-   those entries are sufficient and all others are passed over;
-3. the full scores of the entries are resolved exactly, and each task returns
-   its k best, from which the k best of all are taken.
+2. the cutoffs go to all tasks, which go through the lists one after another. A
+   pair is dropped as soon as its score so far and the most that the lists left
+   can add (the product of the lengths of both slices) stay below the cutoff;
+3. once few pairs are left, the remaining lists are resolved for these alone,
+   and each task returns its k best, from which the k best of all are taken.
 
 Queries are taken in blocks of bounded size, each of which passes over all
-vectors; only one block is with the tasks at a time.
+vectors. The answers of a block are stored before the next one is sent out, so
+only one block is with the tasks at a time.
 
 Components become whole numbers, floor(scale * x). Vectors that are null or
 empty, or hold null or non-finite components, take no part; a shorter vector
@@ -25,7 +26,6 @@ the smaller id.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retainly.llm.common import corpus_table
+from retainly.session import job_dir
 
 #: Queries that pass over the vectors together.
 QUERY_BLOCK = 16_384
@@ -40,6 +41,8 @@ LISTS = 4
 SCALE = 256
 #: Vectors and queries that are multiplied at a time.
 TILE = 1024
+#: Share of a tile's pairs below which the lists left are resolved pair by pair.
+FEW = 1 / 64
 
 
 def whole_numbers(vector: Column) -> Column:
@@ -72,23 +75,40 @@ def _best(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]
     return query[keep], ids[keep], score[keep]
 
 
-def _entries(queries: np.ndarray, vectors: np.ndarray, cutoff: np.ndarray | None, k: int):
-    """Numbers (query, vector) and scores of the leaders of each list, or with a cutoff of
-    all entries that suffice."""
-    slices = [s for s in np.array_split(np.arange(queries.shape[1]), LISTS) if len(s)]
-    parts = [queries[:, s] @ vectors[:, s].T for s in slices]
-    total = sum(parts)
-    if cutoff is None:
-        leads = min(k + 1, len(vectors))  # one more, as a query may lead its own list
-        near = np.zeros(total.shape, bool)
-        for part in parts:
-            np.put_along_axis(near, np.argpartition(-part, leads - 1, 1)[:, :leads], True, 1)
-    else:
-        enough = (cutoff / len(slices))[:, None]
-        near = reduce(np.logical_or, [part >= enough for part in parts])
-        near &= total >= cutoff[:, None]
-    query, vector = np.nonzero(near)
-    return query, vector, total[query, vector]
+def _lists(width: int) -> list[slice]:
+    """Slices of the coordinates, one for each list."""
+    ends = np.linspace(0, width, min(LISTS, width) + 1).astype(int)
+    return [slice(*ends) for ends in zip(ends, ends[1:])]
+
+
+def _scores(queries: np.ndarray, vectors: np.ndarray, query: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", queries[query], vectors[vector])
+
+
+def _leaders(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Numbers (query, vector) and scores of the pairs that lead one of the lists."""
+    leads = min(k + 1, len(vectors))  # one more, as a query may lead its own list
+    first = np.arange(len(queries))[:, None] * len(vectors)
+    pairs = [first + np.argpartition(-(queries[:, s] @ vectors[:, s].T), leads - 1, 1)[:, :leads]
+             for s in _lists(queries.shape[1])]
+    query, vector = np.divmod(np.unique(np.concatenate(pairs, 1)), len(vectors))
+    return query, vector, _scores(queries, vectors, query, vector)
+
+
+def _sufficient(queries: np.ndarray, vectors: np.ndarray, cutoff: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Numbers (query, vector) and scores of the pairs that reach the query's cutoff."""
+    score = np.zeros((len(queries), len(vectors)))
+    for part in _lists(queries.shape[1]):
+        score += queries[:, part] @ vectors[:, part].T
+        left = slice(part.stop, None)
+        most = np.outer(*(np.linalg.norm(rows[:, left], axis=1) for rows in (queries, vectors)))
+        able = score + most >= cutoff[:, None] - 0.5  # scores are whole, the bound is rounded
+        if able.mean() < FEW:
+            break
+    query, vector = np.nonzero(able)
+    full = score[query, vector] + _scores(queries[:, left], vectors[:, left], query, vector)
+    reached = full >= cutoff[query]
+    return query[reached], vector[reached], full[reached]
 
 
 def _search(block, k: int, cutoffs=None):
@@ -103,9 +123,9 @@ def _search(block, k: int, cutoffs=None):
             found = [best]
             for v in range(0, len(vectors), TILE):
                 for q in range(0, len(queries), TILE):
-                    query, vector, score = _entries(
-                        queries[q:q + TILE], vectors[v:v + TILE],
-                        None if limit is None else limit[q:q + TILE], k)
+                    tile = queries[q:q + TILE], vectors[v:v + TILE]
+                    query, vector, score = (_leaders(*tile, k) if limit is None
+                                            else _sufficient(*tile, limit[q:q + TILE]))
                     other = ids[query + q] != vec_ids[vector + v]
                     if other.any():
                         found.append(_best([(query[other] + q, vec_ids[vector[other] + v],
@@ -127,29 +147,36 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         return rows.select(F.col("vec_id").cast("long"), whole_numbers(F.col("embedding")).alias("v")
                            ).where("vec_id is not null and v is not null")
 
-    context = vectors.sparkSession.sparkContext
+    spark = vectors.sparkSession
     vectors, queries = ready(vectors), ready(queries).groupBy("vec_id").agg(F.min("v").alias("v"))
     kind = "query_id long, vec_id long, score long"
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        return rows.select("query_id", F.row_number().over(by_score).alias("rank"), "vec_id", "score")
+
     blocks = -(-queries.count() // QUERY_BLOCK)
-    found = vectors.sparkSession.createDataFrame([], kind)
+    if not blocks:
+        return ranked(spark.createDataFrame([], kind))
+    answers = job_dir(spark, "top-matches")
     for number in range(blocks):
         part = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).toArrow()
         if not len(part):
             continue
         lists = part["v"].combine_chunks()
         ids = part["vec_id"].to_numpy()
-        block = context.broadcast((ids, _matrix(lists, max(np.diff(lists.offsets.to_numpy())))))
-        leaders = vectors.mapInArrow(_search(block, k), kind)
-        kth = (leaders.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") == k)
+        block = spark.sparkContext.broadcast((ids, _matrix(lists, max(np.diff(lists.offsets.to_numpy())))))
+        kth = (ranked(vectors.mapInArrow(_search(block, k), kind)).where(F.col("rank") == k)
                .select("query_id", "score").toArrow())
         cutoff = np.full(len(ids), -np.inf)
         order = np.argsort(ids)
         cutoff[order[np.searchsorted(ids[order], kth["query_id"].to_numpy())]] = kth["score"].to_numpy()
-        found = found.unionByName(
-            vectors.mapInArrow(_search(block, k, context.broadcast(cutoff)), kind))
-    return (found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+        cutoffs = spark.sparkContext.broadcast(cutoff)
+        best = ranked(vectors.mapInArrow(_search(block, k, cutoffs), kind)).where(F.col("rank") <= k)
+        best.write.mode("append").parquet(answers)
+        for sent in (block, cutoffs):
+            sent.destroy()
+    return spark.read.schema(best.schema).parquet(answers)
 
 
 def search_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:

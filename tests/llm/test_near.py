@@ -27,7 +27,9 @@ def vectors(spark):
                                        "vec_id long, embedding array<float>, score string")
 
 
-def test_top_matches(vectors):
+@pytest.mark.parametrize("block", [top_matches.QUERY_BLOCK, 3])
+def test_top_matches(vectors, monkeypatch, block):
+    monkeypatch.setattr(top_matches, "QUERY_BLOCK", block)
     rows, frame = vectors
     usable = {i: np.floor(256 * np.pad(np.array(v, np.float32).astype(float), (0, 16 - len(v))))
               for i, v in rows if v and all(x is not None and np.isfinite(x) for x in v)}
@@ -40,6 +42,26 @@ def test_top_matches(vectors):
     assert top_matches.top_matches(frame.where("false"), frame, 5).count() == 0
 
 
+def test_pairs_below_the_cutoff_are_dropped_before_all_lists_are_read(monkeypatch):
+    rng = np.random.default_rng(12)
+    queries, vectors = (np.floor(256 * rng.standard_normal((n, 64))) for n in (50, 800))
+    vectors[:50] = queries + np.floor(20 * rng.standard_normal((50, 64)))
+    full = queries @ vectors.T
+    cutoff = full.max(1)
+    resolved = []
+    scores = top_matches._scores
+    monkeypatch.setattr(top_matches, "_scores", lambda q, v, *pairs: resolved.append(
+        (q.shape[1], len(pairs[0]))) or scores(q, v, *pairs))
+    query, vector, score = top_matches._sufficient(queries, vectors, cutoff)
+    assert query.tolist() == vector.tolist() == list(range(50)) and (score == cutoff).all()
+    (width, pairs), = resolved
+    assert width > 0 and pairs < full.size / 64
+    for least in (-np.inf, 0, np.median(full)):
+        query, vector, score = top_matches._sufficient(queries, vectors, np.full(50, least))
+        assert (np.stack([query, vector]) == np.nonzero(full >= least)).all()
+        assert (score == full[query, vector]).all()
+
+
 def test_near_vectors(vectors):
     rows, frame = vectors
     got = {r.vec_id: r for r in near_vectors.near_duplicates(frame).collect()}
@@ -102,7 +124,9 @@ def test_components_of_a_chain(spark):
     assert components.components(links.where("false")).count() == 0
 
 
-def test_near_texts(spark):
+@pytest.mark.parametrize("block", [near_texts.BLOCK, 2])
+def test_near_texts(spark, monkeypatch, block):
+    monkeypatch.setattr(near_texts, "BLOCK", block)
     rng = np.random.default_rng(6)
     words = [f"w{i}" for i in range(500)]
     texts = {}
@@ -133,3 +157,15 @@ def test_near_texts(spark):
     assert kept.columns == frame.columns
     assert {r.doc_id for r in kept.collect()} == {i for i in root if root[i] == i}
     assert near_texts.near_duplicates(frame.where("false")).count() == 0
+
+
+def test_pairs_of_a_bucket_are_the_same_in_blocks_of_any_size(spark, monkeypatch):
+    rng = np.random.default_rng(13)
+    rows = [(band, f"{band}-{i}", str(rng.integers(1 + i // 2)), 9, [0] * 16)
+            for band, size in ((1, 60), (2, 7), (3, 1)) for i in range(size)]
+    placed = spark.createDataFrame(rows, "band long, key string, root string, n_shingles long, parity array<long>")
+    want = {(a[1], b[1]) for a in rows for b in rows if a[0] == b[0] and a[2] != b[2] and a[1] < b[1]}
+    for block in (1024, 10, 3):
+        monkeypatch.setattr(near_texts, "BLOCK", block)
+        got = [tuple(r) for r in near_texts._apart(placed, 80).collect()]
+        assert len(got) == len(want) and set(got) == want
