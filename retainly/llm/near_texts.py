@@ -278,12 +278,14 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, least: float = SIMILARI
 
 def keep_one(docs: DataFrame, words: int = WORDS, least: float = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: that of the smallest id,
-    and one row of it if it is repeated. Rows without id all stay."""
-    groups = near_duplicates(docs, words, least)
-    gone = groups.where(~F.col("kept")).select("doc_id").distinct()
-    left = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
-    return left.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(
-        left.where("doc_id is null"))
+    and one row of it if it is repeated. Different texts under one id are documents of their
+    own. Rows without id all stay."""
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text")))
+    groups = near_duplicates(docs.select(row.alias("doc_id"), "text"), words, least)
+    gone = groups.where(~F.col("kept")).select(F.col("doc_id").alias("row")).distinct()
+    left = docs.select(row.alias("row"), F.struct("*").alias("doc")).join(gone, "row", "left_anti")
+    return left.where("row is not null").dropDuplicates(["row"]).unionByName(
+        left.where("row is null")).select("doc.*")
 
 
 def _placed(shared: DataFrame, roots: DataFrame) -> DataFrame:

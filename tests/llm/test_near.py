@@ -169,3 +169,13 @@ def test_pairs_of_a_bucket_are_the_same_in_blocks_of_any_size(spark, monkeypatch
         monkeypatch.setattr(near_texts, "BLOCK", block)
         got = [tuple(r) for r in near_texts._apart(placed, 80).collect()]
         assert len(got) == len(want) and set(got) == want
+
+
+def test_one_row_of_each_group_stays_where_an_id_is_repeated(spark):
+    # Made-up texts: two different ones share an id, and one of them has a copy elsewhere.
+    rows = [(1, "red green blue white black", "a"), (2, "red green  blue white black", "b"),
+            (2, "one two three four five", "c"), (3, "six seven eight nine ten", "d"),
+            (3, "six seven eight nine ten", "d"), (3, None, "e"), (None, "red green blue white black", "f")]
+    kept = near_texts.keep_one(spark.createDataFrame(rows, "doc_id long, text string, row string"))
+    assert kept.columns == ["doc_id", "text", "row"]
+    assert sorted(r.row for r in kept.collect()) == ["a", "c", "d", "e", "f"]
