@@ -90,6 +90,7 @@ def block_of(name: str, count: Column) -> Column:
 def _compare(key: tuple, cell: pa.Table) -> pa.Table:
     """What the terms of one cell add to each pair of its sources, beyond what they would if
     no source had them; and that much for all terms (``base``)."""
+    cell = cell.sort_by("source")  # so that all cells name a pair in the same order
     names, block = cell["source"].to_pylist(), cell["source_block"].to_numpy()
     unused, terms = cell["unused"].to_numpy(), cell["terms"].to_numpy()
     at = [np.asarray(x, np.int64) for x in cell["places"].to_pylist()]

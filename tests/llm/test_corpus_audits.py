@@ -116,6 +116,13 @@ def test_divergence(rows, docs, monkeypatch, term_block, source_block):
     assert sorted(got) == sorted(want) and {r[0] for r in want if r[4] == 0} >= {"qq"}
 
 
+def test_cells_name_a_pair_of_sources_in_one_order():
+    cell = pa.table({"source": ["a", "b", "c"], "source_block": [0, 0, 0], "unused": [5, 7, 9], "terms": [2, 2, 2],
+                     "places": [[0], [1], [0, 1]], "shares": [[20], [30], [40, 50]]})
+    key = pa.scalar("en"), pa.scalar(0), pa.scalar(0)
+    assert divergence._compare(key, cell) == divergence._compare(key, cell.take([2, 0, 1]))
+
+
 def test_measures_of_rules(rows, docs):
     want = {}
     for i, text, *_ in rows:
