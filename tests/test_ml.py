@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retainly.functions.columns import FEATURES
-from retainly.operators import attribution, features, models
+from retainly.operators import attribution, features, models, trees
 from retainly.operators.balance import nearest_neighbours, search, smote
 from retainly.plans import batch, ml
 from tests.compare import assert_same
@@ -185,6 +185,22 @@ def _brute_shap(tree, x, n_features):
     return phi
 
 
+def test_many_rows_are_explained_like_single_ones():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 4))
+    worked_out = []
+    plain = attribution.leaf_values
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(attribution, "leaf_values", lambda kept, covers: worked_out.append(len(kept)) or plain(kept, covers))
+        for tree in trees.Boosted(rounds=5, depth=4).learn(x, (x[:, 0] * x[:, 1] > 0).astype(float)):
+            together, alone = np.zeros((2, *x.shape))
+            attribution.tree_shap(tree, x, together)
+            assert max(worked_out, default=0) <= 16  # cases of a leaf, not rows
+            for i in range(0, 300, 30):
+                attribution.tree_shap(tree, x[i:i + 1], alone[i:i + 1])
+                assert np.allclose(alone[i], together[i])
+
+
 def test_tree_attribution_exact_and_additive(spark, sf_small):
     p = ml.prepared(spark, sf_small)
     model = models.fit(models.Boosted(rounds=4, depth=3), p.train)
