@@ -39,6 +39,13 @@ def test_first_split_is_the_best_of_all():
         assert tree.cover[node] == pytest.approx(hessian[part].sum())
 
 
+def test_scoring_takes_few_bytes_of_each_node(spark):
+    model = models.fit(trees.Forest(num_trees=7, trees_per_task=3), spark.createDataFrame(made_up_rows(900)), NAMES)
+    parts = model.splits()
+    assert [len(left) for left, *_ in parts] == [len(tree.left) for tree in model.trees]
+    assert sum(a.nbytes for tree in parts for a in tree) <= 14 * model.nodes.count()
+
+
 @pytest.mark.parametrize("estimator", [trees.Boosted(rounds=40, depth=3),
                                        trees.Forest(num_trees=30, trees_per_task=8)])
 def test_ensembles_rank_unseen_rows_and_repeat(spark, tmp_path, estimator):
