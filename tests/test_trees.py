@@ -39,6 +39,17 @@ def test_first_split_is_the_best_of_all():
         assert tree.cover[node] == pytest.approx(hessian[part].sum())
 
 
+def test_sums_left_over_from_a_parent_give_the_same_tree():
+    rows = made_up_rows(2000)
+    x, y = rows[NAMES].to_numpy(), rows.churn.to_numpy(dtype=float)
+    bins, bounds = trees.binned(x)
+    features, weights = np.arange(3), (0.5 - y, np.full(len(y), 0.25))
+    shared, leaf = trees.grow(bins, bounds, *weights, 6, features, 1.0, 1.0)
+    single, same_leaf = trees.grow(bins, bounds, *weights, 6, lambda n: np.tile(features, (n, 1)), 1.0, 1.0)
+    assert (leaf == same_leaf).all() and len(shared.left) > 20
+    assert all((a == b).all() for a, b in zip(vars(shared).values(), vars(single).values()))
+
+
 def test_scoring_takes_few_bytes_of_each_node(spark):
     model = models.fit(trees.Forest(num_trees=7, trees_per_task=3), spark.createDataFrame(made_up_rows(900)), NAMES)
     parts = model.splits()
