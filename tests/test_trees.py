@@ -39,7 +39,7 @@ def test_first_split_is_the_best_of_all():
         assert tree.cover[node] == pytest.approx(hessian[part].sum())
 
 
-def test_sums_left_over_from_a_parent_give_the_same_tree():
+def test_features_shared_by_all_nodes_give_the_same_tree():
     rows = made_up_rows(2000)
     x, y = rows[NAMES].to_numpy(), rows.churn.to_numpy(dtype=float)
     bins, bounds = trees.binned(x)
