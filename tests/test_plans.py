@@ -55,3 +55,9 @@ def test_rank_window_runs_on_score_histogram(spark, sf_small):
     window_inputs = re.findall(r"Window \(\d+\)\n\s+\+- Sort \(\d+\)\n\s+\+- Exchange \(\d+\)\n"
                                r"\s+\+- HashAggregate", text)
     assert len(window_inputs) == text.count("Window (")
+
+
+@pytest.mark.parametrize("name", ["churn_label_audit", "churn_lead_indicators"])
+def test_customers_repeated_for_their_events_are_not_broadcast(spark, sf_small, name):
+    text = plan_text(getattr(batch, name)(spark, sf_small))
+    assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
