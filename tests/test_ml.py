@@ -90,6 +90,11 @@ def test_nearest_neighbours_exact(spark, per_part):
         assert got[i] == [(round(d[i][j], 9), int(j)) for j in want[i]]
 
 
+def test_neighbours_are_named_without_their_coordinates(spark):
+    df = spark.createDataFrame([(i, [float(i)]) for i in range(8)], "id long, x array<double>")
+    assert nearest_neighbours(df, 2).schema["neighbours"].dataType.elementType.names == ["dist", "nid"]
+
+
 def test_search_skips_most_cells():
     rng = np.random.default_rng(2)
     # Made-up customers: twelve attributes with two or three values, and two continuous ones.
