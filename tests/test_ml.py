@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retainly.functions.columns import FEATURES
-from retainly.operators import attribution, features, models, trees
+from retainly.operators import attribution, balance, features, models, trees
 from retainly.operators.balance import nearest_neighbours, search, smote
 from retainly.plans import batch, ml
 from tests.compare import assert_same
@@ -107,6 +107,23 @@ def test_search_skips_most_cells():
         assert found[i][1].tolist() == np.lexsort((np.arange(len(x)), distance))[:6].tolist()
 
 
+def test_a_task_answers_some_questions_at_a_time(monkeypatch):
+    # Made-up points; some places hold two of them.
+    x = np.round(np.random.default_rng(8).normal(size=(500, 3)), 1)
+    ids, at_once = np.arange(500) * 3, []
+
+    def watched(points, names, asked, *rest):
+        at_once.append(len(asked))
+        return search(points, names, asked, *rest)
+
+    monkeypatch.setattr(balance, "search", watched)
+    whole = balance._answers(x, ids, ids, x, np.full(500, np.inf), 6)
+    monkeypatch.setattr(balance, "QUESTIONS", 120)
+    assert balance._answers(x, ids, ids, x, np.full(500, np.inf), 6).equals(whole)
+    assert at_once == [500, 120, 120, 120, 120, 20]
+    assert whole.num_rows == 3000 and whole["first"].to_numpy().nonzero()[0].tolist() == list(range(0, 3000, 6))
+
+
 def test_smote_balances_and_interpolates(spark):
     rng = np.random.default_rng(3)
     # Made-up training rows: 60 of class 0, 13 of class 1.
