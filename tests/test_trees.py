@@ -50,6 +50,20 @@ def test_features_shared_by_all_nodes_give_the_same_tree():
     assert all((a == b).all() for a, b in zip(vars(shared).values(), vars(single).values()))
 
 
+def test_rows_without_weight_follow_the_splits_but_take_no_part_in_sums(monkeypatch):
+    rows = made_up_rows(3000)
+    x, y = rows[NAMES].to_numpy(), rows.churn.to_numpy(dtype=float)
+    bins, bounds = trees.binned(x)
+    used = np.arange(len(y)) % 5 > 0
+    summed, sums = [], trees._sums
+    monkeypatch.setattr(trees, "_sums", lambda place, *rest: summed.append(len(place)) or sums(place, *rest))
+    tree, leaf = trees.grow(bins, bounds, (0.5 - y) * used, 0.25 * used, 6, np.arange(3), 1.0, 1.0)
+    assert max(summed) == used.sum()
+    alone, _ = trees.grow(bins[:, used], bounds, 0.5 - y[used], np.full(used.sum(), 0.25), 6, np.arange(3), 1.0, 1.0)
+    assert all((a == b).all() for a, b in zip(vars(tree).values(), vars(alone).values()))
+    assert np.array_equal(tree.predict(x), tree.value[leaf])
+
+
 def test_scoring_takes_few_bytes_of_each_node(spark):
     model = models.fit(trees.Forest(num_trees=7, trees_per_task=3), spark.createDataFrame(made_up_rows(900)), NAMES)
     parts = model.splits()
