@@ -62,6 +62,11 @@ def test_best_models_are_those_of_the_comparison(spark, sf_small):
         assert row.value == comparison[row.metric].max() == comparison.loc[row.model, row.metric]
 
 
+def test_comparison_scores_each_model_once(spark, sf_small):
+    plan = ml.model_comparison(spark, sf_small)._jdf.queryExecution().toString()
+    assert "Python" not in plan and "model-quality" in plan
+
+
 def test_attributions_of_one_row_and_of_all(spark, sf_small):
     values = ml.attribution_values(spark, sf_small).toPandas()
     scored = ml.train_gbt(spark, sf_small).toPandas()

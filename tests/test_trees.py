@@ -64,6 +64,16 @@ def test_rows_without_weight_follow_the_splits_but_take_no_part_in_sums(monkeypa
     assert np.array_equal(tree.predict(x), tree.value[leaf])
 
 
+def test_a_large_model_is_sent_in_parts(spark, monkeypatch):
+    rows = made_up_rows(900)
+    model = models.fit(trees.Forest(num_trees=7, trees_per_task=3), spark.createDataFrame(rows), NAMES)
+    monkeypatch.setattr(trees, "NODES_AT_ONCE", model.nodes.count() // 3)
+    assert [len(part.value) for part in model.shipped()] == [2, 2, 2, 1]
+    found = models.probability(model, spark.createDataFrame(rows), NAMES, NAMES).toPandas()
+    expected = sum(tree.predict(found[NAMES].to_numpy()) for tree in model.trees)
+    assert np.allclose(found.probability, expected)
+
+
 def test_scoring_takes_few_bytes_of_each_node(spark):
     model = models.fit(trees.Forest(num_trees=7, trees_per_task=3), spark.createDataFrame(made_up_rows(900)), NAMES)
     parts = model.splits()
